@@ -29,12 +29,14 @@ def class_labels(df: DataFrame, label: str = "label") -> list:
 
 def fit_multinomial(docs: DataFrame, weights: DataFrame, smoothing: float = 1.0,
                     key: str = "path", label: str = "label", term: str = "term",
-                    weight: str = "weight", vocabulary_size: int | None = None) -> DataFrame:
+                    weight: str = "weight", vocabulary_size: int | None = None,
+                    vocabulary: DataFrame | None = None) -> DataFrame:
     """``(label, term, log_prior, log_likelihood)`` for every class and term.
 
     ``docs`` holds one row per training document with its label (documents
     without terms count in the priors); ``weights`` the documents' term
-    weights.  ``D`` is the number of distinct training terms unless
+    weights.  The terms are the distinct training terms, or the ``term``
+    column of ``vocabulary`` when given; ``D`` is their number unless
     ``vocabulary_size`` is given.
     """
     labels = class_labels(docs, label)
@@ -45,7 +47,7 @@ def fit_multinomial(docs: DataFrame, weights: DataFrame, smoothing: float = 1.0,
     priors = priors.select(label, F.log((F.col("_n_c") + smoothing) /
                                         F.lit(n_total + n_classes * smoothing)).alias("log_prior"))
     rows = weights.select(key, term, weight).join(docs, key)
-    vocab = rows.select(term).distinct()
+    vocab = (rows.select(term) if vocabulary is None else vocabulary.select(term)).distinct()
     d = vocabulary_size if vocabulary_size is not None else vocab.count()
     sums = rows.groupBy(label, term).agg(F.sum(weight).alias("_w"))
     totals = sums.groupBy(label).agg(F.sum("_w").alias("_total"))
