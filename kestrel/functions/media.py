@@ -122,3 +122,16 @@ def spectrum_magnitudes(frames: pd.Series) -> pd.Series:
     """|DFT| of each frame at bins 0..N/2 (no window)."""
     return pd.Series([None if f is None else np.abs(np.fft.rfft(np.asarray(f, dtype=np.float64)))
                       for f in frames])
+
+
+@F.pandas_udf(T.IntegerType())
+def rolloff_bin(power: pd.Series, share: pd.Series) -> pd.Series:
+    """Smallest bin at which cumulative power reaches ``share`` of the total."""
+    out = []
+    for p, s in zip(power, share):
+        if p is None:
+            out.append(None)
+            continue
+        c = np.cumsum(np.asarray(p, dtype=np.float64))
+        out.append(int(np.argmax(c >= s * c[-1])) if len(c) else None)
+    return pd.Series(out, dtype="Int32")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Upper bound on the number of classes read to the driver.
@@ -104,32 +104,46 @@ def predict_from_scores(scores: DataFrame, key: str = "path", label: str = "labe
 
 
 def fit_gaussian(rows: DataFrame, label: str = "label", features: str = "features",
-                 var_smoothing: float = 1e-9) -> DataFrame:
-    """``(label, j, prior, mean, var)``: per-class means and population variances.
+                 var_smoothing: float = 1e-9, by: list[str] | None = None) -> DataFrame:
+    """``(*by, label, j, prior, mean, var)``: per-class means and population variances.
 
     Each variance is raised by ``var_smoothing`` times the largest population
-    variance of any feature over all rows.
+    variance of any feature over all rows (of the same ``by`` group).  With
+    ``by`` (for example a fold id), one model per group is fitted in the same
+    pass.
     """
-    exploded = rows.select(label, F.posexplode(features).alias("j", "x"))
-    per_class = exploded.groupBy(label, "j").agg(
-        F.avg("x").alias("mean"), F.var_pop("x").alias("_var"), F.count(F.lit(1)).alias("_n"))
-    overall = exploded.groupBy("j").agg(F.var_pop("x").alias("_v")).agg(F.max("_v")).first()[0] or 0.0
-    n_total = rows.where(F.col(label).isNotNull()).count()
-    counts = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
-    return (per_class.join(F.broadcast(counts), label)
-            .select(label, F.col("j").cast("int").alias("j"),
-                    (F.col("_nc") / F.lit(float(n_total))).alias("prior"), "mean",
-                    (F.col("_var") + F.lit(var_smoothing * overall)).alias("var")))
+    by = by or []
+    exploded = rows.select(*by, label, F.posexplode(features).alias("j", "x"))
+    per_class = exploded.groupBy(*by, label, "j").agg(
+        F.avg("x").alias("mean"), F.var_pop("x").alias("_var"))
+    largest = exploded.groupBy(*by, "j").agg(F.var_pop("x").alias("_v")).groupBy(*by).agg(
+        F.max("_v").alias("_vmax"))
+    counts = rows.groupBy(*by, label).agg(F.count(F.lit(1)).alias("_nc"))
+    counts = counts.withColumn("_n", F.sum("_nc").over(Window.partitionBy(*[F.col(c) for c in by] or [F.lit(1)])))
+    joined = per_class.join(counts, by + [label])
+    if by:
+        joined = joined.join(largest, by)
+    else:
+        vmax = largest.first()["_vmax"] or 0.0
+        joined = joined.withColumn("_vmax", F.lit(vmax))
+    return joined.select(*by, label, F.col("j").cast("int").alias("j"),
+                         (F.col("_nc") / F.col("_n")).alias("prior"), "mean",
+                         (F.col("_var") + F.lit(var_smoothing) * F.coalesce(F.col("_vmax"), F.lit(0.0))).alias("var"))
 
 
 def gaussian_scores(rows: DataFrame, model: DataFrame, key: str = "path",
-                    label: str = "label", features: str = "features") -> DataFrame:
-    """``(key, label, score)``: ln prior + Σ_j normal log density of x_j."""
-    x = rows.select(key, F.posexplode(features).alias("j", "x"))
-    m = model.select(F.col(label).alias("_c"), "j", "prior", "mean", "var")
+                    label: str = "label", features: str = "features",
+                    by: list[str] | None = None) -> DataFrame:
+    """``(key, label, score)``: ln prior + Σ_j normal log density of x_j.
+
+    With ``by``, each row is scored by the model of its own group.
+    """
+    by = by or []
+    x = rows.select(key, *by, F.posexplode(features).alias("j", "x"))
+    m = model.select(*by, F.col(label).alias("_c"), "j", "prior", "mean", "var")
     logpdf = (-0.5 * F.log(F.lit(2 * math.pi) * F.col("var"))
               - (F.col("x") - F.col("mean")) ** 2 / (2 * F.col("var")))
-    return (x.join(F.broadcast(m), "j")
+    return (x.join(m, by + ["j"])
             .groupBy(key, "_c")
             .agg((F.log(F.first("prior")) + F.sum(logpdf)).alias("score"))
             .withColumnRenamed("_c", label))
