@@ -138,30 +138,50 @@ def coarse_groups(centres: list[tuple[int, list[float]]], n_groups: int, spark,
 
 
 def approx_nearest_centre(desc: DataFrame, centres: list[tuple[int, list[float]]], spark,
-                          n_groups: int | None = None, n_probe: int = 2,
+                          n_groups: int | None = None, n_probe: int = 2, slack: float = 1.1,
                           vec: str = "vec") -> DataFrame:
-    """Approximate nearest centre by an inverted-file search.
-
-    Centres are clustered into coarse cells; each descriptor is compared with
-    the ``n_probe`` nearest cells' centres only.  The candidate centres are
-    joined on the cell id (an equi-join against a table of k rows), and the
-    exact squared distance of the chosen centre is returned.  The columns of
-    ``desc`` other than ``vec`` must identify a descriptor.
+    """Approximate nearest centre by an inverted-file search with a bound.
+
+    Centres are clustered into coarse cells.  Each descriptor is compared
+    with the centres of its ``n_probe`` nearest cells; then any other cell
+    whose lower bound (distance to the cell centre minus the cell radius,
+    squared) is below best / ``slack`` is searched too.  The returned squared
+    distance is exact and at most ``slack`` times the true nearest one.  All
+    of it runs in the row against the codebook literal, without a join.
     """
     k = len(centres)
-    n_groups = n_groups or max(1, int(math.ceil(math.sqrt(k))))
-    groups, coarse = coarse_groups(centres, min(n_groups, k), spark)
+    n_groups = min(n_groups or max(1, int(math.ceil(math.sqrt(k)))), k)
+    groups, coarse = coarse_groups(centres, n_groups, spark)
+    members = {g: [] for g, _ in coarse}
+    for i, c in centres:
+        members[groups[i]].append((i, c))
+    radius = {g: max((math.dist(c, coarse[g][1]) for _, c in members[g]), default=0.0) for g, _ in coarse}
+    cells = F.arrays_zip(F.lit([g for g, _ in coarse]).alias("g"),
+                         F.lit([c for _, c in coarse]).alias("c"),
+                         F.lit([radius[g] for g, _ in coarse]).alias("r"))
+    member_lists = F.lit([[float(i) for i, _ in members[g]] for g, _ in coarse])
+    member_vecs = F.lit([[c for _, c in members[g]] or [[0.0]] for g, _ in coarse])
+
+    def search(cell_ids):
+        cand = F.flatten(F.transform(cell_ids, lambda g: F.arrays_zip(
+            F.element_at(member_lists, g + 1).alias("id"), F.element_at(member_vecs, g + 1).alias("c"))))
+        return F.array_min(F.transform(cand, lambda m: F.struct(
+            squared_distance(F.col(vec), m["c"]).alias("d"), m["id"].cast("int").alias("id"))))
+
     probe = min(n_probe, len(coarse))
-    cb = codebook_literal(coarse)
-    ranked = F.slice(F.array_sort(F.transform(cb, lambda c: F.struct(
-        squared_distance(F.col(vec), c["c"]).alias("d"), c["id"].alias("g")))), 1, probe)
-    table = F.broadcast(spark.createDataFrame(
-        [(groups[i], i, c) for i, c in centres], "_g int, _cid int, _c array<double>"))
-    cand = desc.withColumn("_g", F.explode(F.transform(ranked, lambda r: r["g"])))
-    scored = cand.join(table, "_g").withColumn("_d", squared_distance(F.col(vec), F.col("_c")))
-    keys = [c for c in desc.columns if c != vec]
-    best = scored.groupBy(*keys).agg(F.min(F.struct("_d", "_cid")).alias("_b"))
-    return best.select(*keys, F.col("_b._cid").alias("centre_id"), F.col("_b._d").alias("dist2"))
+    ranked = F.array_sort(F.transform(cells, lambda c: F.struct(
+        squared_distance(F.col(vec), c["c"]).alias("d"), c["g"].alias("g"), c["r"].alias("r"))))
+    staged = desc.withColumn("_cells", ranked)
+    staged = staged.withColumn("_b1", search(F.transform(F.slice("_cells", 1, probe), lambda c: c["g"])))
+    rest = F.slice(F.col("_cells"), probe + 1, max(len(coarse) - probe, 1)) if len(coarse) > probe \
+        else F.array().cast("array<struct<d:double,g:int,r:double>>")
+    lower = F.filter(rest, lambda c: F.pow(F.greatest(F.sqrt(c["d"]) - c["r"], F.lit(0.0)), 2)
+                     * slack < F.col("_b1")["d"])
+    staged = staged.withColumn("_extra", F.transform(lower, lambda c: c["g"]))
+    best = F.when(F.size("_extra") > 0, F.least(F.col("_b1"), search(F.col("_extra")))).otherwise(F.col("_b1"))
+    return (staged.withColumn("_best", best)
+            .select(*[c for c in desc.columns if c != vec],
+                    F.col("_best.id").alias("centre_id"), F.col("_best.d").alias("dist2")))
 
 
 def bag_of_words(assigned: DataFrame, labels: DataFrame | None = None,
