@@ -39,7 +39,7 @@ def fit_idf(tf: DataFrame, docs: DataFrame) -> DataFrame:
 def weighted(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
     """``(path, term, tf, idf, weight)`` for every file."""
     docs = documents(spark, root) if docs is None else docs
-    tf = ops.term_frequencies(terms(spark, root, docs))
+    tf = ops.term_frequencies(terms(spark, root, docs)).checkpoint()
     return ops.tfidf(tf, fit_idf(tf, docs)).select("path", "term", "tf", "idf", "weight")
 
 
@@ -88,7 +88,7 @@ def train_test_split(spark: SparkSession, root: str, weights=(0.6, 0.4), seed: i
 def naive_bayes_predict(spark: SparkSession, root: str) -> DataFrame:
     """Predictions on the test side of the split, from a model fitted on its train side."""
     docs = documents(spark, root)
-    w = weighted(spark, root, docs)
+    w = weighted(spark, root, docs).checkpoint()
     split = splits.train_test_split(docs.where(F.col("label").isNotNull()).select("path", "label"),
                                     "path")
     model = bayes.fit_multinomial(split.where(F.col("side") == "train"), w)
@@ -136,7 +136,7 @@ def predict_topics(model: DataFrame, idf: DataFrame, docs: DataFrame, tf: DataFr
 def fit_topic_model(spark: SparkSession, root: str):
     """Fit IDF and model on the labelled files; returns docs, tf, idf, model."""
     docs = documents(spark, root)
-    tf = ops.term_frequencies(terms(spark, root, docs))
+    tf = ops.term_frequencies(terms(spark, root, docs)).checkpoint()
     idf = fit_idf(tf, docs)
     train = docs.where(F.col("label").isNotNull())
     model = bayes.fit_multinomial(train, ops.tfidf(tf, idf))
