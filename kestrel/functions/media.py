@@ -9,12 +9,18 @@ from __future__ import annotations
 
 import re
 import struct
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The UDFs below travel to executors by value, so workers need only NumPy and
+# pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PGM_HEADER = re.compile(rb"^P5\s+(\d+)\s+(\d+)\s+(\d+)\s")
 
 PGM_INFO = T.StructType([
@@ -55,9 +61,8 @@ def parse_wav(data: bytes | None):
             audio_format, channels, rate = struct.unpack_from("<HHI", data, body)
             bits = struct.unpack_from("<H", data, body + 14)[0]
             fmt = (audio_format, channels, rate, bits)
-        elif cid == b"data":
+        elif cid == b"data" and found is None:
             found = (body, size)
-            break
         pos = body + size + (size & 1)
     if fmt is None or found is None:
         return None

@@ -76,8 +76,8 @@ def time_domain_features(clips: DataFrame, size: int = FRAME) -> DataFrame:
                             lambda f: F.sqrt(_sum(F.transform(f, lambda v: v * v)) / size))
     staged = clips.select("clip_id", "label", n.alias("_n"), sq.alias("_r0"), r1.alias("_r1"),
                           crossings.alias("_zc"), frame_rms.alias("_fr"))
-    mean_rms = _sum(F.col("_fr")) / F.size("_fr")
-    low = F.when(F.size("_fr") > 0, F.size(F.filter("_fr", lambda r: r < mean_rms)) / F.size("_fr"))
+    staged = staged.withColumn("_mean_rms", _sum(F.col("_fr")) / F.size("_fr"))
+    low = F.when(F.size("_fr") > 0, F.size(F.filter("_fr", lambda r: r < F.col("_mean_rms"))) / F.size("_fr"))
     return staged.select(
         "clip_id", "label",
         F.when(F.col("_n") > 0, F.sqrt(F.col("_r0") / F.col("_n"))).alias("rms"),
@@ -87,24 +87,31 @@ def time_domain_features(clips: DataFrame, size: int = FRAME) -> DataFrame:
 
 
 def frame_shape(spectra: DataFrame, rolloff_share: float = 0.85, peak_floor: float = 0.1) -> DataFrame:
-    """Per frame: centroid, rolloff, variability and peak count, in the frame's row."""
+    """Per frame: centroid, rolloff, variability and peak count, in the frame's row.
+
+    Per-frame scalars (totals, mean, maximum) are projected first, so the
+    array lambdas that use them stay linear in the number of bins.
+    """
     m = F.col("mags")
     p = F.transform(m, lambda v: v * v)
     nb = F.size(m)
-    total = _sum(p)
-    weighted = _sum(F.zip_with(F.sequence(F.lit(0), nb - 1), p, lambda b, v: b * v))
-    mean = _sum(m) / nb
-    var = _sum(F.transform(m, lambda v: (v - mean) * (v - mean))) / (nb - 1)
-    top = F.array_max(m)
-    peaks = F.size(F.filter(F.sequence(F.lit(2), nb - 1), lambda i: (
+    staged = spectra.select(
+        "clip_id", "frame", "mags", p.alias("_p"), nb.alias("_nb"),
+        (_sum(m) / nb).alias("_mean"), F.array_max(m).alias("_top"))
+    total = _sum(F.col("_p"))
+    weighted = _sum(F.zip_with(F.sequence(F.lit(0), F.col("_nb") - 1), F.col("_p"), lambda b, v: b * v))
+    var = _sum(F.transform(m, lambda v: (v - F.col("_mean")) * (v - F.col("_mean")))) / (F.col("_nb") - 1)
+    peaks = F.size(F.filter(F.sequence(F.lit(2), F.col("_nb") - 1), lambda i: (
         (F.element_at(m, i) > F.element_at(m, i - 1)) & (F.element_at(m, i) > F.element_at(m, i + 1))
-        & (F.element_at(m, i) >= F.lit(peak_floor) * top))))
-    return spectra.select(
+        & (F.element_at(m, i) >= F.lit(peak_floor) * F.col("_top")))))
+    staged = staged.select("clip_id", "frame", "_p", "_nb", total.alias("_total"), weighted.alias("_w"),
+                           var.alias("_var"), peaks.alias("_peaks"))
+    return staged.select(
         "clip_id", "frame",
-        F.when(total > 0, weighted / total).alias("centroid"),
-        (rolloff_bin(p, F.lit(rolloff_share)) / nb).alias("rolloff"),
-        F.sqrt(var).alias("variability"),
-        peaks.cast("double").alias("peaks"))
+        F.when(F.col("_total") > 0, F.col("_w") / F.col("_total")).alias("centroid"),
+        (rolloff_bin(F.col("_p"), F.lit(rolloff_share)) / F.col("_nb")).alias("rolloff"),
+        F.sqrt("_var").alias("variability"),
+        F.col("_peaks").cast("double").alias("peaks"))
 
 
 def frame_flux(spectra: DataFrame) -> DataFrame:
@@ -136,32 +143,33 @@ def spectral_moments_compactness(spectra: DataFrame) -> DataFrame:
     distance of each bin's log magnitude from the mean of its 3-bin
     neighbourhood."""
     m = F.col("mags")
-    nb = F.size(m)
     p = F.transform(m, lambda v: v * v)
-    total = _sum(p)
-    bins = F.sequence(F.lit(0), nb - 1)
-    mean = _sum(F.zip_with(bins, p, lambda b, v: b * v)) / total
+    s1 = spectra.select("clip_id", p.alias("_p"), F.size(m).alias("_nb"),
+                        F.transform(m, lambda v: F.log(F.greatest(v, F.lit(1e-12)))).alias("_logm"))
+    bins = F.sequence(F.lit(0), F.col("_nb") - 1)
+    total = _sum(F.col("_p"))
+    s2 = s1.select("clip_id", "_p", "_nb", "_logm", total.alias("area"),
+                   (_sum(F.zip_with(bins, F.col("_p"), lambda b, v: b * v)) / total).alias("_mu"))
 
     def central(k):
-        return _sum(F.zip_with(bins, p, lambda b, v: F.pow(b - mean, k) * v)) / total
+        return _sum(F.zip_with(bins, F.col("_p"), lambda b, v: F.pow(b - F.col("_mu"), F.lit(float(k))) * v)) \
+            / F.col("area")
 
-    logm = F.transform(m, lambda v: F.log(F.greatest(v, F.lit(1e-12))))
-    compact = _sum(F.transform(F.sequence(F.lit(2), nb - 1), lambda i: F.abs(
+    logm = F.col("_logm")
+    compact = _sum(F.transform(F.sequence(F.lit(2), F.col("_nb") - 1), lambda i: F.abs(
         F.element_at(logm, i) - (F.element_at(logm, i - 1) + F.element_at(logm, i) +
                                  F.element_at(logm, i + 1)) / 3.0)))
-    staged = spectra.select("clip_id", total.alias("area"),
-                            F.when(total > 0, mean).alias("mean"),
-                            F.when(total > 0, central(2)).alias("spread"),
-                            F.when(total > 0, central(3)).alias("_m3"),
-                            F.when(total > 0, central(4)).alias("_m4"),
-                            compact.alias("compactness"))
-    staged = staged.select(
+    ok = F.col("area") > 0
+    s3 = s2.select("clip_id", "area", F.when(ok, F.col("_mu")).alias("mean"),
+                   F.when(ok, central(2)).alias("spread"), F.when(ok, central(3)).alias("_m3"),
+                   F.when(ok, central(4)).alias("_m4"), compact.alias("compactness"))
+    s4 = s3.select(
         "clip_id", "area", "mean", "spread",
         F.when(F.col("spread") > 0, F.col("_m3") / F.pow("spread", 1.5)).alias("skewness"),
         F.when(F.col("spread") > 0, F.col("_m4") / (F.col("spread") * F.col("spread"))).alias("kurtosis"),
         "compactness")
-    return staged.groupBy("clip_id").agg(*[F.avg(c).alias(c) for c in
-                                           ["area", "mean", "spread", "skewness", "kurtosis", "compactness"]])
+    return s4.groupBy("clip_id").agg(*[F.avg(c).alias(c) for c in
+                                       ["area", "mean", "spread", "skewness", "kurtosis", "compactness"]])
 
 
 def beat_features(frames: DataFrame, clips: DataFrame, max_lag: int = 64, size: int = FRAME) -> DataFrame:

@@ -26,11 +26,12 @@ def responses(spark: SparkSession, root: str) -> DataFrame:
 def flatten_media_posts(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """One row per photo post of the raw responses.
 
-    Unparsable bodies are set aside in ``quarantine`` when a folder is given.
+    Bodies that are not valid JSON or have no data array are set aside in
+    ``quarantine`` (by default a new folder below the working folder).
     """
     raw = responses(spark, root)
-    if quarantine:
-        ops.unparsable_responses(raw).write.mode("overwrite").parquet(quarantine)
+    ops.unparsable_responses(raw).write.mode("overwrite").parquet(
+        quarantine or work_dir(spark, "unparsable_responses"))
     return ops.flatten_posts(raw)
 
 

@@ -63,11 +63,13 @@ def expand_windows(buckets: DataFrame, window: str = "60 seconds", slide: str =
     w, sl = _seconds(window), _seconds(slide)
     if w % sl:
         raise ValueError("window length must be a multiple of the slide")
-    starts = F.transform(F.sequence(F.lit(0), F.lit(w // sl - 1)),
-                         lambda k: F.col("bucket_start") - F.make_dt_interval(secs=k * sl))
-    exploded = buckets.select(F.explode(starts).alias("window_start"), "tag", "n")
+    step = F.explode(F.sequence(F.lit(0), F.lit(w // sl - 1))).alias("_k")
+    start_us = F.unix_micros(F.col("bucket_start")) - F.col("_k") * F.lit(sl * 1_000_000)
+    exploded = buckets.select("tag", "n", F.col("bucket_start"), step).select(
+        F.timestamp_micros(start_us).alias("window_start"), "tag", "n")
     return (exploded.groupBy("window_start", "tag").agg(F.sum("n").alias("n"))
-            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {w} SECONDS")).alias("window_end"),
+            .select("window_start",
+                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(w * 1_000_000)).alias("window_end"),
                     "tag", F.col("n").cast("long").alias("n")))
 
 

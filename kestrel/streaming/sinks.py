@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
@@ -30,9 +30,13 @@ def read_versioned(spark: SparkSession, path: str, schema: str | None = None,
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the highest batch id per key (the latest update of each key)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH_COL)
+    """Values of the highest batch id per key (the latest update of each key).
+
+    A grouped ``max_by`` combines map-side, unlike a ranking window.
+    """
+    values = [c for c in df.columns if c not in keys and c != BATCH_COL]
+    latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
+    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def run_stream(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None] | None = None,

@@ -32,6 +32,10 @@ def test_strict_typed_read_rejects_malformed_lines(spark):
         f.write("g1\t00042\t1\t2\t3\t4\t5\ng1\t00043\tx\t2\t3\t4\t5\n")
     with pytest.raises(Exception):
         foods.load_vectors(spark, d).collect()
+    with open(os.path.join(d, "part.tsv"), "w") as f:
+        f.write("g1\t00042\t1\t2\t3\t4\n")
+    with pytest.raises(Exception):
+        foods.load_vectors(spark, d).collect()
     with open(os.path.join(d, "part.tsv"), "w") as f:
         f.write("g1\t00042\t1\t2\t3\t4\t5\n")
     row = foods.load_vectors(spark, d).first()
