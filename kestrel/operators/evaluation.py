@@ -60,7 +60,6 @@ def binary_auc(df: DataFrame, positive: F.Column, score: str = "score") -> DataF
         F.sum(F.when(positive, 0).otherwise(1)).alias("_neg"))
     cum = running_totals(per_score, [F.col("_s").desc()],
                          {"tp": F.col("_pos"), "fp": F.col("_neg")})
-    p = F.sum("_pos").over(Window.partitionBy(F.lit(1)))
     tp, fp = F.col("cum_tp").cast("double"), F.col("cum_fp").cast("double")
     tp0, fp0 = tp - F.col("_pos"), fp - F.col("_neg")
     prec = tp / (tp + fp)

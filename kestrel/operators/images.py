@@ -206,6 +206,16 @@ def fit_codebook(desc: DataFrame, k: int = 400, max_iter: int = 20, seed: int =
     return model, centres
 
 
+def assign_with_model(model, desc: DataFrame, vec: str = "vec") -> DataFrame:
+    """Adds ``centre_id``: the nearest centre of a fitted k-means model.
+
+    Uses the model's own JVM-side distance search (ties to the smaller id).
+    """
+    feats = desc.withColumn("_f", array_to_vector(F.col(vec)))
+    out = model.setFeaturesCol("_f").setPredictionCol("centre_id").transform(feats)
+    return out.withColumn("centre_id", F.col("centre_id").cast("int")).drop("_f")
+
+
 def centres_frame(spark, centres: list[tuple[int, list[float]]]) -> DataFrame:
     return spark.createDataFrame(centres, "centre_id int, vec array<double>")
 

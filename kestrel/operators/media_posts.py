@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,9 +75,15 @@ def category_index(values: DataFrame, col: str, name: str) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The row with the smallest ``order`` of each key (one row per key)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """The row with the smallest ``order`` of each key (one row per key).
+
+    A grouped ``min_by`` combines map-side, so repeated keys shrink before
+    the shuffle.
+    """
+    values = [c for c in df.columns if c not in keys]
+    first = F.min_by(F.struct(*values), F.col(order)).alias("_r")
+    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values]) \
+        .select(*df.columns)
 
 
 def user_buckets(posts: DataFrame, user: str = "username") -> DataFrame:

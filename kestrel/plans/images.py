@@ -172,8 +172,8 @@ def image_classification(spark: SparkSession, root: str, k: int = 400, seed: int
     imgs = images(spark, root).checkpoint()
     patches = ops.patch_vectors(imgs)
     train_patches = patches.join(imgs.where(F.col("split") == "train").select("path"), "path", "left_semi")
-    _, centres = ops.fit_codebook(train_patches, k, 20, seed)
-    assigned = ops.nearest_centre(patches, centres)
+    model, centres = ops.fit_codebook(train_patches, k, 20, seed)
+    assigned = ops.assign_with_model(model, patches)
     bags = ops.bag_of_words(assigned)
     model, weights = fit_image_bayes(bags, imgs, len(centres), spark)
     pred = predict_images(model, weights, imgs).checkpoint()
