@@ -87,9 +87,43 @@ def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "post_id",
                                       "|").alias("tags")))
 
 
+# Keyword lists up to this size are matched in the row through a map literal.
+MAX_INLINE_KEYWORDS = 100_000
+
+
+def keyword_lookup(keywords: DataFrame):
+    """``{lower-case keyword: [spellings without '#', in code point order]}``,
+    or None when the list is too large to inline."""
+    rows = keywords.select("word").distinct().limit(MAX_INLINE_KEYWORDS + 1).collect()
+    if len(rows) > MAX_INLINE_KEYWORDS:
+        return None
+    lookup: dict[str, list[str]] = {}
+    for w in sorted(r.word for r in rows if r.word is not None):
+        lookup.setdefault(w.lower(), []).append(w.replace("#", ""))
+    return lookup
+
+
+def keyword_tag_column(text, lookup: dict) -> F.Column:
+    """Pipe-joined keyword tags of ``text`` ('' when none), from an inlined lookup."""
+    if not lookup:
+        return F.lit("")
+    keys = list(lookup)
+    table = F.map_from_arrays(F.lit(keys), F.lit([lookup[k] for k in keys]))
+    hits = F.flatten(F.transform(space_pieces(text), lambda p: F.coalesce(
+        F.try_element_at(table, F.lower(p)), F.array().cast("array<string>"))))
+    return F.coalesce(F.array_join(hits, "|"), F.lit(""))
+
+
 def keyword_tags(posts: DataFrame, keywords: DataFrame, key: str = "post_id",
                  text: str = "text") -> DataFrame:
-    """Every post with its pipe-joined keyword tags ('' when none)."""
+    """Every post with its pipe-joined keyword tags ('' when none).
+
+    A keyword list of bounded size is matched inside each row (one pass over
+    the posts, no join); a larger one goes through :func:`keyword_matches`.
+    """
+    lookup = keyword_lookup(keywords)
+    if lookup is not None:
+        return posts.select(key, text, keyword_tag_column(F.col(text), lookup).alias("tags"))
     matches = keyword_matches(posts, keywords, key, text)
     return (posts.select(key, text).join(matches, key, "left")
             .select(key, text, F.coalesce(F.col("tags"), F.lit("")).alias("tags")))

@@ -45,6 +45,10 @@ def keyword_tags(spark: SparkSession, root: str) -> DataFrame:
 def tracked_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts that mention at least one tracked keyword."""
     posts = posts_once(spark, root)
+    lookup = ops.keyword_lookup(keywords(spark, root))
+    if lookup is not None:
+        tagged = posts.where(ops.keyword_tag_column(F.col("text"), lookup) != "")
+        return tagged.select("post_id", "created_at", "user_name", "text")
     hits = ops.keyword_matches(posts, keywords(spark, root)).select("post_id")
     return posts.join(hits, "post_id", "left_semi").select("post_id", "created_at", "user_name", "text")
 
