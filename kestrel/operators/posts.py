@@ -132,3 +132,8 @@ def keyword_tags(posts: DataFrame, keywords: DataFrame, key: str = "post_id",
 def hashtag_baskets(posts: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
     """One basket of hashtags per post, built inside the row."""
     return posts.select(key, hashtags(F.col(text)).alias("items"))
+
+
+def filter_itemsets(itemsets: DataFrame, size: int = 1, items: str = "items") -> DataFrame:
+    """Itemsets with exactly ``size`` items."""
+    return itemsets.where(F.size(items) == size)

@@ -214,3 +214,25 @@ def test_sliding_windows_of_one_tag(spark):
     assert len(w) == 30
     assert (w[0].window_start.minute, w[0].window_start.second) == (0, 2)
     assert (w[-1].window_start.minute, w[-1].window_start.second) == (1, 0)
+
+
+def test_vector_text_round_trip_and_word_list(spark, tmp_path):
+    from kestrel.sources.vectors import read_vectors, write_vectors
+    from kestrel.sources.words import read_word_list
+    df = spark.createDataFrame([(2.0, [0.25, 0.5, 1e-17])], "label double, features array<double>")
+    write_vectors(df, str(tmp_path / "v"), label="label")
+    back = read_vectors(spark, str(tmp_path / "v"), labeled=True).first()
+    assert back.label == 2.0 and back.features == [0.25, 0.5, 1e-17]
+    (tmp_path / "w.txt").write_text("the\n\nand\n")
+    assert [r.word for r in read_word_list(spark, str(tmp_path / "w.txt")).collect()] == ["the", "and"]
+
+
+def test_itemset_filter_lookup_and_record(spark):
+    from kestrel.operators.joins import lookup, render_record
+    sets = posts.itemset_counts(spark.createDataFrame([(["a", "b"],)], "items array<string>"))
+    assert sorted(r.label for r in posts.filter_itemsets(sets, 1).collect()) == ["[a]", "[b]"]
+    ids = spark.createDataFrame([(1,), (9,)], "id int")
+    names = spark.createDataFrame([(1, "one")], "id int, name string")
+    assert {r.id: r.name for r in lookup(ids, names, "id").collect()} == {1: "one", 9: None}
+    rec = ids.select(render_record([F.col("id"), F.lit("x"), F.lit("t")]).alias("r")).first().r
+    assert rec in ("1::x::t", "9::x::t")
