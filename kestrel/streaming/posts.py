@@ -143,3 +143,21 @@ def start_live_sentiment(stream: DataFrame, lexicon: DataFrame, publish, checkpo
                          available_now: bool = True):
     return run_stream(dedup_posts(stream), checkpoint, sentiment_handler(lexicon, publish),
                       available_now=available_now)
+
+
+def trending_handler(publish, n: int = 10):
+    """Per micro-batch of closed windows: rank tags within each window and publish."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        publish(trending(batch, n), batch_id)
+    return handle
+
+
+def start_trending_publisher(stream: DataFrame, publish, checkpoint: str, window: str = "60 seconds",
+                             slide: str = "2 seconds", delay: str = "4 hours", n: int = 10,
+                             available_now: bool = True):
+    """Live top-n tags: windows are emitted in append mode once the watermark
+    has passed their end, so each window is ranked and published exactly once
+    (a replayed batch republishes the same rows to the same batch id)."""
+    counts = windowed_tag_counts(stream, window, slide, delay)
+    return run_stream(counts, checkpoint, trending_handler(publish, n), output_mode="append",
+                      available_now=available_now)

@@ -141,3 +141,26 @@ def test_codebook_beats_fixed_codebook(spark):
         return img_ops.nearest_centre(train, cb).agg(F.sum("dist2")).first()[0]
 
     assert cost(learned) <= cost(fixed)
+
+
+def test_closed_windows_are_published_once(spark):
+    import datetime as dt
+    feed, base = scratch(), scratch()
+    t0 = dt.datetime(2026, 3, 1, 0, 1, 1)
+    # Made-up posts: three early posts, then one an hour later to close their windows.
+    rows = [(1, t0, t0, "u", None, "#a #b"), (2, t0, t0, "u", None, "#a"),
+            (2, t0, t0, "u", None, "#a"), (3, t0 + dt.timedelta(hours=1), t0, "u", None, "#c")]
+    spark.createDataFrame(rows, sp.POST_SCHEMA).write.parquet(feed + "/1")
+    stream = sp.read_post_stream(spark, feed + "/*")
+    sp.start_trending_publisher(stream, sinks.versioned_sink(f"{base}/pub"), f"{base}/ck", delay="1 minute")
+    spark.createDataFrame([(4, t0 + dt.timedelta(hours=2), t0, "u", None, "#d")], sp.POST_SCHEMA) \
+        .write.parquet(feed + "/2")
+    sp.start_trending_publisher(sp.read_post_stream(spark, feed + "/*"), sinks.versioned_sink(f"{base}/pub"),
+                                f"{base}/ck", delay="1 minute")
+    pub = spark.read.parquet(f"{base}/pub")
+    early = pub.where(F.col("window_start") < t0 + dt.timedelta(minutes=5))
+    assert early.select("window_start").distinct().count() == 30
+    per = early.groupBy("window_start").agg(F.collect_list(F.struct("rank", "tag", "n")).alias("r")).collect()
+    for r in per:
+        assert sorted(r.r) == [(1, "#a", 2), (2, "#b", 1)]
+    assert early.select("window_start", "rank").distinct().count() == early.count()
