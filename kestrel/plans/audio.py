@@ -119,7 +119,8 @@ def cross_validated(feats: DataFrame, k: int = 4) -> DataFrame:
     model = bayes.fit_gaussian(train, by=["fold"])
     scores = bayes.gaussian_scores(rows, model, key="path", by=["fold"])
     pred = bayes.predict_from_scores(scores, key="path")
-    return rows.select("path", "label", "fold").join(pred, "path")
+    # A clip whose fold leaves no training rows has no model: NULL prediction.
+    return rows.select("path", "label", "fold").join(pred, "path", "left")
 
 
 def cross_validate(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
@@ -136,7 +137,7 @@ def decision_tree(spark: SparkSession, root: str, path: str | None = None, seed:
     model = pipe.fit(feats)
     names = IndexToString(inputCol="prediction", outputCol="predicted_label",
                           labels=model.stages[0].labels)
-    model.write().overwrite().save(path or work_dir(spark, "audio_tree"))
+    model.write().save(path or work_dir(spark, "audio_tree"))
     out = names.transform(model.transform(feats))
     return out.select("clip_id", "label", F.col("predicted_label").alias("prediction"))
 

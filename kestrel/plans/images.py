@@ -102,8 +102,8 @@ def visual_codebook(spark: SparkSession, root: str, k: int = 400, max_iter: int
     train = ops.patch_vectors(imgs.where(F.col("split") == "train"))
     model, centres = ops.fit_codebook(train, k, max_iter, seed)
     out = path or work_dir(spark, "visual_codebook")
-    model.write().overwrite().save(f"{out}/kmeans")
-    ops.centres_frame(spark, centres).write.mode("overwrite").parquet(f"{out}/centres")
+    model.write().save(f"{out}/kmeans")
+    ops.centres_frame(spark, centres).write.mode("errorifexists").parquet(f"{out}/centres")
     return spark.read.parquet(f"{out}/centres")
 
 
@@ -128,7 +128,7 @@ def image_naive_bayes(spark: SparkSession, root: str, path: str | None = None) -
     bags = ops.bag_of_words(assigned)
     model, weights = fit_image_bayes(bags, imgs, len(centres), spark)
     out = path or work_dir(spark, "image_bayes")
-    model.write.mode("overwrite").parquet(out)
+    model.write.mode("errorifexists").parquet(out)
     return predict_images(spark.read.parquet(out), weights, imgs)
 
 
@@ -146,7 +146,7 @@ def histogram_text_roundtrip(spark: SparkSession, root: str, path: str | None =
              .select(F.concat(F.col("path"), F.lit("\t"),
                               ops.vector_line(F.col("idx"), F.col("features"))).alias("value")))
     out = path or work_dir(spark, "histogram_text")
-    lines.write.mode("overwrite").text(out)
+    lines.write.mode("errorifexists").text(out)
     back = spark.read.text(out).select(
         F.substring_index("value", "\t", 1).alias("path"),
         F.substring("value", F.instr("value", "\t") + 1, 1 << 30).alias("_line"))

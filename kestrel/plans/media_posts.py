@@ -30,7 +30,7 @@ def flatten_media_posts(spark: SparkSession, root: str, quarantine: str | None =
     ``quarantine`` (by default a new folder below the working folder).
     """
     raw = responses(spark, root)
-    ops.unparsable_responses(raw).write.mode("overwrite").parquet(
+    ops.unparsable_responses(raw).write.mode("errorifexists").parquet(
         quarantine or work_dir(spark, "unparsable_responses"))
     return ops.flatten_posts(raw)
 
@@ -99,7 +99,7 @@ def caption_recommendations(spark: SparkSession, root: str, model_path: str | No
     ratings = ratings_from_captions(spark, root)
     ratings = ratings.checkpoint()
     model = recommend.fit_recommender(ratings, "user_id", "tag_id", "rating", seed=seed)
-    model.write().overwrite().save(model_path or work_dir(spark, "caption_als"))
+    model.write().save(model_path or work_dir(spark, "caption_als"))
     n_tags = ratings.select("tag_id").distinct().count()
     scored = recommend.score_all_items(model, n_tags, "user_id", "tag_id")
     users = ratings.select("user_id", "username").distinct()

@@ -19,6 +19,10 @@ from kestrel.streaming import feed, sinks
 from kestrel.streaming import posts as sp
 
 
+ARCHIVE_SCHEMA = "post_id bigint, created_at timestamp, text string, tags string"
+PUBLISHED_SCHEMA = "post_id bigint, text string, cls int, label string, rating double"
+
+
 def table_stream_path(root: str, name: str) -> str:
     """A glob naming one table file; file-stream sources list folders, and a
     glob lets one file be the whole feed."""
@@ -32,7 +36,7 @@ def _post_stream(spark: SparkSession, root: str) -> DataFrame:
 def windowed_counts_final(spark: SparkSession, out: str, window: str = "60 seconds",
                           slide: str = "2 seconds") -> DataFrame:
     """Sliding-window counts from the latest stored bucket counts."""
-    stored = sinks.read_versioned(spark, out)
+    stored = sinks.read_versioned(spark, out, "bucket_start timestamp, tag string, n bigint")
     buckets = sinks.latest_per_key(stored, ["bucket_start", "tag"])
     return sp.expand_windows(buckets, window, slide)
 
@@ -59,7 +63,7 @@ def keyword_tagging_stream(spark: SparkSession, root: str) -> DataFrame:
     keywords = post_ops.word_list(read_table(spark, root, "word_lists"), "keyword")
     sp.start_keyword_tagging(_post_stream(spark, root), keywords, f"{base}/archive",
                              f"{base}/checkpoint")
-    return sinks.read_versioned(spark, f"{base}/archive").select("post_id", "created_at", "text", "tags")
+    return sinks.read_versioned(spark, f"{base}/archive", ARCHIVE_SCHEMA).drop(sinks.BATCH_COL)
 
 
 def live_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +72,7 @@ def live_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
     lexicon = senti.lexicon_table(read_table(spark, root, "word_lists"))
     sp.start_live_sentiment(_post_stream(spark, root), lexicon, sinks.versioned_sink(f"{base}/published"),
                             f"{base}/checkpoint")
-    return sinks.read_versioned(spark, f"{base}/published").select(
-        "post_id", "text", "cls", "label", "rating")
+    return sinks.read_versioned(spark, f"{base}/published", PUBLISHED_SCHEMA).drop(sinks.BATCH_COL)
 
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -92,13 +95,13 @@ def stream_image_labels(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "feed_labels")
     imgs, assigned, centres = image_jobs.nearest(spark, root)
     model, _ = image_jobs.fit_image_bayes(img_ops.bag_of_words(assigned), imgs, len(centres), spark)
-    model.write.mode("overwrite").parquet(f"{base}/model")
-    img_ops.centres_frame(spark, centres).write.mode("overwrite").parquet(f"{base}/codebook")
+    model.write.mode("errorifexists").parquet(f"{base}/model")
+    img_ops.centres_frame(spark, centres).write.mode("errorifexists").parquet(f"{base}/codebook")
     stored_model = spark.read.parquet(f"{base}/model").checkpoint()
     stored_centres = img_ops.collect_codebook(spark.read.parquet(f"{base}/codebook"))
     feed.start_image_labels(_feed_stream(spark, root), stored_centres, stored_model,
                             f"{base}/out", f"{base}/checkpoint")
-    return sinks.read_versioned(spark, f"{base}/out").select("line_no", "prediction")
+    return sinks.read_versioned(spark, f"{base}/out", "line_no bigint, prediction string").drop(sinks.BATCH_COL)
 
 
 # DuckDB reference SQL: a post at time t lies in the 30 windows whose start

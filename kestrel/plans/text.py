@@ -118,8 +118,8 @@ def binary_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def save_topic_model(model: DataFrame, idf: DataFrame, path: str) -> None:
     """Store the class/term parameters and the IDF below ``path``."""
-    model.write.mode("overwrite").parquet(f"{path}/model")
-    idf.write.mode("overwrite").parquet(f"{path}/idf")
+    model.write.mode("errorifexists").parquet(f"{path}/model")
+    idf.write.mode("errorifexists").parquet(f"{path}/idf")
 
 
 def load_topic_model(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

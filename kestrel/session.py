@@ -8,7 +8,6 @@ local session without the setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,12 +70,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
+    """A new, unique (not yet existing) folder below the checkpoint root for
+    one job run.  Writers create it; nothing is ever written over."""
     root = checkpoint_root(spark)
-    path = f"{root}/kestrel/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/kestrel/{name}-{uuid.uuid4().hex[:16]}"
 
 
 def read_table(spark: SparkSession, root: str, name: str):

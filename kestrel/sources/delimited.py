@@ -25,7 +25,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False,
-                    mode: str = "overwrite", **options) -> None:
+                    mode: str = "errorifexists", **options) -> None:
     """Write delimited text; quoting follows Spark's CSV writer."""
     writer = df.write.mode(mode).option("sep", sep).option("header", header)
     for key, value in options.items():

@@ -45,4 +45,4 @@ def labeled_media_scan(files: DataFrame, image_prefix: str = IMAGE_PREFIX,
 
 def write_labeled_media(files: DataFrame, path: str, label: str = "label") -> None:
     """Store files with their bytes, one folder per label."""
-    files.write.mode("overwrite").partitionBy(label).parquet(path)
+    files.write.mode("errorifexists").partitionBy(label).parquet(path)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 def save_model(model, path: str) -> None:
     """Save a Spark ML model, or a model held as a table (a DataFrame)."""
     if isinstance(model, DataFrame):
-        model.write.mode("overwrite").parquet(path)
+        model.write.mode("errorifexists").parquet(path)
     elif isinstance(model, MLWritable):
-        model.write().overwrite().save(path)
+        model.write().save(path)
     else:
         raise TypeError(f"cannot store {type(model).__name__}")
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+VERSION_PREFIX = "version="
 
 
-def _fs_path(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -17,20 +19,42 @@ def _fs_path(spark: SparkSession, path: str):
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished write (its completion marker exists)."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = filesystem(spark, path)
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER)
     return bool(fs.exists(marker))
 
 
+def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sub-folders ``<path>/<prefix>*`` that hold a finished write, sorted."""
+    fs, hpath = filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            child = f"{path.rstrip('/')}/{name}"
+            if is_complete(spark, child):
+                found.append(child)
+    return sorted(found)
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                 fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` if a completed copy is stored there; otherwise build,
-    overwrite and read it.
+    """Reuse the table stored at ``path`` if a completed copy exists there;
+    otherwise build it into a new version folder below ``path`` and read that.
 
     Spark's file committer writes the completion marker only after every
-    task has committed, so a folder from an interrupted run is rebuilt.
+    task has committed, so an interrupted write is never read.  Nothing at
+    ``path`` is removed: an incomplete folder is left as it is and a fresh
+    version is written beside it.
     """
     spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    if not is_complete(spark, path):
-        build().write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    if is_complete(spark, path):
+        return spark.read.format(fmt).load(path)
+    versions = complete_children(spark, path, VERSION_PREFIX)
+    if versions:
+        return spark.read.format(fmt).load(versions[0])
+    target = f"{path.rstrip('/')}/{VERSION_PREFIX}{uuid.uuid4().hex[:16]}"
+    build().write.mode("errorifexists").format(fmt).save(target)
+    return spark.read.format(fmt).load(target)

@@ -15,7 +15,7 @@ def vector_text(features: F.Column, label: F.Column | None = None) -> F.Column:
 def write_vectors(df: DataFrame, path: str, features: str = "features", label: str | None = None) -> None:
     """Write one text line per row."""
     line = vector_text(F.col(features), F.col(label) if label else None)
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_vectors(spark: SparkSession, path: str, labeled: bool = False) -> DataFrame:

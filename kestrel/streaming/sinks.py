@@ -2,31 +2,62 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.stages import complete_children, filesystem
+
 BATCH_COL = "batch_id"
+BATCH_PREFIX = "batch="
+ATTEMPT_PREFIX = "attempt="
 
 
 def versioned_sink(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler writing each batch to its own folder.
 
-    A replayed batch id overwrites its own folder, so replays never double
-    rows.
+    A batch id that already has a completed attempt is skipped, so a replayed
+    batch never doubles rows; an attempt cut off midway is left unread and a
+    new attempt folder is written beside it.  Nothing is overwritten.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{BATCH_COL}={batch_id}")
+        spark = batch.sparkSession
+        base = f"{path.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
+        if complete_children(spark, base, ATTEMPT_PREFIX):
+            return
+        target = f"{base}/{ATTEMPT_PREFIX}{uuid.uuid4().hex[:16]}"
+        batch.write.mode("errorifexists").format(fmt).save(target)
     return handle
 
 
-def read_versioned(spark: SparkSession, path: str, schema: str | None = None,
-                   fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def read_versioned(spark: SparkSession, path: str, schema: str, fmt: str = "parquet") -> DataFrame:
+    """All committed batches (one attempt each) with their ``batch_id``.
+
+    ``schema`` describes the stored rows; it also gives the empty result when
+    no batch has been committed yet.
+    """
+    attempts = [complete_children(spark, d, ATTEMPT_PREFIX)[0] for d in complete_batches(spark, path)]
+    if not attempts:
+        return spark.createDataFrame([], f"{schema}, {BATCH_COL} bigint")
+    stored = spark.read.format(fmt).option("basePath", path.rstrip("/")).load(attempts)
+    names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    return stored.select(*names, F.col("batch").cast("bigint").alias(BATCH_COL))
+
+
+def complete_batches(spark: SparkSession, path: str) -> list[str]:
+    """Batch folders below ``path`` that have at least one committed attempt."""
+    fs, hpath = filesystem(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        child = f"{path.rstrip('/')}/{name}"
+        if status.isDirectory() and name.startswith(BATCH_PREFIX) and complete_children(spark, child, ATTEMPT_PREFIX):
+            out.append(child)
+    return sorted(out, key=lambda d: int(d.rsplit("=", 1)[1]))
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -27,6 +27,7 @@ def scratch() -> str:
 
 
 def test_strict_typed_read_rejects_malformed_lines(spark):
+    # Made-up vector lines; the second line and the short line are deliberately malformed.
     d = scratch()
     with open(os.path.join(d, "part.tsv"), "w") as f:
         f.write("g1\t00042\t1\t2\t3\t4\t5\ng1\t00043\tx\t2\t3\t4\t5\n")
@@ -57,7 +58,7 @@ def test_stage_reuse_rebuilds_incomplete_folder(spark):
     os.remove(os.path.join(path, SUCCESS_MARKER))
     got = materialize(spark, path, lambda: spark.range(5))
     assert got.count() == 5
-    assert os.path.exists(os.path.join(path, SUCCESS_MARKER))
+    assert glob.glob(os.path.join(path, "version=*", SUCCESS_MARKER))
     assert materialize(spark, path, lambda: spark.range(7)).count() == 5
 
 
@@ -79,12 +80,10 @@ def test_stream_restart_equals_batch(spark):
     sp.start_tag_counts(stream, f"{base}/out", f"{base}/ck")
     sp.start_tag_counts(stream, f"{base}/out", f"{base}/ck")
     rest.write.mode("append").parquet(feed)
-    # A replayed batch overwrites its own folder: write the last one again.
     sp.start_tag_counts(sp.read_post_stream(spark, feed), f"{base}/out", f"{base}/ck")
-    last = max(glob.glob(f"{base}/out/batch_id=*"))
-    stored = spark.read.parquet(last)
-    replay = spark.createDataFrame(stored.collect(), stored.schema)
-    sinks.versioned_sink(f"{base}/out")(replay, int(last.rsplit("=", 1)[1]))
+    # A replayed batch id that was already committed is skipped.
+    last = sinks.complete_batches(spark, f"{base}/out")[-1]
+    sinks.versioned_sink(f"{base}/out")(spark.range(3), int(last.rsplit("=", 1)[1]))
     got = streams.windowed_counts_final(spark, f"{base}/out")
     once = post_ops.distinct_posts(src)
     tags = once.select("created_at", F.explode(post_ops.hashtags(F.col("text"))).alias("tag"))
@@ -157,7 +156,8 @@ def test_closed_windows_are_published_once(spark):
         .write.parquet(feed + "/2")
     sp.start_trending_publisher(sp.read_post_stream(spark, feed + "/*"), sinks.versioned_sink(f"{base}/pub"),
                                 f"{base}/ck", delay="1 minute")
-    pub = spark.read.parquet(f"{base}/pub")
+    pub = sinks.read_versioned(spark, f"{base}/pub", "window_start timestamp, window_end timestamp, "
+                               "rank bigint, tag string, n bigint, distinct_tags bigint")
     early = pub.where(F.col("window_start") < t0 + dt.timedelta(minutes=5))
     assert early.select("window_start").distinct().count() == 30
     per = early.groupBy("window_start").agg(F.collect_list(F.struct("rank", "tag", "n")).alias("r")).collect()
