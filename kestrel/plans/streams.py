@@ -57,6 +57,20 @@ def trending_hashtags_stream(spark: SparkSession, root: str, n: int = 10) -> Dat
     return sp.trending(windowed_counts_final(spark, f"{base}/out"), n)
 
 
+TRENDING_SCHEMA = ("window_start timestamp, window_end timestamp, rank bigint, tag string, n bigint, "
+                   "distinct_tags bigint")
+
+
+def trending_closed_windows(spark: SparkSession, root: str, n: int = 10, delay: str = "4 hours") -> DataFrame:
+    """Top ten hashtags of each sliding window, published once when the
+    watermark closes the window; windows still open when the feed ends are
+    not published."""
+    base = work_dir(spark, "trending_closed")
+    sp.start_trending_publisher(_post_stream(spark, root), sinks.versioned_sink(f"{base}/published"),
+                                f"{base}/checkpoint", delay=delay, n=n)
+    return sinks.read_versioned(spark, f"{base}/published", TRENDING_SCHEMA).drop(sinks.BATCH_COL)
+
+
 def keyword_tagging_stream(spark: SparkSession, root: str) -> DataFrame:
     """Tagged posts archived once each; the archive read back."""
     base = work_dir(spark, "keyword_archive")
@@ -135,3 +149,11 @@ hits AS (
   FROM pieces p JOIN kw ON lower(p.piece) = lower(kw.word) GROUP BY p.post_id)
 SELECT o.post_id, o.created_at, o.text, h.tags FROM posts_once o JOIN hits h USING (post_id)
 """
+
+# Closed windows only: those ending at or before the watermark, which trails
+# the latest event time of the feed by the delay.
+TRENDING_CLOSED_WINDOWS_SQL = f"""
+WITH t AS ({TRENDING_HASHTAGS_STREAM_SQL}),
+wm AS (SELECT max(created_at) - INTERVAL 4 HOUR AS w FROM posts)
+SELECT t.* FROM t, wm WHERE t.window_end <= wm.w
+"""

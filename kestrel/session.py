@@ -30,11 +30,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "kestrel",
+def build_session(master: str | None = "local[*]", app_name: str = "kestrel",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create or fetch a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -164,3 +164,18 @@ def test_closed_windows_are_published_once(spark):
     for r in per:
         assert sorted(r.r) == [(1, "#a", 2), (2, "#b", 1)]
     assert early.select("window_start", "rank").distinct().count() == early.count()
+
+
+def test_approximate_neighbours_recall_and_exact_scores(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    exact = foods.ranked_neighbors(spark, root).select("item_id", "neighbor_id", "score").toPandas()
+    approx = foods.approx_similar_foods(spark, root).toPandas()
+    e = set(zip(exact.item_id, exact.neighbor_id))
+    a = list(zip(approx.item_id, approx.neighbor_id))
+    assert len(a) == len(set(a))
+    assert len(e & set(a)) >= 0.9 * len(e)
+    assert set(exact.item_id) <= set(approx.item_id)
+    merged = approx.merge(exact, on=["item_id", "neighbor_id"], suffixes=("_a", "_e"))
+    assert (abs(merged.score_a - merged.score_e) <= 1e-9).all()
+    ranks = approx.sort_values(["item_id", "rank"]).groupby("item_id")["rank"].apply(list)
+    assert all(r == list(range(1, len(r) + 1)) for r in ranks)
