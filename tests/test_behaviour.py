@@ -179,3 +179,15 @@ def test_approximate_neighbours_recall_and_exact_scores(spark):
     assert (abs(merged.score_a - merged.score_e) <= 1e-9).all()
     ranks = approx.sort_values(["item_id", "rank"]).groupby("item_id")["rank"].apply(list)
     assert all(r == list(range(1, len(r) + 1)) for r in ranks)
+
+
+def test_join_fallbacks_equal_inline_lookups(spark, monkeypatch):
+    from kestrel.operators import sentiment as senti
+    from kestrel.plans import posts as post_jobs
+    root = os.path.join(data_root(), "sf0.001")
+    inline_sent = sorted(post_jobs.sentence_sentiment(spark, root).collect())
+    inline_tags = sorted(post_jobs.keyword_tags(spark, root).collect())
+    monkeypatch.setattr(senti, "MAX_INLINE_LEXICON", 0)
+    monkeypatch.setattr(post_ops, "MAX_INLINE_KEYWORDS", 0)
+    assert sorted(post_jobs.sentence_sentiment(spark, root).collect()) == inline_sent
+    assert sorted(post_jobs.keyword_tags(spark, root).collect()) == inline_tags
