@@ -140,3 +140,37 @@ def rolloff_bin(power: pd.Series, share: pd.Series) -> pd.Series:
         c = np.cumsum(np.asarray(p, dtype=np.float64))
         out.append(int(np.argmax(c >= s * c[-1])) if len(c) else None)
     return pd.Series(out, dtype="Int32")
+
+
+def gradient_histogram_cells(img: np.ndarray, cell: int, bins: int) -> list[list[float]]:
+    """Per cell (row-major), the unit-length histogram of unsigned gradient
+    orientation weighted by magnitude; central differences, borders clamped."""
+    p = np.pad(img, 1, mode="edge")
+    dx = p[1:-1, 2:] - p[1:-1, :-2]
+    dy = p[2:, 1:-1] - p[:-2, 1:-1]
+    mag = np.hypot(dx, dy)
+    ang = np.arctan2(dy, dx)
+    ang = np.where(ang < 0, ang + np.pi, ang)
+    b = np.minimum((ang / (np.pi / bins)).astype(int), bins - 1)
+    gy, gx = img.shape[0] // cell, img.shape[1] // cell
+    out = []
+    for cy in range(gy):
+        for cx in range(gx):
+            sl = (slice(cy * cell, cy * cell + cell), slice(cx * cell, cx * cell + cell))
+            h = np.bincount(b[sl].ravel(), weights=mag[sl].ravel(), minlength=bins)
+            n = np.sqrt((h * h).sum())
+            out.append((h / n if n > 0 else h).tolist())
+    return out
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+def gradient_histograms(pixels: pd.Series, width: pd.Series, height: pd.Series) -> pd.Series:
+    """Gradient-orientation histograms (8 x 8 cells, 8 bins) of each image."""
+    out = []
+    for pix, w, h in zip(pixels, width, height):
+        if pix is None:
+            out.append(None)
+            continue
+        img = np.asarray(pix, dtype=np.float64).reshape(int(h), int(w))
+        out.append(gradient_histogram_cells(img, 8, 8))
+    return pd.Series(out)

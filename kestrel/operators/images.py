@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.media import pgm_pixels
+from kestrel.functions.media import gradient_histograms, pgm_pixels
 
 # Largest codebook (centres x length) accepted as an expression literal.
 MAX_CODEBOOK_VALUES = 4_000_000
@@ -51,12 +51,23 @@ def patch_vectors(images: DataFrame, size: int = 8) -> DataFrame:
         "path", F.col("desc_id").cast("int"), "vec")
 
 
-def gradient_descriptors(images: DataFrame, cell: int = 8, bins: int = 8) -> DataFrame:
-    """``(path, desc_id, vec)``: per cell, a histogram of gradient orientation
-    (unsigned, ``bins`` bins over 0..pi) weighted by gradient magnitude,
+def gradient_descriptors(images: DataFrame) -> DataFrame:
+    """``(path, desc_id, vec)``: per 8 x 8 cell, a histogram of gradient
+    orientation (unsigned, 8 bins over 0..pi) weighted by gradient magnitude,
     scaled to unit length (after Dalal and Triggs 2005).
 
-    Gradients are central differences with borders clamped.
+    One NumPy pass per image inside an Arrow-batched UDF; the descriptors
+    are then exploded into rows.
+    """
+    cells = gradient_histograms(F.col("pixels"), F.col("width"), F.col("height"))
+    return images.select("path", F.posexplode(cells).alias("desc_id", "vec")).select(
+        "path", F.col("desc_id").cast("int"), "vec")
+
+
+def gradient_descriptors_expr(images: DataFrame, cell: int = 8, bins: int = 8) -> DataFrame:
+    """The same descriptors as :func:`gradient_descriptors`, for any cell size
+    and bin count, written only with Spark array expressions (no Python
+    worker).  About a hundred times slower than the UDF form at 32 x 32.
     """
     w, h, pix = F.col("width"), F.col("height"), F.col("pixels")
 

@@ -191,3 +191,13 @@ def test_join_fallbacks_equal_inline_lookups(spark, monkeypatch):
     monkeypatch.setattr(post_ops, "MAX_INLINE_KEYWORDS", 0)
     assert sorted(post_jobs.sentence_sentiment(spark, root).collect()) == inline_sent
     assert sorted(post_jobs.keyword_tags(spark, root).collect()) == inline_tags
+
+
+def test_gradient_descriptor_forms_agree(spark):
+    root = os.path.join(data_root(), "sf0.001")
+    imgs = images.images(spark, root)
+    fast = {(r.path, r.desc_id): r.vec for r in img_ops.gradient_descriptors(imgs).collect()}
+    expr = {(r.path, r.desc_id): r.vec for r in img_ops.gradient_descriptors_expr(imgs).collect()}
+    assert fast.keys() == expr.keys() and fast
+    for k in fast:
+        assert fast[k] == pytest.approx(expr[k], abs=1e-9)
