@@ -41,3 +41,18 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_idx",
     """Add a 0-based position in ``order`` (which must be a total order)."""
     out = running_totals(df, order, {"_one": F.lit(1)}, partitions)
     return out.withColumn(name, (F.col("cum__one") - 1).cast("long")).drop("cum__one")
+
+
+# Largest per-key summary (one row per group, partition or label) broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Meant for small per-key summaries that are joined back onto the rows
+    they summarise: the broadcast keeps a hot key from landing in one join
+    task.  Beyond the bound the ordinary shuffle join (with adaptive skew
+    splitting) is used.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

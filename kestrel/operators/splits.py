@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.ordered import global_row_number
+from kestrel.operators.ordered import bounded_broadcast, global_row_number
 
 
 def hash_unit(seed: int, key: Column) -> Column:
@@ -63,7 +63,7 @@ def stratified_folds(df: DataFrame, label: str, order: str, k: int = 4) -> DataF
     each label's first position, so a large class is not sorted in one task.
     """
     numbered = global_row_number(df, [F.col(label), F.col(order)], "_i")
-    first = numbered.groupBy(label).agg(F.min("_i").alias("_first"))
+    first = bounded_broadcast(numbered.groupBy(label).agg(F.min("_i").alias("_first")))
     return (numbered.join(first, label)
             .withColumn("fold", ((F.col("_i") - F.col("_first")) % k).cast("int"))
             .drop("_i", "_first"))
