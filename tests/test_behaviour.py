@@ -14,7 +14,6 @@ from kestrel.operators import images as img_ops
 from kestrel.operators import posts as post_ops
 from kestrel.operators import similarity, splits
 from kestrel.plans import foods, images, streams
-from kestrel.sources.delimited import read_delimited
 from kestrel.sources.jdbc import private_database_url, read_jdbc, write_jdbc
 from kestrel.sources.stages import SUCCESS_MARKER, materialize
 from kestrel.streaming import posts as sp
