@@ -52,21 +52,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediates.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    A local session without either gets a fresh private folder; a cluster
-    session without either is an error, because a machine-local folder would
-    not survive the loss of an executor.
+    A local session without either gets a fresh private folder as its
+    checkpoint folder; a cluster session without either is an error, because
+    a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a shared folder for it")
-        root = tempfile.mkdtemp(prefix="kestrel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-"))
+        root = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -79,5 +76,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str):
-    """Read one parquet table ``<root>/<name>.parquet``."""
+    """Read one parquet table ``<root>/<name>.parquet``.
+
+    Also makes sure the session has its checkpoint folder, which the jobs
+    use to store reused intermediates.
+    """
+    checkpoint_root(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -15,8 +15,8 @@ def data_root() -> str:
 def spark():
     # Tests run locally, so a private checkpoint folder is set when none is.
     session = build_session("local[*]", "kestrel-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="kestrel-test-"))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
