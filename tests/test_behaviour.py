@@ -200,3 +200,15 @@ def test_gradient_descriptor_forms_agree(spark):
     assert fast.keys() == expr.keys() and fast
     for k in fast:
         assert fast[k] == pytest.approx(expr[k], abs=1e-9)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(1, 9), st.integers(2, 6))
+def test_folds_and_holdout_do_not_depend_on_partitioning(spark, parts, k):
+    df = spark.range(37).select(F.col("id").alias("row"), (F.col("id") % 5).cast("string").alias("user"))
+    base = {r.row: r.fold for r in splits.block_folds(df, ["user", "row"], k).collect()}
+    moved = {r.row: r.fold for r in splits.block_folds(df.repartition(parts), ["user", "row"], k).collect()}
+    assert base == moved
+    h1 = {r.row: r.side for r in splits.holdout_per_key(df, "user", ["row"], "row").collect()}
+    h2 = {r.row: r.side for r in splits.holdout_per_key(df.repartition(parts), "user", ["row"], "row").collect()}
+    assert h1 == h2 and sum(v == "test" for v in h1.values()) == 10
