@@ -212,3 +212,31 @@ def test_folds_and_holdout_do_not_depend_on_partitioning(spark, parts, k):
     h1 = {r.row: r.side for r in splits.holdout_per_key(df, "user", ["row"], "row").collect()}
     h2 = {r.row: r.side for r in splits.holdout_per_key(df.repartition(parts), "user", ["row"], "row").collect()}
     assert h1 == h2 and sum(v == "test" for v in h1.values()) == 10
+
+
+def test_long_form_bayes_equals_spark_ml(spark):
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.linalg import Vectors
+
+    from kestrel.plans import text
+    root = os.path.join(data_root(), "sf0.01")
+    docs = text.documents(spark, root).toPandas()
+    w = text.weighted(spark, root).toPandas()
+    train = docs[docs.label.notna()]
+    vocab = sorted(set(w[w.path.isin(train.path)].term))
+    index = {t: i for i, t in enumerate(vocab)}
+    labels = sorted(train.label.unique())
+
+    def vector(path):
+        rows = w[(w.path == path) & w.term.isin(index)]
+        pairs = sorted((index[t], float(v)) for t, v in zip(rows.term, rows.weight))
+        return Vectors.sparse(len(vocab), pairs)
+
+    train_df = spark.createDataFrame([(float(labels.index(l)), vector(p)) for p, l in zip(train.path, train.label)],
+                                     ["label", "features"])
+    model = NaiveBayes(smoothing=1.0, modelType="multinomial").fit(train_df)
+    tests = docs[docs.role == "test"]
+    test_df = spark.createDataFrame([(p, vector(p)) for p in tests.path], ["path", "features"])
+    ml = {r.path: labels[int(r.prediction)] for r in model.transform(test_df).collect()}
+    ours = {r.path: r.prediction for r in text.topic_classification(spark, root).collect()}
+    assert ours == ml
