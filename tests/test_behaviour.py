@@ -240,3 +240,20 @@ def test_long_form_bayes_equals_spark_ml(spark):
     ml = {r.path: labels[int(r.prediction)] for r in model.transform(test_df).collect()}
     ours = {r.path: r.prediction for r in text.topic_classification(spark, root).collect()}
     assert ours == ml
+
+
+def test_itemset_counts_equal_fpgrowth(spark):
+    import math as _math
+
+    from pyspark.ml.fpm import FPGrowth
+
+    from kestrel.plans import posts as post_jobs
+    root = os.path.join(data_root(), "sf0.001")
+    once = post_ops.distinct_posts(spark.read.parquet(f"{root}/posts.parquet"))
+    baskets = post_ops.hashtag_baskets(once).select(F.array_distinct("items").alias("items"))
+    n, support = baskets.count(), 0.02
+    fp = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
+    want = {tuple(sorted(r.items)): r.freq for r in fp.freqItemsets.collect() if len(r.items) <= 2}
+    floor = _math.ceil(support * n)
+    got = {tuple(r.items): r.freq for r in post_jobs.hashtag_itemsets(spark, root).collect() if r.freq >= floor}
+    assert got == want and want
