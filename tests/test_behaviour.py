@@ -257,3 +257,26 @@ def test_itemset_counts_equal_fpgrowth(spark):
     floor = _math.ceil(support * n)
     got = {tuple(r.items): r.freq for r in post_jobs.hashtag_itemsets(spark, root).collect() if r.freq >= floor}
     assert got == want and want
+
+
+def test_long_form_tfidf_equals_spark_ml(spark):
+    from pyspark.ml.feature import IDF, CountVectorizer
+
+    from kestrel.plans import text
+    root = os.path.join(data_root(), "sf0.01")
+    docs = text.documents(spark, root)
+    terms = text.terms(spark, root, docs).groupBy("path").agg(F.collect_list("term").alias("t"))
+    bags = docs.select("path", "label").join(terms, "path", "left").select(
+        "path", "label", F.coalesce("t", F.array().cast("array<string>")).alias("t"))
+    train = bags.where(F.col("label").isNotNull())
+    cv = CountVectorizer(inputCol="t", outputCol="tf", minDF=1.0).fit(train)
+    idf = IDF(inputCol="tf", outputCol="w").fit(cv.transform(train))
+    vocab = cv.vocabulary
+    ml = {}
+    for r in idf.transform(cv.transform(bags)).select("path", "w").collect():
+        for i, v in zip(r.w.indices, r.w.values):
+            ml[(r.path, vocab[i])] = v
+    ours = {(r.path, r.term): r.weight for r in text.tfidf(spark, root).collect()}
+    assert ours.keys() == ml.keys()
+    for k, v in ours.items():
+        assert v == pytest.approx(ml[k], abs=1e-9)
