@@ -280,3 +280,20 @@ def test_long_form_tfidf_equals_spark_ml(spark):
     assert ours.keys() == ml.keys()
     for k, v in ours.items():
         assert v == pytest.approx(ml[k], abs=1e-9)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.sampled_from([0.0, 0.4, 0.6, 1.0, float("nan")]),
+                          st.sampled_from([9.4, 9.6, 10.0, None])), min_size=1, max_size=40),
+       st.integers(1, 7))
+def test_sensor_summaries_do_not_depend_on_partitioning(spark, rows, parts):
+    from kestrel.operators import sensors
+    # Made-up readings: device, minute, x and z axes.
+    data = [(i, d, x, 0.0, z, "2026-03-01", 1, m) for i, (d, m, x, z) in enumerate(rows)]
+    schema = ("id long, device_id long, rate_x double, rate_y double, rate_z double, "
+              "read_date string, read_hour int, read_min int")
+    df = spark.createDataFrame(data, schema)
+    for fn in (lambda s: sensors.dominant_state(s, keep_uniform=True), sensors.disagreement_counts):
+        a = sorted(fn(sensors.reading_states(df)).collect())
+        b = sorted(fn(sensors.reading_states(df.repartition(parts))).collect())
+        assert a == b
