@@ -297,3 +297,21 @@ def test_sensor_summaries_do_not_depend_on_partitioning(spark, rows, parts):
         a = sorted(fn(sensors.reading_states(df)).collect())
         b = sorted(fn(sensors.reading_states(df.repartition(parts))).collect())
         assert a == b
+
+
+def test_late_rows_within_and_beyond_the_watermark(spark):
+    import datetime as dt
+    feed, base = scratch(), scratch()
+    t0 = dt.datetime(2026, 3, 1, 0, 1, 1)
+    late_ok = t0 + dt.timedelta(hours=2, seconds=-30)
+    # Made-up posts arriving in three files: on time, far ahead, then late.
+    batches = [[(1, t0, t0, "u", None, "#a")],
+               [(2, t0 + dt.timedelta(hours=2), t0, "u", None, "#b")],
+               [(3, t0, t0, "u", None, "#late"), (4, late_ok, t0, "u", None, "#ok")]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, sp.POST_SCHEMA).write.parquet(f"{feed}/{i}")
+        sp.start_tag_counts(sp.read_post_stream(spark, feed + "/*"), f"{base}/out", f"{base}/ck",
+                            delay="1 minute")
+    counts = {r.tag: r.n for r in streams.windowed_counts_final(spark, f"{base}/out").collect()}
+    assert "#late" not in counts
+    assert counts.get("#ok", 0) >= 1 and counts.get("#a", 0) >= 1 and counts.get("#b", 0) >= 1
