@@ -6,14 +6,22 @@ returns one row per document or page, with digests in place of long results.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import mixing, quality, simhash
+from kestrel.llm import bpe, mixing, quality, simhash
 from kestrel.session import read_table
 
 SIMHASH_SHINGLE = 4
 SIMHASH_RADIUS = 4
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +46,13 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_verdicts(docs, keep_text=False).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "distance")
+
+
+def byte_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the token ids of every document and of the text they decode to."""
+    ranks = bpe.read_ranks(tokenizer_file(BYTE_RANKS))
+    tokens = bpe.encode_texts(read_table(spark, root, "documents"), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
