@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, mixing, quality, simhash
+from kestrel.llm import bpe, mixing, pii, quality, simhash
 from kestrel.session import read_table
 
 SIMHASH_SHINGLE = 4
@@ -56,3 +56,18 @@ def byte_bpe_digests(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, keep_text=False)
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("exact").cast("binary"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
