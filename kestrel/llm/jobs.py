@@ -7,15 +7,19 @@ returns one row per document or page, with digests in place of long results.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, mixing, pii, quality, simhash
-from kestrel.session import read_table
+from kestrel.llm import bpe, mixing, pii, quality, simhash, token_files, warc
+from kestrel.session import read_table, work_dir
 
 SIMHASH_SHINGLE = 4
 SIMHASH_RADIUS = 4
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -71,3 +75,28 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, pii.KINDS), F.sha2(listed("exact").cast("binary"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to archives and return what the archives hold."""
+    folder = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, root, "pages"), folder, "2026-03-31T00:00:00Z")
+    stored = F.col("payload").isNotNull()
+    return warc.read_archives(spark, folder).select(
+        F.col("id").cast("long").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents and return place and checksum of each."""
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()))
+
+    folder = work_dir(spark, "tokens")
+    token_files.write_tokens(read_table(spark, root, "documents"), folder, tokenizer_file(WORD_VOCABULARY),
+                             END_OF_DOCUMENT)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
