@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, mixing, pii, quality, simhash, token_files, warc
+from kestrel.llm import bpe, language, mixing, pii, quality, simhash, token_files, warc
 from kestrel.session import read_table, work_dir
 
 SIMHASH_SHINGLE = 4
@@ -100,3 +100,12 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
                              END_OF_DOCUMENT)
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is never learned from."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.detect_languages(docs, ~held_out & F.col("doc_id").isNotNull())
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
+                        (F.greatest(F.size("runs") - 1, F.lit(0))).alias("n_switches"))
