@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, language, mixing, pii, quality, simhash, token_files, warc
+from kestrel.llm import bpe, language, mixing, pii, quality, simhash, spotsigs, token_files, warc
 from kestrel.session import read_table, work_dir
 
 SIMHASH_SHINGLE = 4
@@ -109,3 +109,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = language.detect_languages(docs, ~held_out & F.col("doc_id").isNotNull())
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
                         (F.greatest(F.size("runs") - 1, F.lit(0))).alias("n_switches"))
+
+
+def edited_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return spotsigs.compare_with_edits(read_table(spark, root, "documents"))
