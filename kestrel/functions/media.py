@@ -35,6 +35,9 @@ WAV_INFO = T.StructType([
     T.StructField("n_samples", T.LongType()),
 ])
 
+# A whole line of base64 text; \z, as $ would also allow a final newline.
+BASE64_LINE = r"^[A-Za-z0-9+/]*={0,2}\z"
+
 
 def parse_pgm(data: bytes | None):
     """``(width, height, header_length)`` of a binary 8-bit PGM, else None."""

@@ -22,11 +22,10 @@ from kestrel.functions.media import gradient_histograms, pgm_pixels
 MAX_CODEBOOK_VALUES = 4_000_000
 
 
-def decoded_images(scan: DataFrame, files: DataFrame) -> DataFrame:
-    """``(path, label, split, width, height, pixels)`` of decodable images."""
-    ok = scan.where((F.col("kind") == "image") & F.col("decodable")).select(
-        "path", "label", "split", "width", "height")
-    return ok.join(files.select("path", "content"), "path").select(
+def decoded_images(scan: DataFrame) -> DataFrame:
+    """``(path, label, split, width, height, pixels)`` of decodable images,
+    from a media scan that kept their ``content``."""
+    return scan.where((F.col("kind") == "image") & F.col("decodable")).select(
         "path", "label", "split", "width", "height", pgm_pixels(F.col("content")).alias("pixels"))
 
 
@@ -38,8 +37,8 @@ def patch_vectors(images: DataFrame, size: int = 8) -> DataFrame:
     """``(path, desc_id, vec)``: non-overlapping size x size patches, row-major,
     pixel values divided by 255."""
     w, h, pix = F.col("width"), F.col("height"), F.col("pixels")
-    gx = (w / size).cast("int")
-    n = gx * (h / size).cast("int")
+    gx = F.greatest((w / size).cast("int"), F.lit(1))
+    n = (w / size).cast("int") * (h / size).cast("int")
 
     def patch(p):
         py, px = (p / gx).cast("int"), p % gx
@@ -47,7 +46,7 @@ def patch_vectors(images: DataFrame, size: int = 8) -> DataFrame:
             pix, w, py * size + (k / size).cast("int"), px * size + k % size) / 255.0)
 
     patches = F.transform(F.sequence(F.lit(0), n - 1), patch)
-    return images.select("path", F.posexplode(patches).alias("desc_id", "vec")).select(
+    return images.where(n > 0).select("path", F.posexplode(patches).alias("desc_id", "vec")).select(
         "path", F.col("desc_id").cast("int"), "vec")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from kestrel.functions.text import initial_bucket, letters_only
 from kestrel.operators.ordered import global_row_number
 
-# Fixed schema of the parts of a response the jobs read.
+# Fixed schema of the parts of a response the jobs read.  Posts are parsed one
+# by one, so that an odd field costs no more than its own value.
 POST_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("user", T.StructType([T.StructField("username", T.StringType())])),
@@ -19,7 +20,7 @@ POST_SCHEMA = T.StructType([
         T.StructField("standard_resolution", T.StructType([T.StructField("url", T.StringType())]))])),
 ])
 RESPONSE_SCHEMA = T.StructType([
-    T.StructField("data", T.ArrayType(POST_SCHEMA)),
+    T.StructField("data", T.ArrayType(T.StringType())),
     T.StructField("_corrupt", T.StringType()),
 ])
 
@@ -44,12 +45,13 @@ def flatten_posts(responses: DataFrame, key: str = "response_id", tag: str = "ta
     """One row per (response, post) with user, caption, image link and time."""
     once = responses.dropDuplicates([key])
     parsed = parse_responses(once, body).where(F.col("_ok"))
-    items = parsed.select(key, tag, F.explode("_parsed.data").alias("p"))
+    items = parsed.select(key, tag, F.explode("_parsed.data").alias("_post")).select(
+        key, tag, F.from_json("_post", POST_SCHEMA).alias("p"))
     return items.select(
         F.col(key).alias("response_id"), F.col("p.id").alias("media_id"), F.col(tag).alias("tag"),
         F.col("p.user.username").alias("username"), F.col("p.caption.text").alias("caption"),
         F.col("p.images.standard_resolution.url").alias("link"),
-        F.timestamp_seconds(F.col("p.created_time").cast("long")).alias("created_time"))
+        F.timestamp_seconds(F.col("p.created_time").try_cast("long")).alias("created_time"))
 
 
 def is_web_url(link: F.Column) -> F.Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +25,10 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def decoded_clips(scan: DataFrame, files: DataFrame) -> DataFrame:
-    """``(clip_id, label, sample_rate, samples)`` of decodable audio files."""
-    ok = scan.where((F.col("kind") == "audio") & F.col("decodable")).select(
-        "path", "label", "sample_rate")
-    return ok.join(files.select("path", "content"), "path").select(
+def decoded_clips(scan: DataFrame) -> DataFrame:
+    """``(clip_id, label, sample_rate, samples)`` of decodable audio files,
+    from a media scan that kept their ``content``."""
+    return scan.where((F.col("kind") == "audio") & F.col("decodable")).select(
         F.col("path").alias("clip_id"), "label", "sample_rate",
         wav_mono(F.col("content")).alias("samples"))
 
@@ -42,7 +42,8 @@ def clip_samples(clips: DataFrame) -> DataFrame:
 def frame_arrays(samples: Column, size: int = FRAME) -> Column:
     """Consecutive full frames of ``size`` samples; a short tail is dropped."""
     n = (F.size(samples) / size).cast("int")
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda f: F.slice(samples, f * size + 1, size))
+    frames = F.transform(F.sequence(F.lit(0), n - 1), lambda f: F.slice(samples, f * size + 1, size))
+    return F.when(n > 0, frames).otherwise(F.array().cast("array<array<double>>"))
 
 
 def clip_frames(clips: DataFrame, size: int = FRAME) -> DataFrame:
@@ -172,12 +173,15 @@ def spectral_moments_compactness(spectra: DataFrame) -> DataFrame:
                                        ["area", "mean", "spread", "skewness", "kurtosis", "compactness"]])
 
 
-def beat_features(frames: DataFrame, clips: DataFrame, max_lag: int = 64, size: int = FRAME) -> DataFrame:
+def beat_features(frames: DataFrame, clips: DataFrame, slowest_bpm: float = 10.0,
+                  size: int = FRAME) -> DataFrame:
     """Per clip: beat histogram from the autocorrelation of frame loudness.
 
     Bin ``lag`` holds Σ_f rms_f · rms_(f+lag); it is labelled with the tempo
     60 · sample_rate / (size · lag) beats per minute.  The strongest beat is
     the tempo of the largest bin and the beat sum the total of all bins.
+    Lags reach down to ``slowest_bpm``, so long recordings cost time in
+    proportion to their length.
     The loudness series is one value per frame, collected per clip in frame
     order (a short array).
     """
@@ -187,7 +191,8 @@ def beat_features(frames: DataFrame, clips: DataFrame, max_lag: int = 64, size:
     staged = series.join(clips.select("clip_id", "sample_rate"), "clip_id").select(
         "clip_id", "sample_rate", r.alias("_r"))
     n = F.size("_r")
-    lags = F.sequence(F.lit(1), F.least(F.lit(max_lag), n - 1))
+    slowest = F.floor(F.lit(60.0 / (slowest_bpm * size)) * F.col("sample_rate")).cast("int")
+    lags = F.sequence(F.lit(1), F.least(F.greatest(slowest, F.lit(1)), n - 1))
     hist = F.transform(lags, lambda lag: F.struct(
         (F.lit(60.0) * F.col("sample_rate") / (F.lit(size) * lag)).alias("bpm"),
         _sum(F.zip_with(F.slice(F.col("_r"), 1, n - lag), F.slice(F.col("_r"), lag + 1, n - lag),
@@ -233,20 +238,28 @@ def band_features(spectra: DataFrame, clips: DataFrame, n_mels: int = 26, n_mfcc
     """Per clip: mean MFCCs (DCT-II of log mel-band energies) and mean
     constant-Q band energies.
 
-    Filter and cosine tables are built from the parameters for each sample
-    rate present (a handful of values) and broadcast; the spectrum joins them
-    on (rate, bin) and band energies are grouped sums.
+    Filter tables are built from the parameters for each sample rate present;
+    the spectrum joins them on (rate, bin) and band energies are grouped sums.
     """
     spark = spectra.sparkSession
     n_bins = size // 2 + 1
-    rates = [r[0] for r in clips.select("sample_rate").distinct().limit(1000).collect()]
-    mel_rows = [(r, j, b, w) for r in rates for j, b, w in mel_filter_rows(r, n_bins, n_mels, size)]
-    cq_rows = [(r, j, b) for r in rates for j, b in constant_q_rows(r, n_bins, f_min, bands_per_octave, size)]
-    mel = F.broadcast(spark.createDataFrame(mel_rows, "sample_rate int, band int, bin int, w double"))
-    cq = F.broadcast(spark.createDataFrame(cq_rows, "sample_rate int, band int, bin int"))
+    rates = clips.select("sample_rate").where("sample_rate > 0").distinct()
+
+    def filters(rows_of, columns):
+        def build(batches):
+            for batch in batches:
+                rows = [(r, *row) for r in batch["sample_rate"].tolist() for row in rows_of(r)]
+                yield pd.DataFrame(rows, columns=["sample_rate", *columns])
+        return build
+
+    mel = rates.mapInPandas(filters(lambda r: mel_filter_rows(r, n_bins, n_mels, size), ["band", "bin", "w"]),
+                            "sample_rate int, band int, bin int, w double")
+    cq = rates.mapInPandas(
+        filters(lambda r: constant_q_rows(r, n_bins, f_min, bands_per_octave, size), ["band", "bin"]),
+        "sample_rate int, band int, bin int")
     cos_rows = [(k, m, math.cos(math.pi * k * (m + 0.5) / n_mels)) for k in range(n_mfcc) for m in range(n_mels)]
     cosines = F.broadcast(spark.createDataFrame(cos_rows, "k int, band int, c double"))
-    long = clip_spectrum(spectra).join(F.broadcast(clips.select("clip_id", "sample_rate")), "clip_id")
+    long = clip_spectrum(spectra).join(clips.select("clip_id", "sample_rate"), "clip_id")
     energy = (long.join(mel, ["sample_rate", "bin"])
               .groupBy("clip_id", "frame", "band").agg(F.sum(F.col("power") * F.col("w")).alias("e")))
     mfcc = (energy.join(cosines, "band")

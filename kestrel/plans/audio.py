@@ -19,7 +19,7 @@ from kestrel.sources.media import labeled_media_scan
 
 def clips(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "media_files")
-    return ops.decoded_clips(labeled_media_scan(files), files)
+    return ops.decoded_clips(labeled_media_scan(files, kinds=("audio",), keep_content=True))
 
 
 def _spectra(spark: SparkSession, root: str):

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.media import BASE64_LINE
 from kestrel.operators import bayes, evaluation
 from kestrel.operators import images as ops
 from kestrel.operators.text import label_index
@@ -13,8 +14,6 @@ from kestrel.session import read_table, work_dir
 from kestrel.sources.media import labeled_media_scan as scan_media
 from kestrel.sources.media import write_labeled_media
 
-BASE64_LINE = r"^[A-Za-z0-9+/]*={0,2}$"
-
 
 def media_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "media_files")
@@ -27,7 +26,7 @@ def labeled_media_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def images(spark: SparkSession, root: str) -> DataFrame:
     files = media_files(spark, root)
-    return ops.decoded_images(scan_media(files), files)
+    return ops.decoded_images(scan_media(files, kinds=("image",), keep_content=True))
 
 
 def decode_lines(lines: DataFrame, value: str = "value") -> DataFrame:

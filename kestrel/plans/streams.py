@@ -8,7 +8,11 @@ continues where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import images as img_ops
 from kestrel.operators import posts as post_ops
@@ -19,6 +23,9 @@ from kestrel.streaming import feed, sinks
 from kestrel.streaming import posts as sp
 
 
+# Posts in one slice of a stored feed, and so in one micro-batch.
+SLICE_ROWS = 20_000_000
+
 ARCHIVE_SCHEMA = "post_id bigint, created_at timestamp, text string, tags string"
 PUBLISHED_SCHEMA = "post_id bigint, text string, cls int, label string, rating double"
 
@@ -29,8 +36,41 @@ def table_stream_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
-def _post_stream(spark: SparkSession, root: str) -> DataFrame:
-    return sp.read_post_stream(spark, table_stream_path(root, "posts"), max_files_per_trigger=1)
+def _drain_posts(spark: SparkSession, root: str, start: Callable[[DataFrame], StreamingQuery],
+                 closing_delay: str | None = None, slice_rows: int = SLICE_ROWS) -> None:
+    """Run a checkpointed query over the stored posts in order of arrival.
+
+    However the table is cut into files, the query gets it in slices of arrival
+    time, one micro-batch each, so no post is later than it was in the feed.
+    ``start`` is called for each slice with the same stream and goes on from its
+    checkpoint.  With ``closing_delay``, an empty post after the last one moves
+    the watermark past all windows, as the next hours of a live feed would.  The
+    job fails if a post is dropped as late all the same.
+    """
+    posts = read_table(spark, root, "posts").select(*spark.createDataFrame([], sp.POST_SCHEMA).columns)
+    arrived = F.coalesce(F.unix_micros("received_at"), F.lit(0))
+    slices = max(1, -(-posts.count() // slice_rows))
+    cuts = posts.select(arrived.alias("at")).approxQuantile("at", [i / slices for i in range(1, slices)], 0.001) \
+        if slices > 1 else []
+    folder = work_dir(spark, "post_feed")
+
+    def feed_on(rows: DataFrame, name: str) -> None:
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        query = start(sp.read_post_stream(spark, f"{folder}/*"))
+        late = sum(s.numRowsDroppedByWatermark for p in query.recentProgress for s in p.stateOperators)
+        if late:
+            raise RuntimeError(f"{late} posts arrived later than the watermark allows")
+
+    edges = [None, *sorted(set(cuts)), None]
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        rows = posts if low is None else posts.where(arrived > low)
+        feed_on(rows if high is None else rows.where(arrived <= high), f"slice-{i:06d}")
+    if closing_delay:
+        last = posts.agg(F.max("created_at").alias("t")).where("t is not null").select(
+            F.lit(-1).cast("long").alias("post_id"),
+            (F.col("t") + F.expr(f"INTERVAL {closing_delay}") + F.expr("INTERVAL 1 DAY")).alias("created_at"))
+        feed_on(last.select("post_id", "created_at", F.col("created_at").alias("received_at"),
+                            *[F.lit(None).cast("string").alias(c) for c in ("user_name", "lang", "text")]), "end")
 
 
 def windowed_counts_final(spark: SparkSession, out: str, window: str = "60 seconds",
@@ -45,18 +85,11 @@ def windowed_tag_counts(spark: SparkSession, root: str, window: str = "60 second
                         slide: str = "2 seconds", delay: str = "4 hours") -> DataFrame:
     """Sliding-window hashtag counts over the post stream (final state)."""
     base = work_dir(spark, "tag_counts")
-    sp.start_tag_counts(_post_stream(spark, root), f"{base}/out", f"{base}/checkpoint",
-                        slide=slide, delay=delay)
+    _drain_posts(spark, root, lambda posts: sp.start_tag_counts(
+        posts, f"{base}/out", f"{base}/checkpoint", slide=slide, delay=delay))
     return windowed_counts_final(spark, f"{base}/out", window, slide)
 
 
-def trending_hashtags_stream(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    """Top ten hashtags of each sliding one-minute window."""
-    base = work_dir(spark, "trending")
-    sp.start_tag_counts(_post_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
-    return sp.trending(windowed_counts_final(spark, f"{base}/out"), n)
-
-
 TRENDING_SCHEMA = ("window_start timestamp, window_end timestamp, rank bigint, tag string, n bigint, "
                    "distinct_tags bigint")
 
@@ -65,9 +98,20 @@ def trending_closed_windows(spark: SparkSession, root: str, n: int = 10, delay:
     """Top ten hashtags of each sliding window, published once when the
     watermark closes the window; windows still open when the feed ends are
     not published."""
-    base = work_dir(spark, "trending_closed")
-    sp.start_trending_publisher(_post_stream(spark, root), sinks.versioned_sink(f"{base}/published"),
-                                f"{base}/checkpoint", delay=delay, n=n)
+    return _published_trends(spark, root, n, delay, to_the_end=False)
+
+
+def trending_hashtags_stream(spark: SparkSession, root: str, n: int = 10, delay: str = "4 hours") -> DataFrame:
+    """Top ten hashtags of each sliding one-minute window, published once when
+    the watermark closes it, to the last window of the feed."""
+    return _published_trends(spark, root, n, delay, to_the_end=True)
+
+
+def _published_trends(spark: SparkSession, root: str, n: int, delay: str, to_the_end: bool) -> DataFrame:
+    base = work_dir(spark, "trending")
+    publish = sinks.versioned_sink(f"{base}/published")
+    _drain_posts(spark, root, lambda posts: sp.start_trending_publisher(
+        posts, publish, f"{base}/checkpoint", delay=delay, n=n), delay if to_the_end else None)
     return sinks.read_versioned(spark, f"{base}/published", TRENDING_SCHEMA).drop(sinks.BATCH_COL)
 
 
@@ -75,8 +119,8 @@ def keyword_tagging_stream(spark: SparkSession, root: str) -> DataFrame:
     """Tagged posts archived once each; the archive read back."""
     base = work_dir(spark, "keyword_archive")
     keywords = post_ops.word_list(read_table(spark, root, "word_lists"), "keyword")
-    sp.start_keyword_tagging(_post_stream(spark, root), keywords, f"{base}/archive",
-                             f"{base}/checkpoint")
+    _drain_posts(spark, root, lambda posts: sp.start_keyword_tagging(
+        posts, keywords, f"{base}/archive", f"{base}/checkpoint"))
     return sinks.read_versioned(spark, f"{base}/archive", ARCHIVE_SCHEMA).drop(sinks.BATCH_COL)
 
 
@@ -84,8 +128,9 @@ def live_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
     """Polar posts published per micro-batch; everything published, read back."""
     base = work_dir(spark, "live_sentiment")
     lexicon = senti.lexicon_table(read_table(spark, root, "word_lists"))
-    sp.start_live_sentiment(_post_stream(spark, root), lexicon, sinks.versioned_sink(f"{base}/published"),
-                            f"{base}/checkpoint")
+    publish = sinks.versioned_sink(f"{base}/published")
+    _drain_posts(spark, root, lambda posts: sp.start_live_sentiment(
+        posts, lexicon, publish, f"{base}/checkpoint"))
     return sinks.read_versioned(spark, f"{base}/published", PUBLISHED_SCHEMA).drop(sinks.BATCH_COL)
 
 

@@ -21,26 +21,32 @@ def read_media_files(spark: SparkSession, root: str, glob: str | None = None) ->
 
 
 def labeled_media_scan(files: DataFrame, image_prefix: str = IMAGE_PREFIX,
-                       audio_prefix: str = AUDIO_PREFIX) -> DataFrame:
+                       audio_prefix: str = AUDIO_PREFIX, kinds: tuple[str, ...] = ("image", "audio"),
+                       keep_content: bool = False) -> DataFrame:
     """One row per file: kind, label (parent folder), split and format facts.
 
     Undecodable files are reported with ``decodable = false``; nothing fails.
+    With one kind in ``kinds`` only its files are read, and only its parser runs;
+    ``keep_content`` adds the bytes, which spares a second scan.
     """
+    prefixes = {"image": image_prefix, "audio": audio_prefix}
+    if len(kinds) == 1:
+        files = files.where(F.col("path").startswith(prefixes[kinds[0]]))
     p = F.col("path")
     kind = F.when(p.startswith(image_prefix), "image").when(p.startswith(audio_prefix), "audio")
     rest = F.split(F.substring(p, len(image_prefix) + 1, 1 << 30), "/")
     split = F.when(kind == "image", F.element_at(rest, 1))
     staged = files.select("path", "content", kind.alias("kind"), path_label(p).alias("label"),
                           split.alias("split"))
-    img = F.when(F.col("kind") == "image", pgm_info(F.col("content")))
-    aud = F.when(F.col("kind") == "audio", wav_info(F.col("content")))
-    staged = staged.withColumn("_img", img).withColumn("_aud", aud)
+    for name, column, parse in (("image", "_img", pgm_info), ("audio", "_aud", wav_info)):
+        wanted = F.col("kind") == name if name in kinds else F.lit(False)
+        staged = staged.withColumn(column, F.when(wanted, parse(F.col("content"))))
     decodable = F.coalesce(F.col("_img.decodable"), F.col("_aud.decodable"), F.lit(False))
     return staged.select(
         "path", "kind", "label", "split", decodable.alias("decodable"),
         F.col("_img.width").alias("width"), F.col("_img.height").alias("height"),
         F.col("_aud.sample_rate").alias("sample_rate"), F.col("_aud.channels").alias("channels"),
-        F.col("_aud.n_samples").alias("n_samples"))
+        F.col("_aud.n_samples").alias("n_samples"), *(["content"] if keep_content else []))
 
 
 def write_labeled_media(files: DataFrame, path: str, label: str = "label") -> None:

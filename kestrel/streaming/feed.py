@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import bayes
 from kestrel.operators import images as img_ops
-from kestrel.functions.media import pgm_info, pgm_pixels
+from kestrel.functions.media import BASE64_LINE, pgm_info, pgm_pixels
 from kestrel.streaming.sinks import run_stream, versioned_sink
 
 FEED_SCHEMA = "line_no bigint, received_at timestamp, value string"
-BASE64_LINE = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
 def read_line_stream(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
