@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from kestrel.llm.rows import small_batches
+
 WORD = r"\p{L}[\p{L}\p{M}]*"
 UNKNOWN = "und"
 WEIGHTS = 1 << 16
@@ -70,7 +72,8 @@ def _described(words: list[str], lexicon: dict[str, np.ndarray], n_languages: in
                   counts, np.array([lexicon.get(w, none) for w in words]))
 
 
-def forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray,
+                     count_pairs: bool = True) -> tuple[np.ndarray, np.ndarray | None]:
     """Label probabilities of every word, and expected counts of each transition.
 
     ``scores`` (words, labels) holds all sequences end to end and ``starts`` marks
@@ -118,6 +121,8 @@ def forward_backward(scores: np.ndarray, starts: np.ndarray, transitions: np.nda
         beta[s - 1] = back / back.max(1, keepdims=True)
     both = alpha[1:] * beta
     chances = (both / both.sum(-1, keepdims=True)).transpose(1, 0, 2).reshape(-1, k)[:n]
+    if not count_pairs:
+        return chances, None
     pairs = alpha[:-1, :, :, None] * follow * (e.transpose(1, 0, 2) * beta)[:, :, None, :]
     pairs /= pairs.sum((2, 3), keepdims=True)
     return chances, pairs[~first.T].sum(0)
@@ -196,7 +201,7 @@ def _labeller(model: Model | None, key_type: pa.DataType):
         cut = regex.compile(WORD).findall
         places: dict[str, int] = {}
         scores = np.zeros((0, len(languages)))
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             texts = [cut((t or "").lower()) if model else [] for t in batch.column("text").to_pylist()]
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             if len(places) > CACHE_WORDS:
@@ -213,7 +218,7 @@ def _labeller(model: Model | None, key_type: pa.DataType):
             if len(starts):
                 first = np.zeros(len(index), bool)
                 first[starts] = True
-                chances, _ = forward_backward(scores[index], first, model.transitions)
+                chances, _ = forward_backward(scores[index], first, model.transitions, count_pairs=False)
                 means = np.add.reduceat(chances, starts) / lengths[full][:, None]
                 best[full], score[full] = means.argmax(1), means.max(1)
                 labels = chances.argmax(1)

@@ -1,14 +1,25 @@
-"""Input rows carried whole beside working columns, so that names cannot clash."""
+"""Rows on their way through an operator: names that cannot clash, and small batches."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def packed(df: DataFrame, **columns: Column) -> DataFrame:
-    """Each row of ``df`` as struct ``row``, beside ``columns`` computed from it."""
-    return df.select(F.struct("*").alias("row"), *[c.alias(k) for k, c in columns.items()])
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that memory
+    depends on the longest text and not on Spark's rows per batch."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
 
 
 def unpacked(df: DataFrame, **results: Column | str) -> DataFrame:
