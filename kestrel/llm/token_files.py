@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
+from kestrel.llm.rows import small_batches
+
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 ENCODING = {
@@ -39,12 +41,12 @@ def _encoder(vocabulary: str, end_id: int, key_type: pa.DataType):
         library.encode_special_tokens = True
         known: dict[bytes, list[int]] = {}
         part, place = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
             if len(known) > CACHE_WORDS:
                 known.clear()
             new = list({w for words in texts for w in words if w not in known})
-            for word, found in zip(new, library.encode_batch([w.decode() for w in new], add_special_tokens=False)):
+            for word, found in zip(new, library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
                 known[word] = found.ids
             ids = [[i for w in words for i in known[w]] + [end_id] for words in texts]
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
