@@ -32,11 +32,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # A block ends with the document that brings it over one of these sizes.
 BLOCK_WORDS = 4_000_000
-BLOCK_DISTINCT = 400_000
+BLOCK_DISTINCT = 800_000
 # Token ids in one outgoing batch.
 BATCH_IDS = 1_000_000
-# Sorts the documents of a block behind its words.
-DOCUMENTS = (1 << 31) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,12 +43,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
             for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
-def _packed_places(places: np.ndarray) -> bytes:
-    """Most places are small, so their bytes compress best sorted by significance."""
-    return zstandard.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Most numbers are small, so their bytes compress best sorted by significance."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
-def _places(packed: bytes) -> np.ndarray:
+def _unpacked(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
@@ -60,7 +58,7 @@ def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     schema = None
 
     def block() -> pa.RecordBatch:
-        places = _packed_places(np.concatenate(found))
+        places = _packed(np.concatenate(found))
         return pa.RecordBatch.from_arrays([
             pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([list(words)], pa.list_(pa.string())),
             pa.array([keys], pa.list_(schema.field("key").type)),
@@ -102,9 +100,9 @@ def _word_encoder(ranks: dict[bytes, int]):
             rows = []
             for part in np.split(order, cuts):
                 own = [encoded[i] for i in part]
-                rows.append((int(blocks[part[0]]), places[part].astype("<u4").tobytes(),
-                             np.fromiter(map(len, own), "<u4", len(own)).tobytes(),
-                             np.fromiter((i for e in own for i in e), "<u4").tobytes()))
+                rows.append((int(blocks[part[0]]), _packed(places[part]),
+                             _packed(np.fromiter(map(len, own), "<u4", len(own))),
+                             _packed(np.fromiter((i for e in own for i in e), "<u4"))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
                 ["block", "places", "counts", "ids"])
@@ -112,7 +110,7 @@ def _word_encoder(ranks: dict[bytes, int]):
 
 
 def _reassembler(key_type: pa.DataType):
-    """Documents of each block from its word ids, which sort before them."""
+    """Documents of each block from its word ids."""
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(keys, parts):
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
@@ -120,17 +118,13 @@ def _reassembler(key_type: pa.DataType):
             return pa.RecordBatch.from_arrays(
                 [pa.array(keys, key_type), pa.ListArray.from_arrays(pa.array(offsets), values)], ["key", "ids"])
 
-        dictionary = []
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            if row["kind"] != DOCUMENTS:
-                dictionary.append([np.frombuffer(row[c], "<u4") for c in ("places", "counts", "ids")])
-                continue
-            places, counts, ids = map(np.concatenate, zip(*dictionary)) if dictionary else [np.zeros(0, int)] * 3
-            dictionary = []
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            parts = [[_unpacked(part[c]) for c in ("places", "counts", "ids")] for part in row["words"] or []]
+            places, counts, ids = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.int64)] * 3
             count, start = np.zeros((2, len(places)), np.int64)
             count[places] = counts
             start[places] = np.cumsum(counts, dtype=np.int64) - counts
-            every, at = _places(row["places"]), 0
+            every, at = _unpacked(row["places"]), 0
             keys, parts, size = [], [], 0
             for key, length in zip(row["keys"], row["lengths"]):
                 own = every[at:at + length]
@@ -157,24 +151,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     key = source.schema["key"].dataType.simpleString()
-    path = work_dir(spark, "word-blocks")
+    # Stored in buckets, so that the word ids move to the blocks and not the reverse.
+    # The table's name serves to read the buckets; its files stay when it is dropped.
+    name = f"word_blocks_{uuid.uuid4().hex}"
     (source.mapInArrow(_cut_into_blocks, f"block long, words array<string>, keys array<{key}>, "
                                          "lengths array<int>, places binary")
-     .write.option("compression", "zstd").mode("errorifexists").parquet(path))
-    blocks = spark.read.parquet(path)
+     .write.format("parquet").option("compression", "zstd").option("path", work_dir(spark, "word-blocks"))
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name))
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
 
     words = blocks.select("block", F.posexplode("words").alias("place", "word"))
     encoded = (words.repartition("word").sortWithinPartitions("word")
                .mapInArrow(_word_encoder(ranks), "block long, places binary, counts binary, ids binary"))
-    nothing = F.lit(None)
-    both = encoded.select(
-        "block", F.lit(0).alias("kind"), "places", "counts", "ids",
-        nothing.cast(f"array<{key}>").alias("keys"), nothing.cast("array<int>").alias("lengths"),
-    ).union(blocks.select("block", F.lit(DOCUMENTS), "places", nothing.cast("binary"),
-                          nothing.cast("binary"), "keys", "lengths"))
-    return (both.repartition("block").sortWithinPartitions("block", "kind")
-            .mapInArrow(_reassembler(to_arrow_type(source.schema["key"].dataType)),
-                        f"key {key}, ids array<int>")
+    # One list for each block, which the sizes above bound.
+    dictionaries = encoded.groupBy("block").agg(F.collect_list(F.struct("places", "counts", "ids")).alias("words"))
+    return (blocks.select("block", "keys", "lengths", "places").join(dictionaries, "block", "left")
+            .mapInArrow(_reassembler(to_arrow_type(source.schema["key"].dataType)), f"key {key}, ids array<int>")
             .withColumnRenamed("key", id_col))
 
 
