@@ -129,6 +129,15 @@ def keyword_tags(posts: DataFrame, keywords: DataFrame, key: str = "post_id",
             .select(key, text, F.coalesce(F.col("tags"), F.lit("")).alias("tags")))
 
 
+def keyword_mentions(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFrame:
+    """Posts that mention a tracked keyword, with ``mentions``: these keywords in
+    lower case, each once.  The fixed keyword list is matched inside the row."""
+    words = [r[0] for r in keywords.select(F.lower("word")).distinct().collect()]
+    pieces = F.transform(space_pieces(F.col(text)), F.lower)
+    found = F.array_intersect(pieces, F.lit(words).cast("array<string>"))
+    return posts.withColumn("mentions", found).where(F.size("mentions") > 0)
+
+
 def hashtag_baskets(posts: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
     """One basket of hashtags per post, built inside the row."""
     return posts.select(key, hashtags(F.col(text)).alias("items"))

@@ -17,6 +17,8 @@ from kestrel.functions.numeric import is_usable, quantize
 BUCKET = ["device_id", "read_date", "read_hour", "read_min"]
 AXES = ["rate_x", "rate_y", "rate_z"]
 STATE = ["x", "y", "z"]
+# What a pulse sensor reports when it has no contact.
+JUNK_RATES = (0, 255)
 
 
 def reading_states(readings: DataFrame, axes=AXES, state=STATE, id_col: str = "id",
@@ -29,6 +31,31 @@ def reading_states(readings: DataFrame, axes=AXES, state=STATE, id_col: str = "i
         id_col, *bucket, *[quantize(F.col(a)).cast("long").alias(s) for a, s in zip(axes, state)])
 
 
+def once_per_upload(readings: DataFrame, bucket=BUCKET, axes=AXES) -> DataFrame:
+    """One row for readings of a bucket whose unrounded axes are equal: the same
+    reading uploaded again under a new id."""
+    return readings.dropDuplicates([*bucket, *axes])
+
+
+def daily_rest(minutes: DataFrame) -> DataFrame:
+    """Per device and date: minutes with a dominant state, restless ones (some
+    readings differ) and turns (the state is not that of the minute before).
+
+    Sorted within a device's date, so a window holds at most 1,440 rows.
+    """
+    state = F.struct(*[F.col(f"out_{s}") for s in STATE])
+    in_order = Window.partitionBy("device_id", "read_date").orderBy("read_hour", "read_min")
+    return minutes.withColumn("_turned", state != F.lag(state).over(in_order)).groupBy("device_id", "read_date").agg(
+        F.count("*").alias("minutes"), F.count_if(F.col("out_count") > 0).alias("restless_minutes"),
+        F.count_if("_turned").alias("turns"))
+
+
+def daily_pulse(rates: DataFrame, junk=JUNK_RATES) -> DataFrame:
+    """Per device and date: usable pulse readings, each id once, and their mean."""
+    usable = rates.where(F.col("heart_rate").isNotNull() & ~F.col("heart_rate").isin(*junk)).dropDuplicates(["id"])
+    return usable.groupBy("device_id", "read_date").agg(F.count("*").alias("n_pulse"), F.avg("heart_rate").alias("pulse"))
+
+
 def disagreement_counts(states: DataFrame, id_col: str = "id", bucket=BUCKET,
                         state=STATE) -> DataFrame:
     """Per reading, the number of readings of its bucket with another state.

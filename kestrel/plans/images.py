@@ -3,6 +3,8 @@ visual-word codebooks, histograms, naive Bayes and labelled export."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,23 +165,44 @@ def labeled_media_export(spark: SparkSession, root: str, path: str | None = None
     return back.groupBy("label").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
 
 
+def classify_by_words(spark: SparkSession, imgs: DataFrame, describe: Callable[[DataFrame], DataFrame],
+                      path: str, k: int, seed: int) -> DataFrame:
+    """``(path, label, prediction)`` of the test images.
+
+    The descriptors of the training images are clustered into ``k`` visual words,
+    and naive Bayes learns from each image's shares of words.  Words, model,
+    predictions and the confusion matrix are stored below the new folder ``path``.
+    """
+    words, centres = ops.fit_codebook(describe(imgs.where(F.col("split") == "train")), k, 20, seed)
+    bags = ops.bag_of_words(ops.assign_with_model(words, describe(imgs)))
+    model, weights = fit_image_bayes(bags, imgs, len(centres), spark)
+    words.write().save(f"{path}/words")
+    model.write.mode("errorifexists").parquet(f"{path}/model")
+    predict_images(spark.read.parquet(f"{path}/model"), weights, imgs).write.mode("errorifexists").parquet(
+        f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    evaluation.confusion_matrix(predictions).write.mode("errorifexists").parquet(f"{path}/confusion")
+    return predictions
+
+
 def image_classification(spark: SparkSession, root: str, k: int = 400, seed: int = 1) -> DataFrame:
-    """Descriptors -> k-means codebook -> histograms -> naive Bayes -> evaluation.
+    """Patches -> k-means codebook -> histograms -> naive Bayes -> evaluation.
 
     Returns the confusion matrix of the test images with the overall accuracy.
     """
-    imgs = images(spark, root).checkpoint()
-    patches = ops.patch_vectors(imgs)
-    train_patches = patches.join(imgs.where(F.col("split") == "train").select("path"), "path", "left_semi")
-    model, centres = ops.fit_codebook(train_patches, k, 20, seed)
-    assigned = ops.assign_with_model(model, patches)
-    bags = ops.bag_of_words(assigned)
-    model, weights = fit_image_bayes(bags, imgs, len(centres), spark)
-    pred = predict_images(model, weights, imgs).checkpoint()
+    pred = classify_by_words(spark, images(spark, root).checkpoint(), ops.patch_vectors,
+                             work_dir(spark, "image_classification"), k, seed)
     acc = evaluation.accuracy(pred).first()["accuracy"]
     return evaluation.confusion_matrix(pred).withColumn("accuracy", F.lit(acc))
 
 
+def image_gradient_classification(spark: SparkSession, root: str, k: int = 400, seed: int = 1,
+                                  path: str | None = None) -> DataFrame:
+    """Category of each test image, from the directions of its brightness gradients."""
+    return classify_by_words(spark, images(spark, root).checkpoint(), ops.gradient_descriptors,
+                             path or work_dir(spark, "gradient_classification"), k, seed)
+
+
 DECODE_PAYLOADS_SQL = """
 SELECT line_no, received_at, from_base64(value) AS content FROM image_feed
 WHERE length(value) > 0 AND regexp_full_match(value, '[A-Za-z0-9+/]*={0,2}') AND length(value) % 4 = 0

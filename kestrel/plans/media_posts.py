@@ -110,6 +110,23 @@ def caption_recommendations(spark: SparkSession, root: str, model_path: str | No
                     F.coalesce(F.col("rated"), F.lit(False)).alias("rated")))
 
 
+def recommender_evaluation(spark: SparkSession, root: str, folds: int = 5, path: str | None = None) -> DataFrame:
+    """Every caption rating beside the prediction of a model that never saw it.
+
+    Ratings are dealt to the folds in the order of a hash of user and tag.  The
+    error of each fold is stored below ``path``, in ``errors``.
+    """
+    dealt = F.md5(F.concat("username", F.lit(":"), "tag"))
+    ratings = ratings_from_captions(spark, root).withColumn("dealt", dealt).checkpoint()
+    ratings = splits.block_folds(ratings, ["dealt", "username", "tag"], folds).checkpoint()
+    path = path or work_dir(spark, "recommender_evaluation")
+    recommend.cross_predict(ratings, folds, "user_id", "tag_id").select(
+        "username", "tag", "fold", "rating", "predicted").write.mode("errorifexists").parquet(f"{path}/predictions")
+    predictions = spark.read.parquet(f"{path}/predictions")
+    recommend.fold_errors(predictions).write.mode("errorifexists").parquet(f"{path}/errors")
+    return predictions
+
+
 def tag_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Pearson, shrunk Pearson and Jaccard between tags over common raters."""
     # Read three times below, so computed once and stored in the checkpoint folder.

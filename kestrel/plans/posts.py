@@ -69,6 +69,20 @@ def polar_posts(spark: SparkSession, root: str) -> DataFrame:
     return senti.polar_only(scored).select("post_id", "text", "cls", "label", "rating")
 
 
+def keyword_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracked keyword and day, the posts that mention it and their sentiment."""
+    words = keywords(spark, root).select("word").distinct()
+    posts = ops.keyword_mentions(posts_once(spark, root), words)
+    classes = senti.document_class(senti.sentence_sentiment(posts, lexicon(spark, root)))
+    scored = posts.select("post_id", F.to_date("created_at").alias("day"), "mentions").join(classes, "post_id", "left")
+    daily = scored.select("day", F.explode("mentions").alias("mention"), "cls").groupBy("day", "mention").agg(
+        F.count("*").alias("n_posts"), F.count_if(F.col("cls") > 2).alias("n_positive"),
+        F.count_if(F.col("cls") < 2).alias("n_negative"), F.avg(F.col("cls") + 1).alias("avg_rating"))
+    # Spellings that differ only in case share their posts.
+    return daily.join(words, F.lower("word") == F.col("mention")).select(
+        "day", F.col("word").alias("keyword"), "n_posts", "n_positive", "n_negative", "avg_rating")
+
+
 _POSTS_SQL = "posts_once AS (SELECT DISTINCT ON (post_id) * FROM posts)"
 
 _PIECES_SQL = f"""{_POSTS_SQL},
@@ -164,3 +178,13 @@ POLAR_POSTS_SQL = f"""
 WITH {_DOCUMENT_SQL}
 SELECT post_id, text, cls, label, rating FROM scored WHERE cls IN (0, 1, 3, 4)
 """
+
+KEYWORD_SENTIMENT_SQL = f"""
+WITH {_DOCUMENT_SQL},
+pieces AS (SELECT post_id, created_at, unnest(string_split(text, ' ')) AS piece FROM posts_once),
+mentions AS (SELECT DISTINCT post_id, created_at, word FROM pieces
+             JOIN word_lists ON list_name = 'keyword' AND lower(piece) = lower(word))
+SELECT CAST(created_at AS DATE) AS day, word AS keyword, count(*) AS n_posts, count(*) FILTER (cls > 2) AS n_positive,
+       count(*) FILTER (cls < 2) AS n_negative, avg(cls + 1) AS avg_rating
+FROM mentions JOIN scored USING (post_id) GROUP BY ALL
+"""

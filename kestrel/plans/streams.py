@@ -18,6 +18,7 @@ from kestrel.operators import images as img_ops
 from kestrel.operators import posts as post_ops
 from kestrel.operators import sentiment as senti
 from kestrel.plans import images as image_jobs
+from kestrel.plans import text as text_jobs
 from kestrel.session import read_table, work_dir
 from kestrel.streaming import feed, sinks
 from kestrel.streaming import posts as sp
@@ -90,6 +91,16 @@ def windowed_tag_counts(spark: SparkSession, root: str, window: str = "60 second
     return windowed_counts_final(spark, f"{base}/out", window, slide)
 
 
+def stream_tag_counts_closed(spark: SparkSession, root: str, delay: str = "4 hours") -> DataFrame:
+    """Sliding-window hashtag counts, published once per window after the
+    watermark has closed it; windows open at the end of the feed are left out."""
+    base = work_dir(spark, "closed_counts")
+    publish = sinks.versioned_sink(f"{base}/published")
+    _drain_posts(spark, root, lambda posts: sp.start_closed_counts(posts, publish, f"{base}/checkpoint", delay=delay))
+    return sinks.read_versioned(spark, f"{base}/published", COUNTS_SCHEMA).drop(sinks.BATCH_COL)
+
+
+COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, tag string, n bigint"
 TRENDING_SCHEMA = ("window_start timestamp, window_end timestamp, rank bigint, tag string, n bigint, "
                    "distinct_tags bigint")
 
@@ -124,6 +135,25 @@ def keyword_tagging_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_versioned(spark, f"{base}/archive", ARCHIVE_SCHEMA).drop(sinks.BATCH_COL)
 
 
+def archived_post_topics(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Topic of every post in the keyword-tagging archive, tags read as part of the text.
+
+    The topic model and its IDF are loaded from ``model_path``; without it a model
+    is fitted on the labelled files and stored first.
+    """
+    archive = keyword_tagging_stream(spark, root)
+    if model_path is None:
+        model_path = work_dir(spark, "topic_model")
+        _, _, idf, model = text_jobs.fit_topic_model(spark, root)
+        text_jobs.save_topic_model(model, idf, model_path)
+    model, idf = text_jobs.load_topic_model(spark, model_path)
+    docs = archive.select(F.col("post_id").alias("doc_id"), F.col("post_id").alias("path"),
+                          F.concat("text", F.lit("::"), "tags").alias("text"))
+    tf = text_jobs.count_terms(spark, root, docs)
+    topics = text_jobs.predict_topics(model, idf, docs, tf).select(F.col("doc_id").alias("post_id"), "prediction")
+    return archive.join(topics, "post_id").select("post_id", "text", "tags", "prediction")
+
+
 def live_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
     """Polar posts published per micro-batch; everything published, read back."""
     base = work_dir(spark, "live_sentiment")
@@ -202,3 +232,9 @@ WITH t AS ({TRENDING_HASHTAGS_STREAM_SQL}),
 wm AS (SELECT max(created_at) - INTERVAL 4 HOUR AS w FROM posts)
 SELECT t.* FROM t, wm WHERE t.window_end <= wm.w
 """
+
+STREAM_TAG_COUNTS_CLOSED_SQL = f"""
+WITH c AS ({WINDOWED_TAG_COUNTS_SQL}),
+wm AS (SELECT max(created_at) - INTERVAL 4 HOUR AS w FROM posts)
+SELECT c.* FROM c, wm WHERE c.window_end <= wm.w
+"""

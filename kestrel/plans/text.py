@@ -15,7 +15,7 @@ from kestrel.operators import bayes, evaluation, splits
 from kestrel.operators import text as ops
 from kestrel.session import read_table, work_dir
 from kestrel.sources.corpus import labeled_text_scan as scan_files
-from kestrel.sources.stages import materialize
+from kestrel.sources.stages import lasting_dir, materialize
 
 POSITIVE_TOPIC = "clinical"
 
@@ -30,6 +30,11 @@ def terms(spark: SparkSession, root: str, docs: DataFrame | None = None) -> Data
     return ops.corpus_terms(docs, ops.stop_words(words), ops.lemma_table(words))
 
 
+def count_terms(spark: SparkSession, root: str, docs: DataFrame) -> DataFrame:
+    """Term frequencies of ``docs``, stored because training and scoring both read them."""
+    return ops.term_frequencies(terms(spark, root, docs)).checkpoint()
+
+
 def fit_idf(tf: DataFrame, docs: DataFrame) -> DataFrame:
     """IDF over the labelled documents (empty ones count in N)."""
     train = docs.where(F.col("label").isNotNull()).select("path")
@@ -39,7 +44,7 @@ def fit_idf(tf: DataFrame, docs: DataFrame) -> DataFrame:
 def weighted(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
     """``(path, term, tf, idf, weight)`` for every file."""
     docs = documents(spark, root) if docs is None else docs
-    tf = ops.term_frequencies(terms(spark, root, docs)).checkpoint()
+    tf = count_terms(spark, root, docs)
     return ops.tfidf(tf, fit_idf(tf, docs)).select("path", "term", "tf", "idf", "weight")
 
 
@@ -136,7 +141,7 @@ def predict_topics(model: DataFrame, idf: DataFrame, docs: DataFrame, tf: DataFr
 def fit_topic_model(spark: SparkSession, root: str):
     """Fit IDF and model on the labelled files; returns docs, tf, idf, model."""
     docs = documents(spark, root)
-    tf = ops.term_frequencies(terms(spark, root, docs)).checkpoint()
+    tf = count_terms(spark, root, docs)
     idf = fit_idf(tf, docs)
     train = docs.where(F.col("label").isNotNull())
     model = bayes.fit_multinomial(train, ops.tfidf(tf, idf))
@@ -153,18 +158,25 @@ def topic_classification(spark: SparkSession, root: str, model_path: str | None
 
 
 def classifier_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Store the fitted model and IDF, load them afresh and predict the test files."""
+    """Store the fitted model and IDF; a new session loads them and names the
+    topics of the test files, which are stored beside the model."""
     path = work_dir(spark, "topic_model_reload")
-    docs, tf, idf, model = fit_topic_model(spark, root)
+    _, _, idf, model = fit_topic_model(spark, root)
     save_topic_model(model, idf, path)
-    spark.catalog.clearCache()
-    loaded_model, loaded_idf = load_topic_model(spark, path)
-    return predict_topics(loaded_model, loaded_idf, docs.where(F.col("role") == "test"), tf)
+    fresh = spark.newSession()
+    docs = documents(fresh, root).where(F.col("role") == "test")
+    topics = predict_topics(*load_topic_model(fresh, path), docs, count_terms(fresh, root, docs))
+    topics.write.mode("errorifexists").parquet(f"{path}/predictions")
+    return spark.read.parquet(f"{path}/predictions")
 
 
 def stage_reuse(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """TF-IDF stored at ``path``, reused only if its write completed."""
-    path = path or work_dir(spark, "tfidf_stage")
+    """TF-IDF stored at ``path``, reused only if its write completed.
+
+    The default path lasts as long as the input files stay as they are, so a
+    later run finds what an earlier one stored.
+    """
+    path = path or lasting_dir(spark, "tfidf_stage", [read_table(spark, root, t) for t in ("corpus_files", "word_lists")])
     return materialize(spark, path, lambda: weighted(spark, root))
 
 

@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.media import pgm_info, wav_info
 from kestrel.functions.text import path_label
+from kestrel.sources.stages import filesystem
 
 IMAGE_PREFIX = "/media/images/"
 AUDIO_PREFIX = "/media/audio/"
 
 
-def read_media_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Binary scan of every file below ``root``: path, modificationTime, length, content."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root)
+def read_media_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root``: path (below ``root``, with a leading slash), length, content.
+
+    Spark's file tables leave out empty files, which a folder listing adds.
+    """
+    fs, folder = filesystem(spark, root)
+    listing, empty = fs.listFiles(folder, True), []
+    while listing.hasNext():
+        file = listing.next()
+        if file.getLen() == 0:
+            empty.append((file.getPath().toString(), 0, bytearray()))
+    above = len(fs.makeQualified(folder).toString().rstrip("/"))
+    full = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return (full.select("path", "length", "content")
+            .union(spark.createDataFrame(empty, "path string, length long, content binary"))
+            .withColumn("path", F.substring("path", above + 1, 1 << 30)))
 
 
 def labeled_media_scan(files: DataFrame, image_prefix: str = IMAGE_PREFIX,

@@ -6,6 +6,9 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.session import checkpoint_root
 
 SUCCESS_MARKER = "_SUCCESS"
 VERSION_PREFIX = "version="
@@ -39,6 +42,14 @@ def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(found)
 
 
+def lasting_dir(spark: SparkSession, name: str, inputs: list[DataFrame]) -> str:
+    """A folder below the checkpoint root for what is derived from ``inputs``: the
+    same for every run until a file of theirs is added, removed or changed."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    states = [df.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0] or 0 for df in inputs]
+    return f"{checkpoint_root(spark)}/kestrel/{name}-" + "-".join(f"{s & (1 << 64) - 1:016x}" for s in states)
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                 fmt: str = "parquet") -> DataFrame:
     """Reuse the table stored at ``path`` if a completed copy exists there;

@@ -145,6 +145,13 @@ def start_live_sentiment(stream: DataFrame, lexicon: DataFrame, publish, checkpo
                       available_now=available_now)
 
 
+def start_closed_counts(stream: DataFrame, publish, checkpoint: str, window: str = "60 seconds",
+                        slide: str = "2 seconds", delay: str = "4 hours", available_now: bool = True):
+    """Publish the tag counts of each sliding window once, when the watermark closes it."""
+    return run_stream(windowed_tag_counts(stream, window, slide, delay), checkpoint, publish,
+                      output_mode="append", available_now=available_now)
+
+
 def trending_handler(publish, n: int = 10):
     """Per micro-batch of closed windows: rank tags within each window and publish."""
     def handle(batch: DataFrame, batch_id: int) -> None:
