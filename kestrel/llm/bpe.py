@@ -45,7 +45,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Most numbers are small, so their bytes compress best sorted by significance."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 9)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
@@ -53,16 +53,26 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _in_short_order(words: list[str], places: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Words and places renumbered to compress well: frequent words get numbers of
+    one or two bytes, and words with equally long numbers stand in order."""
+    by_count = np.argsort(-np.bincount(places, minlength=len(words)), kind="stable")
+    order = [i for part in np.split(by_count, (1 << 8, 1 << 16)) for i in sorted(part.tolist(), key=words.__getitem__)]
+    number = np.empty(len(words), np.uint32)
+    number[order] = np.arange(len(words), dtype=np.uint32)
+    return [words[i] for i in order], number[places]
+
+
 def _cut_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cut = regex.compile(SPLIT).findall
     schema = None
 
     def block() -> pa.RecordBatch:
-        places = _packed(np.concatenate(found))
+        ordered, places = _in_short_order(list(words), np.concatenate(found))
         return pa.RecordBatch.from_arrays([
-            pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([list(words)], pa.list_(pa.string())),
+            pa.array([uuid.uuid4().int >> 65], pa.int64()), pa.array([ordered], pa.list_(pa.string())),
             pa.array([keys], pa.list_(schema.field("key").type)),
-            pa.array([[len(f) for f in found]], pa.list_(pa.int32())), pa.array([places], pa.binary()),
+            pa.array([[len(f) for f in found]], pa.list_(pa.int32())), pa.array([_packed(places)], pa.binary()),
         ], ["block", "words", "keys", "lengths", "places"])
 
     words, keys, found, size = {}, [], [], 0
@@ -156,7 +166,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     name = f"word_blocks_{uuid.uuid4().hex}"
     (source.mapInArrow(_cut_into_blocks, f"block long, words array<string>, keys array<{key}>, "
                                          "lengths array<int>, places binary")
-     .write.format("parquet").option("compression", "zstd").option("path", work_dir(spark, "word-blocks"))
+     .write.format("parquet").option("compression", "zstd").option("parquet.compression.codec.zstd.level", "9")
+     .option("path", work_dir(spark, "word-blocks"))
      .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name))
     blocks = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
