@@ -8,6 +8,7 @@ Jaccard coefficient of their chains.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,6 +64,69 @@ def fingerprint(found: frozenset[int]) -> str:
     return hashlib.blake2b(b"".join(s.to_bytes(8, "little") for s in sorted(found)), digest_size=16).hexdigest()
 
 
+def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All pairs of rows with a likeness of ``least`` (above 0) or more: ``id_a``, ``id_b``, ``likeness``.
+
+    Equal sets of signatures are compared once.  Sets are partitioned by length, so
+    that only those of similar length meet, and two sets are compared when they share
+    one of their rarest signatures: sets that are alike enough cannot differ in all
+    of these.  Each pair is listed once, with the smaller id first.
+    """
+    spark = docs.sparkSession
+    key = docs.schema[id_col].dataType
+    fields = pa.schema([("key", to_arrow_type(key)), ("fingerprint", pa.string()), ("found", pa.list_(pa.int64()))])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                found = signatures(text or "")
+                rows.append({"key": doc, "fingerprint": fingerprint(found), "found": [s - (1 << 63) for s in found]})
+            yield pa.RecordBatch.from_pylist(rows, fields)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(batch.column("found_a").to_pylist(), batch.column("found_b").to_pylist())
+            alike = pa.array([likeness(frozenset(a), frozenset(b), least) for a, b in sets], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), alike], ["a", "b", "likeness"])
+
+    path = work_dir(spark, "signed")
+    (docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+     .mapInArrow(sign, f"key {key.simpleString()}, fingerprint string, found array<long>")
+     .withColumn("number", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(path))
+    rows = spark.read.parquet(path)
+    sets = rows.groupBy("fingerprint").agg(F.first("found").alias("found"))
+
+    # The margins keep rounding from shortening a prefix or parting two lengths.
+    n = F.size("sorted")
+    band = F.floor(F.log(n.cast("double")) / (1e-9 - math.log(least)))
+    single = sets.select("fingerprint", F.explode("found").alias("signature"))
+    counts = single.groupBy("signature").agg(F.count("*").alias("n"))
+    rare = (single.join(counts, "signature").groupBy("fingerprint")
+            .agg(F.sort_array(F.collect_list(F.struct("n", "signature"))).alias("sorted"))
+            .select("fingerprint", band.alias("band"),
+                    F.explode(F.slice("sorted", F.lit(1), (n - F.ceil(n * least - 1e-9) + 1).cast("int"))).alias("s"))
+            .where("s.n > 1").select("fingerprint", "band", F.col("s.signature").alias("signature")))
+    path = work_dir(spark, "rare")
+    rare.write.mode("errorifexists").parquet(path)
+    rare = spark.read.parquet(path)
+    short = rare.select("signature", F.col("band").alias("at"), F.col("fingerprint").alias("a"))
+    long = rare.select("signature", F.explode(F.array(F.col("band") - 1, "band")).alias("at"), "band", F.col("fingerprint").alias("b"))
+    met = short.join(long, ["signature", "at"]).where("at < band or a < b").select("a", "b").distinct()
+    near = (met.join(sets.select(F.col("fingerprint").alias("a"), F.col("found").alias("found_a")), "a")
+            .join(sets.select(F.col("fingerprint").alias("b"), F.col("found").alias("found_b")), "b")
+            .select("a", "b", "found_a", "found_b")
+            .mapInArrow(compare, "a string, b string, likeness double").where(F.col("likeness") >= least))
+
+    left = rows.select(F.col("fingerprint").alias("a"), F.col("key").alias("key_a"), F.col("number").alias("number_a"))
+    right = rows.select(F.col("fingerprint").alias("b"), F.col("key").alias("key_b"), F.col("number").alias("number_b"))
+    equal = left.join(right, F.col("a") == F.col("b")).where("number_a < number_b").withColumn("likeness", F.lit(1.0))
+    ids = F.sort_array(F.array("key_a", "key_b"))
+    return (near.join(left, "a").join(right, "b").select("key_a", "key_b", "likeness")
+            .union(equal.select("key_a", "key_b", "likeness"))
+            .select(ids[0].alias("id_a"), ids[1].alias("id_b"), "likeness"))
+
+
 class _Signed(NamedTuple):
     key: object
     text: str

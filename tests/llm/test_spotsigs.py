@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from kestrel.llm.spotsigs import ANCHORS, compare_with_edits, likeness, signatures
+from kestrel.llm.spotsigs import ANCHORS, compare_with_edits, likeness, near_duplicates, signatures
 
 SCHEMA = "doc_id long, text string, part string, fingerprint string"
 
@@ -43,6 +43,24 @@ def test_rows_equal_a_plain_walk(spark):
         assert (r.edited_sha256, pytest.approx(r.near_edited), pytest.approx(r.near_next)) == want[r.doc_id, r.n_chars]
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(4)
+    vocabulary = ["the", "of", "la", "und"] + [a + b for a in "bcdfgklmnprst" for b in ("al", "or", "in")]
+    texts = [rng.choices(vocabulary, k=rng.randrange(5, 120)) for _ in range(100)]
+    for words in texts[:60]:
+        at = rng.randrange(len(words))
+        texts.append(words[:at] + rng.choices(vocabulary, k=rng.randrange(4)) + words[at + rng.randrange(3):])
+    texts = [" ".join(words) for words in texts] + ["", None, "the", "the"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA).repartition(3)
+    for least in (0.5, 0.8):
+        want = {}
+        own = [slow_signatures(t or "") for t in texts]
+        for b in range(len(texts)):
+            want |= {(a, b): pytest.approx(j) for a in range(b) if (j := jaccard(own[a], own[b])) >= least}
+        out = near_duplicates(docs, least).collect()
+        assert len(out) == len(want) > 20 and {(r.id_a, r.id_b): r.likeness for r in out} == want
+
+
 def test_single_and_no_document(spark):
     one = compare_with_edits(spark.createDataFrame([(1, "the old stone bridge", "", "")], SCHEMA)).collect()
     assert [(r.n_chars, r.near_next) for r in one] == [(20, 1.0)]
