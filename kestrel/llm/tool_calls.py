@@ -1,4 +1,4 @@
-"""Tool calls of conversations, linked, checked, ordered and serialised.
+"""Conversations with their tool calls, linked, checked, ordered and serialised.
 
 Calls meet their results in a join on conversation and call id.  A call may take
 the result of another as an argument, written ``{"$ref": "<call id>"}``; calls
@@ -8,7 +8,7 @@ checked against the schema of their tool.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.quality import once
@@ -26,23 +26,26 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def dependency_levels(calls: DataFrame, needs: DataFrame) -> DataFrame:
-    """``calls(conv_id, call_id)`` with ``level``: 0, or one more than the highest
+    """``calls(conv_id, call_id, turn)`` with ``level``: 0, or one more than the highest
     level that the call needs; NULL for calls that wait for themselves in a circle.
+    ``after`` is the latest turn among the call and all that it needs.
 
-    ``needs`` adds ``needed``, the id of another call.  Each round settles the
-    calls whose needs are settled, so the rounds are as many as the levels.
+    ``needs`` adds ``needed``, the id of another call, to the same columns.  Each round
+    settles the calls whose needs are settled, so the rounds are as many as the levels.
     """
-    waiting = _stored(needs, "waiting")
-    ready = _stored(calls.join(waiting, KEY, "left_anti").withColumn("level", F.lit(0)), "levels")
-    settled, level = ready, 0
+    waiting = _stored(needs.withColumnRenamed("turn", "after"), "waiting")
+    ready = _stored(calls.join(waiting, KEY, "left_anti").select(*KEY, F.col("turn").alias("after"), F.lit(0).alias("level")),
+                    "levels")
+    settled, level, call = ready, 0, Window.partitionBy(*KEY)
     while not waiting.isEmpty() and not ready.isEmpty():
         level += 1
-        done = ready.select("conv_id", F.col("call_id").alias("needed"))
-        left = _stored(waiting.join(done, ["conv_id", "needed"], "left_anti"), "waiting")
-        ready = _stored(waiting.select(KEY).distinct().join(left, KEY, "left_anti")
-                        .withColumn("level", F.lit(level)), "levels")
-        settled, waiting = settled.union(ready), left
-    return calls.join(settled, KEY, "left")
+        done = ready.select("conv_id", F.col("call_id").alias("needed"), F.col("after").alias("latest"), F.lit(True).alias("done"))
+        marked = _stored(waiting.join(done, ["conv_id", "needed"], "left").select(
+            *KEY, "needed", F.col("done").isNull().alias("open"), F.max(F.greatest("after", "latest")).over(call).alias("after"),
+            F.max(F.col("done").isNull()).over(call).alias("waits")), "waiting")
+        ready = marked.where("not waits").select(*KEY, "after", F.lit(level).alias("level")).distinct()
+        settled, waiting = settled.union(ready), marked.where("open").select(*KEY, "needed", "after")
+    return calls.select(KEY).join(settled, KEY, "left")
 
 
 def _json_type(value: Column) -> Column:
@@ -76,15 +79,18 @@ def argument_errors(arguments: Column, fields: Column) -> Column:
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row for each call and for each result without a call.
+    """One row for each message, for each call and for each result without a call.
 
-    ``messages`` has ``conv_id``, ``turn``, ``content``, ``call_id`` (of a result)
+    ``messages`` has ``conv_id``, ``turn``, ``role``, ``content``, ``call_id`` (of a result)
     and ``tool_calls``, an array of ``id``, ``name`` and ``arguments`` (JSON text);
     ``schemas`` has one row for each tool, ``name`` and ``fields``.  Returns
     ``conv_id``, ``position`` (from 0 within the conversation), ``call_id``,
     ``status``, ``errors`` and ``json``, an object with sorted keys and no spaces.
 
-    ``status`` is ``answered``, ``unanswered``, ``repeated`` (the id was used by an
+    Messages come in the order of their turns.  Calls follow the message that makes
+    them, or a later one that makes a call they refer to.
+
+    ``status`` is ``message`` (``json`` has its role and text), ``answered``, ``unanswered``, ``repeated`` (the id was used by an
     earlier call, which keeps the result), ``circular`` or ``orphan`` (a result
     without call).  Of several results of a call the first one counts, the others
     are ``repeated``.  Rows without conversation or id are never linked.
@@ -104,9 +110,9 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         F.min_by(F.struct("number", "content"), F.when(~F.col("is_call"), order)).alias("result"))
     known = first.where("call is not null")
     needs = (calls.where("is_call").join(first.select(*KEY, "call"), KEY).where("number = call.number")
-             .select(*KEY, F.explode(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("needed")).distinct())
-    needs = needs.join(known.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]).select(*KEY, "needed")
-    levels = dependency_levels(known.select(KEY), needs)
+             .select(*KEY, "turn", F.explode(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("needed")).distinct())
+    needs = needs.join(known.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]).select(*KEY, "turn", "needed")
+    levels = dependency_levels(known.select(*KEY, "call.turn"), needs)
 
     linked = calls.join(first, KEY, "left").join(levels, KEY, "left")
     is_first = F.coalesce(F.col("number") == F.col("call.number"), F.lit(False))
@@ -115,7 +121,8 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
               .when(~is_first & F.col("call").isNotNull(), "repeated").when(is_first & F.col("level").isNull(), "circular")
               .when(is_first & F.col("result").isNotNull(), "answered").otherwise("unanswered"))
     rows = linked.where(F.col("is_call") | ~F.coalesce(is_result, F.lit(False))).select(
-        "conv_id", "call_id", "turn", "place", "number", "name", "level", "is_call", status.alias("status"),
+        "conv_id", "call_id", F.when(is_first, F.coalesce("after", "turn")).otherwise(F.col("turn")).alias("after"),
+        "turn", "place", "number", "name", "level", "is_call", status.alias("status"),
         F.try_parse_json("arguments").alias("given"), "arguments",
         F.when(~F.col("is_call"), F.col("content")).when(is_first, F.col("result.content")).alias("result"))
     tools = schemas.select(F.col("name").alias("tool"), "fields")
@@ -124,9 +131,14 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     text = F.to_json(F.struct(
         F.coalesce("given", F.to_variant_object(F.struct(F.col("arguments").alias("text")))).alias("arguments"),
         "call_id", "errors", "name", "result", "status"))
-    lines = checked.select("conv_id", "call_id", "level", "turn", "place", "number", "status", "errors", text.alias("json"))
-    placed = global_row_number(lines, [F.col("conv_id"), F.col("level").asc_nulls_last(), F.col("turn"), F.col("place"),
-                                       F.col("number")], "at")
+    lines = checked.select("conv_id", "call_id", "after", "level", "turn", "place", "number", "status", "errors", text.alias("json"))
+    said = messages.select(
+        "conv_id", "call_id", F.col("turn").alias("after"), F.lit(-1).alias("level"), "turn", F.lit(0).alias("place"),
+        F.monotonically_increasing_id().alias("number"), F.lit("message").alias("status"),
+        F.array().cast("array<string>").alias("errors"),
+        F.to_json(F.struct("call_id", "role", F.col("content").alias("text"))).alias("json"))
+    placed = global_row_number(lines.unionByName(said), [
+        F.col("conv_id"), F.col("after"), F.col("level").asc_nulls_last(), F.col("turn"), F.col("place"), F.col("number")], "at")
     starts = placed.groupBy(F.col("conv_id").alias("conv")).agg(F.min("at").alias("first"))
     return placed.join(bounded_broadcast(starts), F.col("conv_id").eqNullSafe(F.col("conv"))).select(
         "conv_id", (F.col("at") - F.col("first")).alias("position"), "call_id", "status", "errors", "json")

@@ -1,5 +1,7 @@
 """Linked tool calls; the conversations are made up for the test."""
 
+import json
+
 from kestrel.llm.tool_calls import link_tool_calls
 
 MESSAGES = ("conv_id long, turn long, role string, content string, call_id string, "
@@ -38,4 +40,12 @@ def test_links_order_and_errors(spark):
     assert {r.call_id for r in out if r.status == "circular"} == {"p", "q"}
     assert {r.call_id for r in out if r.status == "orphan"} == {"lost", "sum"}
     assert sum(r.status == "repeated" for r in out) == 2
+    said = [r for r in out if r.status == "message"]
+    assert len(said) == len(rows)
+    assert [r.json for r in said if r.conv_id == 2] == ['{"role":"user","text":"hello"}']
+    order = [r.call_id for r in first if r.call_id == "sum" and r.status == "answered" or r.call_id == "late"]
+    assert order == ["late", "sum"]
+    # The chat can be read in order: turns 1 to 6, each before its own calls.
+    assert [json.loads(r.json).get("text") for r in first if r.status == "message"] == [None, "3", "4", None, None, None, "?"]
+    assert first[0].status == "message" and first[1].call_id == "x"
     assert link_tool_calls(messages.limit(0), schemas).count() == 0
