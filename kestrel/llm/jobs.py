@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import bpe, language, mixing, pii, quality, simhash, spotsigs, token_files, warc
+from kestrel.llm import (bpe, language, lexical, mixing, pii, quality, quality_model, simhash, spotsigs, token_files,
+                         warc)
 from kestrel.session import read_table, work_dir
 
 SIMHASH_SHINGLE = 4
@@ -21,6 +22,7 @@ SIMHASH_RADIUS = 4
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+GOOD_SCORE = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -102,12 +104,32 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 
 
+def held_out(id_col: str) -> Column:
+    """A quarter of all documents, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of every document to be as good as those that are labelled good."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    good = (read_table(spark, root, "labels").where(~held_out("doc_id")).groupBy("doc_id")
+            .agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id"))
+    model = quality_model.fit(docs.where(~held_out("doc_id")), good)
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return lexical.top_documents(docs, read_table(spark, root, "benchmark"), limit=10)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a quarter of them is never learned from."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    found = language.detect_languages(docs, ~held_out & F.col("doc_id").isNotNull())
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
+    found = language.detect_languages(docs, ~held_out("doc_id") & F.col("doc_id").isNotNull())
+    return found.select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score",
                         (F.greatest(F.size("runs") - 1, F.lit(0))).alias("n_switches"))
 
 

@@ -22,6 +22,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 2
             yield batch.slice(start, end - start)
 
 
+def hash_share(value: Column, share: float) -> Column:
+    """Whether the hash of ``value`` lies in the first ``share`` of all 64-bit hashes."""
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(value) < int(share * 2.0 ** 64) - (1 << 63)
+
+
 def unpacked(df: DataFrame, **results: Column | str) -> DataFrame:
     """The columns of ``row`` again, followed by ``results``, which replace
     input columns of the same name."""
