@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.media import BASE64_LINE
+from kestrel.functions.media import BASE64_LINE, pgm_info, pgm_pixels
 from kestrel.operators import bayes, evaluation
 from kestrel.operators import images as ops
+from kestrel.operators.nearest import nearest_join
 from kestrel.operators.text import label_index
 from kestrel.session import read_table, work_dir
 from kestrel.sources.media import labeled_media_scan as scan_media
@@ -45,6 +46,16 @@ def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
     return decode_lines(feed).select("line_no", "received_at", "content")
 
 
+def camera_image_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The stored picture that looks most like each picture on the camera feed."""
+    feed = decode_payloads(spark, root).withColumn("info", pgm_info("content")).where("info.decodable").select(
+        "line_no", "info.width", "info.height", pgm_pixels("content").alias("vec"))
+    stored = images(spark, root).select("path", "label", "width", "height", F.col("pixels").alias("vec"))
+    found = nearest_join(feed, stored, "line_no", "path", kind=["width", "height"])
+    labels = stored.select("path", "label")
+    return found.join(labels, "path").select("line_no", "path", "label", "distance")
+
+
 def patch_vectors(spark: SparkSession, root: str) -> DataFrame:
     """8 x 8 pixel patches of every decodable image as vectors."""
     return ops.patch_vectors(images(spark, root))

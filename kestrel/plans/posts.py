@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.text import hashtags
 from kestrel.operators import posts as ops
 from kestrel.operators import sentiment as senti
+from kestrel.operators.itemsets import association_rules, frequent_itemsets
 from kestrel.session import read_table
 
 
@@ -37,6 +39,39 @@ def hashtag_itemsets(spark: SparkSession, root: str, min_count: int = 1) -> Data
     return ops.itemset_counts(ops.hashtag_baskets(posts_once(spark, root)), min_count=min_count)
 
 
+def account_tag_sets(spark: SparkSession, root: str, min_share: float = 0.05, max_size: int = 4) -> DataFrame:
+    """Sets of hashtags that many accounts use in their posts, as arrays."""
+    posts = read_table(spark, root, "posts").select("user_name", F.explode(hashtags(F.col("text"))).alias("tag"))
+    return frequent_itemsets(posts, "user_name", "tag", min_share, max_size)
+
+
+def frequent_hashtag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of up to four hashtags that at least 5% of the accounts use, with their number."""
+    return account_tag_sets(spark, root).select(F.array_join("items", " ").alias("tags"), "size", "freq", "share")
+
+
+def hashtag_rules(spark: SparkSession, root: str, min_confidence: float = 0.5) -> DataFrame:
+    """Hashtags that accounts mostly use when they use certain others."""
+    return association_rules(account_tag_sets(spark, root), min_confidence).withColumn(
+        "antecedent", F.array_join("antecedent", " "))
+
+
+def rising_hashtags(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Per day, the ``n`` hashtags that gained most accounts since the day before."""
+    posts = read_table(spark, root, "posts").select(F.to_date("created_at").alias("day"), "user_name", "text")
+    first = posts.agg(F.min("day").alias("first"))
+    used = (posts.select("day", "user_name", F.explode(hashtags(F.col("text"))).alias("tag"))
+            .groupBy("day", "tag").agg(F.count_distinct("user_name").alias("accounts")))
+    earlier = Window.partitionBy("tag").orderBy("day")
+    before = F.when(F.lag("day").over(earlier) == F.date_sub("day", 1), F.lag("accounts").over(earlier))
+    rising = (used.select("day", "tag", "accounts", F.coalesce(before, F.lit(0)).alias("before"))
+              .withColumn("rise", F.col("accounts") - F.col("before"))
+              .where("rise > 0").join(F.broadcast(first), F.col("day") > F.col("first")))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "tag"))
+    return (rising.withColumn("rank", rank.cast("long")).where(F.col("rank") <= n)
+            .select("day", "rank", "tag", "accounts", "before", "rise"))
+
+
 def keyword_tags(spark: SparkSession, root: str) -> DataFrame:
     """Tracked keywords of each post, pipe-joined in the keyword's spelling."""
     return ops.keyword_tags(posts_once(spark, root), keywords(spark, root))
@@ -188,3 +223,57 @@ SELECT CAST(created_at AS DATE) AS day, word AS keyword, count(*) AS n_posts, co
        count(*) FILTER (cls < 2) AS n_negative, avg(cls + 1) AS avg_rating
 FROM mentions JOIN scored USING (post_id) GROUP BY ALL
 """
+
+ACCOUNT_TAGS_SQL = """
+account_tags AS (
+  SELECT DISTINCT user_name, tag
+  FROM (SELECT user_name, unnest(string_split(text, ' ')) AS tag FROM posts)
+  WHERE tag LIKE '#%' AND user_name IS NOT NULL),
+least AS (SELECT count(DISTINCT user_name) AS n FROM account_tags),
+used AS (
+  SELECT * FROM account_tags
+  WHERE tag IN (SELECT tag FROM account_tags GROUP BY tag HAVING 20 * count(*) >= (SELECT n FROM least))),
+sets AS (
+  SELECT [tag] AS items, count(*) AS freq FROM used GROUP BY ALL
+  UNION ALL
+  SELECT [a.tag, b.tag], count(*) FROM used a JOIN used b ON a.user_name = b.user_name AND a.tag < b.tag GROUP BY ALL
+  UNION ALL
+  SELECT [a.tag, b.tag, c.tag], count(*)
+  FROM used a JOIN used b ON a.user_name = b.user_name AND a.tag < b.tag
+  JOIN used c ON a.user_name = c.user_name AND b.tag < c.tag GROUP BY ALL
+  UNION ALL
+  SELECT [a.tag, b.tag, c.tag, d.tag], count(*)
+  FROM used a JOIN used b ON a.user_name = b.user_name AND a.tag < b.tag
+  JOIN used c ON a.user_name = c.user_name AND b.tag < c.tag
+  JOIN used d ON a.user_name = d.user_name AND c.tag < d.tag GROUP BY ALL),
+frequent AS (SELECT items, freq, n FROM sets, least WHERE 20 * freq >= n)
+"""
+
+FREQUENT_HASHTAG_SETS_SQL = f"""
+WITH {ACCOUNT_TAGS_SQL}
+SELECT array_to_string(items, ' ') AS tags, len(items)::INT AS size, freq, freq / n AS share FROM frequent
+"""
+
+HASHTAG_RULES_SQL = f"""
+WITH {ACCOUNT_TAGS_SQL},
+rules AS (
+  SELECT list_filter(items, lambda x: x <> consequent) AS antecedent, consequent, freq, n
+  FROM (SELECT items, unnest(items) AS consequent, freq, n FROM frequent WHERE len(items) > 1))
+SELECT array_to_string(r.antecedent, ' ') AS antecedent, r.consequent, r.freq, r.freq / a.freq AS confidence,
+       (r.freq / a.freq) / (c.freq / r.n) AS lift
+FROM rules r JOIN frequent a ON a.items = r.antecedent JOIN frequent c ON c.items = [r.consequent]
+WHERE 2 * r.freq >= a.freq
+"""
+
+RISING_HASHTAGS_SQL = """
+WITH used AS (
+  SELECT day, tag, count(DISTINCT user_name) AS accounts
+  FROM (SELECT created_at::DATE AS day, user_name, unnest(string_split(text, ' ')) AS tag FROM posts)
+  WHERE tag LIKE '#%' GROUP BY day, tag),
+risen AS (
+  SELECT a.day, a.tag, a.accounts, coalesce(b.accounts, 0) AS before, a.accounts - coalesce(b.accounts, 0) AS rise
+  FROM used a LEFT JOIN used b ON a.tag = b.tag AND b.day = a.day - 1
+  WHERE a.day > (SELECT min(created_at::DATE) FROM posts)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, tag) AS rank FROM risen WHERE rise > 0)
+SELECT day, rank, tag, accounts, before, rise FROM ranked WHERE rank <= 10
+"""
