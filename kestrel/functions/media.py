@@ -125,6 +125,35 @@ def wav_mono(content: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def lag_sums(samples: np.ndarray, order: int) -> np.ndarray:
+    """Sum of sample_n * sample_(n - k) for k = 0 to ``order``; 0 beyond the length."""
+    return np.array([samples[k:] @ samples[:max(len(samples) - k, 0)] for k in range(order + 1)])
+
+
+def predictor(r: np.ndarray) -> np.ndarray | None:
+    """Coefficients that predict a sample from those before it (Levinson-Durbin recursion).
+
+    ``r`` holds the lag sums from 0 on.  Each step adds one coefficient and corrects
+    those found so far.  None when ``r`` starts with 0.
+    """
+    if r[0] == 0:
+        return None
+    a, error = np.zeros(0), r[0]
+    for k in range(1, len(r)):
+        reflection = (r[k] - a @ r[k - 1:0:-1]) / error
+        a = np.append(a - reflection * a[::-1], reflection)
+        error *= 1 - reflection ** 2
+    return a
+
+
+def linear_predictor(order: int):
+    """Column function: the ``order`` linear-prediction coefficients of a list of samples."""
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def coefficients(samples: pd.Series) -> pd.Series:
+        return samples.map(lambda x: None if x is None else predictor(lag_sums(np.asarray(x, np.float64), order)))
+    return coefficients
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def spectrum_magnitudes(frames: pd.Series) -> pd.Series:
     """|DFT| of each frame at bins 0..N/2 (no window)."""

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.media import rolloff_bin, spectrum_magnitudes, wav_mono
+from kestrel.functions.media import linear_predictor, rolloff_bin, spectrum_magnitudes, wav_mono
 
 FRAME = 512
 
@@ -87,6 +87,14 @@ def time_domain_features(clips: DataFrame, size: int = FRAME) -> DataFrame:
         low.alias("low_energy"))
 
 
+def linear_prediction(clips: DataFrame, order: int = 10) -> DataFrame:
+    """``(clip_id, k, coef)``: how much the k-th sample back counts when the next one is
+    predicted, for k = 1 to ``order``; NULL for a silent clip."""
+    found = clips.select("clip_id", linear_predictor(order)(F.col("samples")).alias("found"))
+    return found.select("clip_id", F.explode(F.sequence(F.lit(1), F.lit(order))).alias("k"), "found").select(
+        "clip_id", "k", F.get("found", F.col("k") - 1).alias("coef"))
+
+
 def frame_shape(spectra: DataFrame, rolloff_share: float = 0.85, peak_floor: float = 0.1) -> DataFrame:
     """Per frame: centroid, rolloff, variability and peak count, in the frame's row.
 

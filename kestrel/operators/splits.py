@@ -4,6 +4,12 @@ never on partitioning or row order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,3 +73,41 @@ def stratified_folds(df: DataFrame, label: str, order: str, k: int = 4) -> DataF
     return (numbered.join(first, label)
             .withColumn("fold", ((F.col("_i") - F.col("_first")) % k).cast("int"))
             .drop("_i", "_first"))
+
+
+class Fitted(NamedTuple):
+    """A classifier: ``predict`` adds ``prediction`` to rows, ``save`` stores it at a new path."""
+    predict: Callable[[DataFrame], DataFrame]
+    save: Callable[[str], None]
+
+
+def fit_estimator(estimator: Estimator, rows: DataFrame, label: str = "label", features: str = "features") -> Fitted:
+    """Any Spark ML classifier fitted to labels and arrays of numbers.
+
+    Labels are numbered in alphabetical order, so ties go to the first of them.
+    """
+    vectors = rows.withColumn("_vector", array_to_vector(features))
+    names = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc").fit(vectors)
+    estimator = estimator.copy({estimator.getParam("featuresCol"): "_vector", estimator.getParam("labelCol"): "_label",
+                                estimator.getParam("predictionCol"): "_number"})
+    named = IndexToString(inputCol="_number", outputCol="prediction", labels=names.labels)
+    model = Pipeline(stages=[estimator, named]).fit(names.transform(vectors))
+    return Fitted(lambda new: model.transform(new.withColumn("_vector", array_to_vector(features)))
+                  .select(*new.columns, "prediction"), lambda path: model.save(path))
+
+
+def cross_validate(rows: DataFrame, fit: Callable[[DataFrame], Fitted], k: int, fold: str = "fold") -> DataFrame:
+    """``rows`` with ``prediction`` by a classifier fitted to the other folds only.
+
+    ``fit`` is called once for each of the ``k`` folds; where the other folds are empty
+    the prediction is NULL.
+    """
+    parts = []
+    for i in range(k):
+        own, others = rows.where(F.col(fold) == i), rows.where(F.col(fold) != i)
+        parts.append(own.withColumn("prediction", F.lit(None).cast("string")) if others.isEmpty() else
+                     fit(others).predict(own))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found

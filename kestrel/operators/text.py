@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,18 @@ def term_frequencies(terms: DataFrame, key: str = "path") -> DataFrame:
     return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def hashed_frequencies(docs: DataFrame, terms: DataFrame, num_features: int, key: str = "path",
+                       output: str = "features") -> DataFrame:
+    """``docs`` with term counts as sparse vectors of fixed length.
+
+    A term's place in the vector is a hash of it, so there is no vocabulary; terms
+    may share a place.  Documents without terms get an empty vector.
+    """
+    lists = terms.groupBy(key).agg(F.collect_list("term").alias("_terms"))
+    every = docs.join(lists, key, "left").withColumn("_terms", F.coalesce("_terms", F.array().cast("array<string>")))
+    return HashingTF(numFeatures=num_features, inputCol="_terms", outputCol=output).transform(every).drop("_terms")
+
+
 def fit_idf(tf: DataFrame, n_docs: int, key: str = "path") -> DataFrame:
     """``(term, df, idf)`` with ``idf = ln((N + 1) / (df + 1))``.
 

@@ -5,7 +5,7 @@ an entropy decision tree)."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -128,6 +128,51 @@ def cross_validate(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     return cross_validated(clip_features(spark, root), k).select("path", "label", "fold", "prediction")
 
 
+def fit_gaussian_classifier(rows: DataFrame) -> splits.Fitted:
+    """Gaussian naive Bayes as a table of means and variances."""
+    model = bayes.fit_gaussian(rows).checkpoint()
+
+    def predict(new: DataFrame) -> DataFrame:
+        return new.join(bayes.predict_from_scores(bayes.gaussian_scores(new, model)), "path", "left")
+
+    return splits.Fitted(predict, lambda path: model.write.mode("errorifexists").parquet(path))
+
+
+CLASSIFIERS = {
+    "decision_tree": lambda rows: splits.fit_estimator(DecisionTreeClassifier(impurity="entropy", seed=1), rows),
+    "gaussian_nb": fit_gaussian_classifier,
+    "multinomial_nb": lambda rows: splits.fit_estimator(NaiveBayes(smoothing=1.0), rows),
+}
+
+
+def instrument_model_choice(spark: SparkSession, root: str, k: int = 4, path: str | None = None) -> DataFrame:
+    """Out-of-fold predictions of three classifiers, with the one that is right most often marked.
+
+    The chosen classifier is fitted on all clips and stored below ``path``, beside the
+    confusion matrix of each classifier.
+    """
+    feats = clip_features(spark, root).withColumnRenamed("clip_id", "path")
+    rows = splits.stratified_folds(feats, "label", "path", k).checkpoint()
+    found = None
+    for name, fit in CLASSIFIERS.items():
+        own = splits.cross_validate(rows, fit, k).select(F.lit(name).alias("classifier"), "path", "label", "fold", "prediction")
+        found = own if found is None else found.union(own)
+    found = found.checkpoint()
+    out = path or work_dir(spark, "instrument-model")
+    (found.groupBy("classifier", "label", "prediction").agg(F.count("*").alias("n"))
+     .write.mode("errorifexists").parquet(f"{out}/confusion"))
+    right = {r[0]: r[1] for r in found.groupBy("classifier").agg(F.count_if(F.col("label") == F.col("prediction"))).collect()}
+    best = min(right, key=lambda name: (-right[name], name), default=None)
+    if best is not None:
+        CLASSIFIERS[best](rows).save(f"{out}/{best}")
+    return found.withColumn("chosen", F.col("classifier") == F.lit(best))
+
+
+def linear_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The ten linear-prediction coefficients of every clip."""
+    return ops.linear_prediction(clips(spark, root))
+
+
 def decision_tree(spark: SparkSession, root: str, path: str | None = None, seed: int = 1) -> DataFrame:
     """Entropy decision tree fitted on the clip features; predictions and stored model."""
     feats = clip_features(spark, root).withColumn("fv", array_to_vector("features"))

@@ -8,6 +8,9 @@ files with a seeded hash, fit on one side and score the other.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IDF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +124,22 @@ def binary_auc(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.binary_auc(pred, F.col("label") == POSITIVE_TOPIC, f"p_{POSITIVE_TOPIC}")
 
 
+def hashed_topic_classification(spark: SparkSession, root: str, num_features: int = 1 << 20,
+                                path: str | None = None) -> DataFrame:
+    """Topics of the test files from hashed term vectors, without a vocabulary; the model is stored."""
+    docs = documents(spark, root)
+    vectors = ops.hashed_frequencies(docs.select("doc_id", "path", "role", "label"), terms(spark, root, docs), num_features,
+                                     output="counts").checkpoint()
+    train = vectors.where(F.col("label").isNotNull())
+    topics = StringIndexer(inputCol="label", outputCol="topic", stringOrderType="alphabetAsc").fit(train)
+    model = Pipeline(stages=[IDF(inputCol="counts", outputCol="weights"),
+                             NaiveBayes(featuresCol="weights", labelCol="topic", smoothing=1.0),
+                             IndexToString(inputCol="prediction", outputCol="name", labels=topics.labels)]
+                     ).fit(topics.transform(train))
+    model.save(path or work_dir(spark, "hashed-topics"))
+    return model.transform(vectors.where("role = 'test'")).select("doc_id", "path", F.col("name").alias("prediction"))
+
+
 def save_topic_model(model: DataFrame, idf: DataFrame, path: str) -> None:
     """Store the class/term parameters and the IDF below ``path``."""
     model.write.mode("errorifexists").parquet(f"{path}/model")
