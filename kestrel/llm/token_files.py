@@ -9,6 +9,7 @@ Ids are dictionary-encoded; the ascending columns are delta-encoded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -29,33 +30,79 @@ ENCODING = {
     "parquet.page.size": str(PAGE_BYTES),
     **{f"parquet.enable.dictionary#{c}": "false" for c in ("key", "part", "place", "n_tokens")},
 }
-# Words whose ids a task remembers before it starts afresh.
-CACHE_WORDS = 500_000
+# Words whose ids a task remembers before it starts afresh, and words in one call of the library.
+CACHE_WORDS = 400_000
+CALL_WORDS = 2_000
+
+
+class WordIds:
+    """Ids of distinct words, end to end in one array.
+
+    This kind of tokenizer never joins characters across white space, so each
+    word is encoded once, many of them in one text.
+    """
+
+    def __init__(self, library: Tokenizer, end_id: int):
+        self.library, self.end_id = library, end_id
+        self.clear()
+
+    def clear(self) -> None:
+        # The end of a document stands at the first place, like a word.
+        self.places: dict[bytes | None, int] = {None: 0}
+        self.ids, self.starts, self.counts = np.array([self.end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def _learn(self) -> None:
+        """Encode the words that have a place but no ids yet."""
+        new = [w.decode() for w in islice(self.places, len(self.counts), None)]
+        ids, counts = [self.ids], [self.counts]
+        for at in range(0, len(new), CALL_WORDS):
+            words = new[at:at + CALL_WORDS]
+            found = self.library.encode(" ".join(words), add_special_tokens=False)
+            heads = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            counts.append(np.bincount(np.searchsorted(heads, places, "right") - 1, minlength=len(words)))
+            ids.append(np.array(found.ids, np.int32))
+        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
+        self.starts = np.cumsum(self.counts) - self.counts
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` end to end, and the number of ids of each."""
+        if len(self.places) > CACHE_WORDS:
+            self.clear()
+        words = [t.split() for t in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        places = self.places
+        index = np.fromiter((places.setdefault(w, len(places)) for own in words for w in (*own, None)), np.int64, sizes.sum())
+        if len(places) > len(self.counts):
+            self._learn()
+        n = self.counts[index]
+        ends = np.cumsum(n)
+        ids = self.ids[np.repeat(self.starts[index] - ends + n, n) + np.arange(ends[-1])]
+        return ids, np.add.reduceat(n, np.cumsum(sizes) - sizes)
+
+
+def _small_letters(text: bytes) -> bytes:
+    """ASCII capitals as small letters, which the tokenizer makes of them anyway; not where
+    combining marks follow letters, as some join only small ones."""
+    return text if b"\xcc" in text else text.lower()
 
 
 def _encoder(vocabulary: str, end_id: int, key_type: pa.DataType):
-    """Ids of whole texts.  This kind of tokenizer never joins characters across
-    white space, so the library encodes each distinct word once per task."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = Tokenizer.from_str(vocabulary)
         library.encode_special_tokens = True
-        known: dict[bytes, list[int]] = {}
+        known = WordIds(library, end_id)
         part, place = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, "text"):
-            texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
-            if len(known) > CACHE_WORDS:
-                known.clear()
-            new = list({w for words in texts for w in words if w not in known})
-            for word, found in zip(new, library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                known[word] = found.ids
-            ids = [[i for w in words for i in known[w]] + [end_id] for words in texts]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            places = place + np.cumsum(lengths) - lengths
-            place += int(lengths.sum())
+            if not batch.num_rows:
+                continue
+            ids, lengths = known.encode([_small_letters((t.as_py() or "").encode()) for t in batch.column("text")])
+            ends = np.cumsum(lengths)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").cast(key_type), pa.array([part] * len(ids), pa.int32()), pa.array(places),
-                 pa.array(lengths), pa.array(ids, pa.list_(pa.int32()))],
+                [batch.column("key").cast(key_type), pa.array([part] * len(ends), pa.int32()), pa.array(place + ends - lengths),
+                 pa.array(lengths), pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(ids))],
                 ["key", "part", "place", "n_tokens", "ids"])
+            place += int(ends[-1])
     return encode
 
 
@@ -69,7 +116,8 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary_file: str, end_id: int
     source = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     field = source.schema["key"].dataType
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (source.repartitionByRange(n, "key").sortWithinPartitions("key", "text")
+    # Rows that share an id, or have none, are split by the start of their text.
+    (source.repartitionByRange(n, "key", F.substring("text", 1, 64)).sortWithinPartitions("key", "text")
      .mapInArrow(_encoder(Path(vocabulary_file).read_text(encoding="utf-8"), end_id, to_arrow_type(field)),
                  f"key {field.simpleString()}, part int, place long, n_tokens long, ids array<int>")
      .write.options(**ENCODING).mode("errorifexists").parquet(folder))
