@@ -9,7 +9,7 @@ Ids are dictionary-encoded; the ascending columns are delta-encoded.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +35,14 @@ CACHE_WORDS = 400_000
 CALL_WORDS = 2_000
 
 
+class _Places(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes | None) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class WordIds:
     """Ids of distinct words, end to end in one array.
 
@@ -48,7 +56,7 @@ class WordIds:
 
     def clear(self) -> None:
         # The end of a document stands at the first place, like a word.
-        self.places: dict[bytes | None, int] = {None: 0}
+        self.places = _Places({None: 0})
         self.ids, self.starts, self.counts = np.array([self.end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def _learn(self) -> None:
@@ -59,7 +67,7 @@ class WordIds:
             words = new[at:at + CALL_WORDS]
             found = self.library.encode(" ".join(words), add_special_tokens=False)
             heads = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
-            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            places = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
             counts.append(np.bincount(np.searchsorted(heads, places, "right") - 1, minlength=len(words)))
             ids.append(np.array(found.ids, np.int32))
         self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
@@ -70,10 +78,11 @@ class WordIds:
         if len(self.places) > CACHE_WORDS:
             self.clear()
         words = [t.split() for t in texts]
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        places = self.places
-        index = np.fromiter((places.setdefault(w, len(places)) for own in words for w in (*own, None)), np.int64, sizes.sum())
-        if len(places) > len(self.counts):
+        for own in words:
+            own.append(None)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        index = np.fromiter(map(self.places.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        if len(self.places) > len(self.counts):
             self._learn()
         n = self.counts[index]
         ends = np.cumsum(n)
