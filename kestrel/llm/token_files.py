@@ -9,6 +9,7 @@ Ids are dictionary-encoded; the ascending columns are delta-encoded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, islice
 from pathlib import Path
 
@@ -30,8 +31,8 @@ ENCODING = {
     "parquet.page.size": str(PAGE_BYTES),
     **{f"parquet.enable.dictionary#{c}": "false" for c in ("key", "part", "place", "n_tokens")},
 }
-# Words whose ids a task remembers before it starts afresh, and words in one call of the library.
-CACHE_WORDS = 400_000
+# Words whose ids a Python worker remembers before it starts afresh, and words in one call of the library.
+CACHE_WORDS = 800_000
 CALL_WORDS = 2_000
 
 
@@ -90,6 +91,14 @@ class WordIds:
         return ids, np.add.reduceat(n, np.cumsum(sizes) - sizes)
 
 
+@lru_cache(maxsize=1)
+def _known_words(vocabulary: str, end_id: int) -> WordIds:
+    """Kept between the tasks of a Python worker, which share most of their common words."""
+    library = Tokenizer.from_str(vocabulary)
+    library.encode_special_tokens = True
+    return WordIds(library, end_id)
+
+
 def _small_letters(text: bytes) -> bytes:
     """ASCII capitals as small letters, which the tokenizer makes of them anyway; not where
     combining marks follow letters, as some join only small ones."""
@@ -98,9 +107,7 @@ def _small_letters(text: bytes) -> bytes:
 
 def _encoder(vocabulary: str, end_id: int, key_type: pa.DataType):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(vocabulary)
-        library.encode_special_tokens = True
-        known = WordIds(library, end_id)
+        known = _known_words(vocabulary, end_id)
         part, place = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, "text"):
             if not batch.num_rows:
