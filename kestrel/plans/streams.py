@@ -38,7 +38,7 @@ def table_stream_path(root: str, name: str) -> str:
 
 
 def _drain_posts(spark: SparkSession, root: str, start: Callable[[DataFrame], StreamingQuery],
-                 closing_delay: str | None = None, slice_rows: int = SLICE_ROWS) -> None:
+                 closing_delay: str | None = None, slice_rows: int = SLICE_ROWS, least_slices: int = 1) -> None:
     """Run a checkpointed query over the stored posts in order of arrival.
 
     However the table is cut into files, the query gets it in slices of arrival
@@ -50,7 +50,7 @@ def _drain_posts(spark: SparkSession, root: str, start: Callable[[DataFrame], St
     """
     posts = read_table(spark, root, "posts").select(*spark.createDataFrame([], sp.POST_SCHEMA).columns)
     arrived = F.coalesce(F.unix_micros("received_at"), F.lit(0))
-    slices = max(1, -(-posts.count() // slice_rows))
+    slices = max(least_slices, -(-posts.count() // slice_rows))
     cuts = posts.select(arrived.alias("at")).approxQuantile("at", [i / slices for i in range(1, slices)], 0.001) \
         if slices > 1 else []
     folder = work_dir(spark, "post_feed")
@@ -135,6 +135,24 @@ def keyword_tagging_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_versioned(spark, f"{base}/archive", ARCHIVE_SCHEMA).drop(sinks.BATCH_COL)
 
 
+def merged_post_archive(spark: SparkSession, root: str, slices: int = 4) -> DataFrame:
+    """The archive of tagged posts, its small files merged while the feed goes on.
+
+    The feed comes in at least ``slices`` parts, with a merge after each, and
+    the stream continues from its checkpoint.  Each tagged post is archived once.
+    """
+    base = work_dir(spark, "merged_archive")
+    keywords = post_ops.word_list(read_table(spark, root, "word_lists"), "keyword")
+
+    def tag_and_merge(posts: DataFrame) -> StreamingQuery:
+        query = sp.start_keyword_tagging(posts, keywords, f"{base}/archive", f"{base}/checkpoint")
+        sinks.merge_batches(spark, f"{base}/archive", ARCHIVE_SCHEMA)
+        return query
+
+    _drain_posts(spark, root, tag_and_merge, least_slices=slices)
+    return sinks.read_versioned(spark, f"{base}/archive", ARCHIVE_SCHEMA).drop(sinks.BATCH_COL)
+
+
 def archived_post_topics(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Topic of every post in the keyword-tagging archive, tags read as part of the text.
 

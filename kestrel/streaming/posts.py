@@ -59,18 +59,25 @@ def slide_tag_counts(stream: DataFrame, slide: str = "2 seconds", delay: str = "
 def expand_windows(buckets: DataFrame, window: str = "60 seconds", slide: str = "2 seconds") -> DataFrame:
     """Sliding-window counts from bucket counts: each bucket adds its count to
     the window/slide windows that contain it (window starts are multiples of
-    the slide since the epoch)."""
-    w, sl = _seconds(window), _seconds(slide)
+    the slide since the epoch).
+
+    Window starts are grouped into spans one window long.  The windows of a bucket
+    start in its own span or the one before, so at most two copies of a count are
+    shuffled; the copies for each window are made and summed behind the shuffle.
+    """
+    w, sl = _seconds(window) * 1_000_000, _seconds(slide) * 1_000_000
     if w % sl:
         raise ValueError("window length must be a multiple of the slide")
-    step = F.explode(F.sequence(F.lit(0), F.lit(w // sl - 1))).alias("_k")
-    start_us = F.unix_micros(F.col("bucket_start")) - F.col("_k") * F.lit(sl * 1_000_000)
-    exploded = buckets.select("tag", "n", F.col("bucket_start"), step).select(
-        F.timestamp_micros(start_us).alias("window_start"), "tag", "n")
-    return (exploded.groupBy("window_start", "tag").agg(F.sum("n").alias("n"))
-            .select("window_start",
-                    F.timestamp_micros(F.unix_micros("window_start") + F.lit(w * 1_000_000)).alias("window_end"),
-                    "tag", F.col("n").cast("long").alias("n")))
+    at = F.unix_micros("bucket_start")
+    own = at - F.pmod(at, F.lit(w))
+    copies = buckets.select("tag", "n", at.alias("_at"), F.explode(F.array(own, own - w)).alias("_span"))
+    first = F.greatest(F.col("_span"), F.col("_at") - w + sl)
+    last = F.least(F.col("_span") + w - sl, F.col("_at"))
+    starts = copies.where(first <= last).repartition("_span", "tag").select(
+        "_span", "tag", "n", F.explode(F.sequence(first, last, F.lit(sl))).alias("_start"))
+    return (starts.groupBy("_span", "tag", "_start").agg(F.sum("n").cast("long").alias("n"))
+            .select(F.timestamp_micros("_start").alias("window_start"),
+                    F.timestamp_micros(F.col("_start") + w).alias("window_end"), "tag", "n"))
 
 
 def windowed_tag_counts(stream: DataFrame, window: str = "60 seconds", slide: str = "2 seconds",

@@ -4,6 +4,7 @@ import base64
 import glob
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from kestrel.operators import images as img_ops
 from kestrel.operators import posts as post_ops
 from kestrel.operators import similarity, splits
 from kestrel.plans import foods, images, streams
-from kestrel.sources.jdbc import private_database_url, read_jdbc, write_jdbc
+from kestrel.sources.jdbc import database_url, private_database_url, read_jdbc, write_jdbc
 from kestrel.sources.stages import SUCCESS_MARKER, materialize
 from kestrel.streaming import posts as sp
 from kestrel.streaming import sinks
@@ -42,6 +43,14 @@ def test_strict_typed_read_rejects_malformed_lines(spark):
     assert row.item_id == "00042" and row.fat == 5
 
 
+def test_private_database_needs_a_local_session(spark):
+    assert database_url(spark, "jdbc:x") == "jdbc:x"
+    assert database_url(spark, None).startswith("jdbc:derby:memory:")
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="JDBC URL"):
+        database_url(cluster, None)
+
+
 def test_jdbc_roundtrip_reads_rows_outside_bounds(spark):
     url = private_database_url()
     df = spark.createDataFrame([(i, f"v{i}") for i in range(0, 50)], "id long, v string")
