@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import work_dir
+
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, so that memory
@@ -22,6 +24,18 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = 2
             yield batch.slice(start, end - start)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back.
+
+    A lost executor then repeats only what follows.  A join with a stored aggregate
+    can also be split at a frequent key, which Spark does not do while the aggregate
+    is computed in the stage of the join.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def hash_share(value: Column, share: float) -> Column:
     """Whether the hash of ``value`` lies in the first ``share`` of all 64-bit hashes."""
     if share >= 1:

@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.rows import unpacked
+from kestrel.llm.rows import stored, unpacked
 from kestrel.operators.ordered import bounded_broadcast
-from kestrel.session import work_dir
 
 SEED = 42
 BITS = 64
@@ -174,22 +173,18 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, radius: int, id_col: st
     Repeated rows stay and share their group.  Result columns replace input
     columns of the same name; ``keep_text=False`` leaves the texts out.
     """
-    spark = docs.sparkSession
     kept = docs if keep_text else docs.drop(text_col)
     marked = docs.select(F.struct(*kept.columns).alias("row"), F.col(id_col).alias("id"),
                          fingerprint(F.col(text_col), shingle).alias("fp"))
-    path = work_dir(spark, "fingerprints")
     # Stored once: row numbers and fingerprints must stay the same for all later steps.
-    (marked.withColumn("number", F.monotonically_increasing_id())
-     .write.mode("errorifexists").parquet(path))
-    stored = spark.read.parquet(path)
+    rows = stored(marked.withColumn("number", F.monotonically_increasing_id()), "fingerprints")
 
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "number"))
-    distinct = stored.groupBy("fp").agg(first.alias("first"))
+    distinct = rows.groupBy("fp").agg(first.alias("first"))
     groups = connected_components(fingerprint_links(distinct.select("fp"), radius))
-    labelled = (distinct.join(groups.withColumnRenamed("a", "fp"), "fp", "left")
-                .withColumn("group", F.coalesce("b", "fp")))
-    heads = labelled.groupBy("group").agg(F.min("first").alias("head"))
-    named = labelled.join(heads, "group").select("fp", "head")
-    return unpacked(stored.join(named, "fp"), fingerprint="fp", component_id=F.col("head.id"),
+    labelled = stored(distinct.join(groups.withColumnRenamed("a", "fp"), "fp", "left")
+                      .withColumn("group", F.coalesce("b", "fp")), "labelled")
+    heads = stored(labelled.groupBy("group").agg(F.min("first").alias("head")), "heads")
+    named = stored(labelled.join(heads, "group").select("fp", "head"), "named")
+    return unpacked(rows.join(named, "fp"), fingerprint="fp", component_id=F.col("head.id"),
                     is_first=F.col("head.number") == F.col("number"))

@@ -19,6 +19,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.llm.rows import stored
+
 FRAME_BYTES = 1 << 20
 # Equal payloads from this size on are stored once and revisited.
 REVISIT_BYTES = 100
@@ -155,8 +157,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     rows = (pages.select(F.col(id_col).alias("number"), F.col(uri_col).cast("string").alias("uri"),
                          payload.alias("payload"))
             .withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload")))
-    first = (rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    first = stored(rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
+                   .agg(F.min("number").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
     records = rows.join(first, "digest", "left").select(
         F.col("number").cast("string").alias("id"), "uri", "digest", "size",
         F.when(~F.col("number").eqNullSafe(F.col("first")), F.col("first")).cast("string").alias("refers_to"),
