@@ -161,19 +161,6 @@ def spectrum_magnitudes(frames: pd.Series) -> pd.Series:
                       for f in frames])
 
 
-@F.pandas_udf(T.IntegerType())
-def rolloff_bin(power: pd.Series, share: pd.Series) -> pd.Series:
-    """Smallest bin at which cumulative power reaches ``share`` of the total."""
-    out = []
-    for p, s in zip(power, share):
-        if p is None:
-            out.append(None)
-            continue
-        c = np.cumsum(np.asarray(p, dtype=np.float64))
-        out.append(int(np.argmax(c >= s * c[-1])) if len(c) else None)
-    return pd.Series(out, dtype="Int32")
-
-
 def gradient_histogram_cells(img: np.ndarray, cell: int, bins: int) -> list[list[float]]:
     """Per cell (row-major), the unit-length histogram of unsigned gradient
     orientation weighted by magnitude; central differences, borders clamped."""

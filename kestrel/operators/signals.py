@@ -2,21 +2,17 @@
 
 A clip is decoded once into a mono sample array.  Frames are cut from that
 array in the row, and each frame's spectrum is one FFT (a pandas UDF).
-Per-frame features are array expressions in the frame's row; only spectral
-flux, which compares a frame with the previous one, needs an equi-join on
-(clip, frame).  Clip values are grouped averages, so a very long clip is
-spread over many frame rows instead of one task.
+Spectral shape and band energies are averaged in the clip's row, where its frames
+are transformed once; moments are grouped averages over a table of spectra.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.media import linear_predictor, rolloff_bin, spectrum_magnitudes, wav_mono
+from kestrel.functions.media import linear_predictor, spectrum_magnitudes, wav_mono
+from kestrel.functions.spectra import SHAPE, spectral_bands, spectral_shape
 
 FRAME = 512
 
@@ -66,7 +62,8 @@ def clip_spectrum(spectra: DataFrame) -> DataFrame:
 
 
 def time_domain_features(clips: DataFrame, size: int = FRAME) -> DataFrame:
-    """Per clip: rms, zero crossings, lpc1 = r1 / r0 and the low-energy share."""
+    """Per clip: rms, zero crossings, lpc1 = r1 / r0 and the low-energy share, beside
+    the other columns of ``clips``; the samples are left out."""
     x = F.col("samples")
     n = F.size(x)
     sq = _sum(F.transform(x, lambda v: v * v))
@@ -75,12 +72,13 @@ def time_domain_features(clips: DataFrame, size: int = FRAME) -> DataFrame:
     r1 = _sum(F.zip_with(tail, head, lambda a, b: a * b))
     frame_rms = F.transform(frame_arrays(x, size),
                             lambda f: F.sqrt(_sum(F.transform(f, lambda v: v * v)) / size))
-    staged = clips.select("clip_id", "label", n.alias("_n"), sq.alias("_r0"), r1.alias("_r1"),
+    others = [c for c in clips.columns if c != "samples"]
+    staged = clips.select(*others, n.alias("_n"), sq.alias("_r0"), r1.alias("_r1"),
                           crossings.alias("_zc"), frame_rms.alias("_fr"))
     staged = staged.withColumn("_mean_rms", _sum(F.col("_fr")) / F.size("_fr"))
     low = F.when(F.size("_fr") > 0, F.size(F.filter("_fr", lambda r: r < F.col("_mean_rms"))) / F.size("_fr"))
     return staged.select(
-        "clip_id", "label",
+        *others,
         F.when(F.col("_n") > 0, F.sqrt(F.col("_r0") / F.col("_n"))).alias("rms"),
         F.col("_zc").cast("long").alias("zero_crossings"),
         F.when(F.col("_r0") != 0, F.col("_r1") / F.col("_r0")).alias("lpc1"),
@@ -95,55 +93,18 @@ def linear_prediction(clips: DataFrame, order: int = 10) -> DataFrame:
         "clip_id", "k", F.get("found", F.col("k") - 1).alias("coef"))
 
 
-def frame_shape(spectra: DataFrame, rolloff_share: float = 0.85, peak_floor: float = 0.1) -> DataFrame:
-    """Per frame: centroid, rolloff, variability and peak count, in the frame's row.
+def spectral_shape_features(clips: DataFrame, size: int = FRAME, rolloff_share: float = 0.85,
+                            peak_floor: float = 0.1) -> DataFrame:
+    """``clips`` with frame averages of the spectrum: centroid (mean bin, weighted by power;
+    silent frames have none), rolloff (where ``rolloff_share`` of the power is reached),
+    flux (squared change from the frame before), variability (deviation of the magnitudes)
+    and peaks (bins above both neighbours and ``peak_floor`` of the largest one).
 
-    Per-frame scalars (totals, mean, maximum) are projected first, so the
-    array lambdas that use them stay linear in the number of bins.
+    Clips without a full frame are dropped.  A value that no frame has is NULL.
     """
-    m = F.col("mags")
-    p = F.transform(m, lambda v: v * v)
-    nb = F.size(m)
-    staged = spectra.select(
-        "clip_id", "frame", "mags", p.alias("_p"), nb.alias("_nb"),
-        (_sum(m) / nb).alias("_mean"), F.array_max(m).alias("_top"))
-    total = _sum(F.col("_p"))
-    weighted = _sum(F.zip_with(F.sequence(F.lit(0), F.col("_nb") - 1), F.col("_p"), lambda b, v: b * v))
-    var = _sum(F.transform(m, lambda v: (v - F.col("_mean")) * (v - F.col("_mean")))) / (F.col("_nb") - 1)
-    peaks = F.size(F.filter(F.sequence(F.lit(2), F.col("_nb") - 1), lambda i: (
-        (F.element_at(m, i) > F.element_at(m, i - 1)) & (F.element_at(m, i) > F.element_at(m, i + 1))
-        & (F.element_at(m, i) >= F.lit(peak_floor) * F.col("_top")))))
-    staged = staged.select("clip_id", "frame", "_p", "_nb", total.alias("_total"), weighted.alias("_w"),
-                           var.alias("_var"), peaks.alias("_peaks"))
-    return staged.select(
-        "clip_id", "frame",
-        F.when(F.col("_total") > 0, F.col("_w") / F.col("_total")).alias("centroid"),
-        (rolloff_bin(F.col("_p"), F.lit(rolloff_share)) / F.col("_nb")).alias("rolloff"),
-        F.sqrt("_var").alias("variability"),
-        F.col("_peaks").cast("double").alias("peaks"))
-
-
-def frame_flux(spectra: DataFrame) -> DataFrame:
-    """Per frame after the first: Σ (mag − previous frame's mag)²."""
-    prev = spectra.select("clip_id", (F.col("frame") + 1).alias("frame"), F.col("mags").alias("_prev"))
-    d = F.zip_with("mags", "_prev", lambda a, b: (a - b) * (a - b))
-    return spectra.join(prev, ["clip_id", "frame"]).select("clip_id", "frame", _sum(d).alias("flux"))
-
-
-def spectral_shape_features(spectra: DataFrame) -> DataFrame:
-    """Per clip: frame-averaged centroid, rolloff, flux and variability."""
-    shape = frame_shape(spectra)
-    flux = frame_flux(spectra)
-    per_clip = shape.groupBy("clip_id").agg(F.avg("centroid").alias("centroid"),
-                                           F.avg("rolloff").alias("rolloff"),
-                                           F.avg("variability").alias("variability"))
-    fl = flux.groupBy("clip_id").agg(F.avg("flux").alias("flux"))
-    return per_clip.join(fl, "clip_id", "left").select("clip_id", "centroid", "rolloff", "flux", "variability")
-
-
-def spectral_peaks(spectra: DataFrame, floor: float = 0.1) -> DataFrame:
-    """Per clip: mean number of peaks per frame above ``floor`` of the frame maximum."""
-    return frame_shape(spectra, peak_floor=floor).groupBy("clip_id").agg(F.avg("peaks").alias("peaks"))
+    shape = spectral_shape(size, rolloff_share, peak_floor)(F.col("samples"))
+    return (clips.where(F.size("samples") >= size).withColumn("_shape", shape)
+            .select(*clips.columns, *[F.col(f"_shape.{name}") for name in SHAPE]))
 
 
 def spectral_moments_compactness(spectra: DataFrame) -> DataFrame:
@@ -158,7 +119,7 @@ def spectral_moments_compactness(spectra: DataFrame) -> DataFrame:
     bins = F.sequence(F.lit(0), F.col("_nb") - 1)
     total = _sum(F.col("_p"))
     s2 = s1.select("clip_id", "_p", "_nb", "_logm", total.alias("area"),
-                   (_sum(F.zip_with(bins, F.col("_p"), lambda b, v: b * v)) / total).alias("_mu"))
+                   F.try_divide(_sum(F.zip_with(bins, F.col("_p"), lambda b, v: b * v)), total).alias("_mu"))
 
     def central(k):
         return _sum(F.zip_with(bins, F.col("_p"), lambda b, v: F.pow(b - F.col("_mu"), F.lit(float(k))) * v)) \
@@ -211,76 +172,18 @@ def beat_features(frames: DataFrame, clips: DataFrame, slowest_bpm: float = 10.0
                             _sum(F.transform("histogram", lambda h: h["strength"])).alias("beat_sum"))
 
 
-def mel_filter_rows(sample_rate: int, n_bins: int, n_mels: int = 26, size: int = FRAME):
-    """Non-zero triangular mel filter weights ``(band, bin, weight)`` for one rate."""
-    def mel(f):
-        return 2595.0 * math.log10(1.0 + f / 700.0)
-
-    top = mel(sample_rate / 2.0)
-    edges = [700.0 * (10 ** (top * i / (n_mels + 1) / 2595.0) - 1.0) for i in range(n_mels + 2)]
-    rows = []
-    for j in range(n_mels):
-        lo, mid, hi = edges[j], edges[j + 1], edges[j + 2]
-        for b in range(n_bins):
-            f = b * sample_rate / size
-            w = max(0.0, min((f - lo) / (mid - lo), (hi - f) / (hi - mid)))
-            if w > 0:
-                rows.append((j, b, w))
-    return rows
-
-
-def constant_q_rows(sample_rate: int, n_bins: int, f_min: float = 62.5,
-                    bands_per_octave: int = 2, size: int = FRAME):
-    """``(band, bin)`` of geometrically spaced bands from ``f_min`` to Nyquist."""
-    n_bands = int(math.floor(math.log2((sample_rate / 2.0) / f_min) * bands_per_octave))
-    rows = []
-    for j in range(n_bands):
-        lo = f_min * 2 ** (j / bands_per_octave)
-        hi = f_min * 2 ** ((j + 1) / bands_per_octave)
-        rows += [(j, b) for b in range(n_bins) if lo <= b * sample_rate / size < hi]
-    return rows
-
-
-def band_features(spectra: DataFrame, clips: DataFrame, n_mels: int = 26, n_mfcc: int = 13,
-                  f_min: float = 62.5, bands_per_octave: int = 2, size: int = FRAME) -> DataFrame:
-    """Per clip: mean MFCCs (DCT-II of log mel-band energies) and mean
-    constant-Q band energies.
-
-    Filter tables are built from the parameters for each sample rate present;
-    the spectrum joins them on (rate, bin) and band energies are grouped sums.
+def band_features(clips: DataFrame, n_mels: int = 26, n_mfcc: int = 13, f_min: float = 62.5,
+                  bands_per_octave: int = 2, size: int = FRAME) -> DataFrame:
+    """``(clip_id, mfcc, constant_q)``: mean mel cepstral coefficients (cosine transform of
+    the log energy of mel bands) and mean energies of bands that widen with frequency,
+    from ``f_min`` up.
+
+    Clips without a full frame are dropped; both lists are NULL without a sample rate.
     """
-    spark = spectra.sparkSession
-    n_bins = size // 2 + 1
-    rates = clips.select("sample_rate").where("sample_rate > 0").distinct()
-
-    def filters(rows_of, columns):
-        def build(batches):
-            for batch in batches:
-                rows = [(r, *row) for r in batch["sample_rate"].tolist() for row in rows_of(r)]
-                yield pd.DataFrame(rows, columns=["sample_rate", *columns])
-        return build
-
-    mel = rates.mapInPandas(filters(lambda r: mel_filter_rows(r, n_bins, n_mels, size), ["band", "bin", "w"]),
-                            "sample_rate int, band int, bin int, w double")
-    cq = rates.mapInPandas(
-        filters(lambda r: constant_q_rows(r, n_bins, f_min, bands_per_octave, size), ["band", "bin"]),
-        "sample_rate int, band int, bin int")
-    cos_rows = [(k, m, math.cos(math.pi * k * (m + 0.5) / n_mels)) for k in range(n_mfcc) for m in range(n_mels)]
-    cosines = F.broadcast(spark.createDataFrame(cos_rows, "k int, band int, c double"))
-    long = clip_spectrum(spectra).join(clips.select("clip_id", "sample_rate"), "clip_id")
-    energy = (long.join(mel, ["sample_rate", "bin"])
-              .groupBy("clip_id", "frame", "band").agg(F.sum(F.col("power") * F.col("w")).alias("e")))
-    mfcc = (energy.join(cosines, "band")
-            .groupBy("clip_id", "frame", "k").agg(F.sum(F.log(F.col("e") + 1e-10) * F.col("c")).alias("v"))
-            .groupBy("clip_id", "k").agg(F.avg("v").alias("v")))
-    cqe = (long.join(cq, ["sample_rate", "bin"])
-           .groupBy("clip_id", "frame", "band").agg(F.sum("power").alias("v"))
-           .groupBy("clip_id", "band").agg(F.avg("v").alias("v")))
-    m = mfcc.groupBy("clip_id").agg(F.array_sort(F.collect_list(F.struct("k", "v"))).alias("_m"))
-    c = cqe.groupBy("clip_id").agg(F.array_sort(F.collect_list(F.struct("band", "v"))).alias("_c"))
-    return m.join(c, "clip_id", "full").select(
-        "clip_id", F.transform("_m", lambda e: e["v"]).alias("mfcc"),
-        F.transform("_c", lambda e: e["v"]).alias("constant_q"))
+    bands = spectral_bands(size, n_mels, n_mfcc, f_min, bands_per_octave)
+    found = clips.where(F.size("samples") >= size).select(
+        "clip_id", bands(F.col("samples"), F.coalesce("sample_rate", F.lit(0))).alias("b"))
+    return found.select("clip_id", "b.mfcc", "b.constant_q")
 
 
 def area_moments(spectra: DataFrame) -> DataFrame:

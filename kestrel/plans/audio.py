@@ -22,10 +22,8 @@ def clips(spark: SparkSession, root: str) -> DataFrame:
     return ops.decoded_clips(labeled_media_scan(files, kinds=("audio",), keep_content=True))
 
 
-def _spectra(spark: SparkSession, root: str):
-    c = clips(spark, root).checkpoint()
-    frames = ops.clip_frames(c)
-    return c, frames, ops.frame_spectra(frames)
+def _spectra(spark: SparkSession, root: str) -> DataFrame:
+    return ops.frame_spectra(ops.clip_frames(clips(spark, root).checkpoint()))
 
 
 def clip_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -40,8 +38,7 @@ def clip_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_spectrum(spark: SparkSession, root: str) -> DataFrame:
     """Magnitude and power of bins 0..256 of every frame."""
-    _, _, spectra = _spectra(spark, root)
-    return ops.clip_spectrum(spectra)
+    return ops.clip_spectrum(_spectra(spark, root))
 
 
 def time_domain_features(spark: SparkSession, root: str) -> DataFrame:
@@ -51,18 +48,18 @@ def time_domain_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spectral_shape_features(spark: SparkSession, root: str) -> DataFrame:
-    _, _, spectra = _spectra(spark, root)
-    return ops.spectral_shape_features(spectra)
+    """Per clip: frame averages of centroid, rolloff, flux and variability."""
+    return ops.spectral_shape_features(clips(spark, root)).select(
+        "clip_id", "centroid", "rolloff", "flux", "variability")
 
 
 def spectral_peaks(spark: SparkSession, root: str) -> DataFrame:
-    _, _, spectra = _spectra(spark, root)
-    return ops.spectral_peaks(spectra)
+    """Per clip: mean number of peaks in a frame's spectrum."""
+    return ops.spectral_shape_features(clips(spark, root)).select("clip_id", "peaks")
 
 
 def spectral_moments_compactness(spark: SparkSession, root: str) -> DataFrame:
-    _, _, spectra = _spectra(spark, root)
-    return ops.spectral_moments_compactness(spectra)
+    return ops.spectral_moments_compactness(_spectra(spark, root))
 
 
 def beat_features(spark: SparkSession, root: str) -> DataFrame:
@@ -71,34 +68,27 @@ def beat_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def band_features(spark: SparkSession, root: str) -> DataFrame:
-    c, _, spectra = _spectra(spark, root)
-    return ops.band_features(spectra, c)
+    """Per clip: mel cepstral coefficients and constant-Q band energies."""
+    return ops.band_features(clips(spark, root))
 
 
 def area_moments(spark: SparkSession, root: str) -> DataFrame:
-    _, _, spectra = _spectra(spark, root)
-    return ops.area_moments(spectra)
+    return ops.area_moments(_spectra(spark, root))
 
 
 FEATURE_ORDER = ["zero_crossings", "flux", "rolloff", "low_energy", "peaks"]
 
 
-def features_of(c: DataFrame, frames: DataFrame, spectra: DataFrame) -> DataFrame:
+def features_of(c: DataFrame) -> DataFrame:
     """``(clip_id, label, features)`` for clips with at least two frames."""
-    enough = frames.groupBy("clip_id").agg(F.count(F.lit(1)).alias("_nf")).where(F.col("_nf") >= 2)
-    td = ops.time_domain_features(c)
-    shape = ops.spectral_shape_features(spectra)
-    peaks = ops.spectral_peaks(spectra)
-    joined = (td.join(enough.select("clip_id"), "clip_id").join(shape, "clip_id", "left")
-              .join(peaks, "clip_id", "left"))
+    shaped = ops.spectral_shape_features(c.where(F.size("samples") >= 2 * ops.FRAME))
     feats = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in FEATURE_ORDER])
-    return joined.select("clip_id", "label", feats.alias("features"))
+    return ops.time_domain_features(shaped).select("clip_id", "label", feats.alias("features"))
 
 
 def clip_features(spark: SparkSession, root: str) -> DataFrame:
     """One feature vector per labelled clip with at least two frames."""
-    c, frames, spectra = _spectra(spark, root)
-    return features_of(c, frames, spectra)
+    return features_of(clips(spark, root))
 
 
 def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:

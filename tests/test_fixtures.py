@@ -203,8 +203,8 @@ def test_signal_features_of_one_frame(spark):
                                  "clip_id string, label string, sample_rate int, samples array<double>")
     td = signals.time_domain_features(clip, size=8).first()
     assert td.rms == pytest.approx(1.0) and td.zero_crossings == 3 and td.lpc1 == pytest.approx(0.125)
-    spectra = signals.frame_spectra(signals.clip_frames(clip, size=8))
-    assert signals.frame_shape(spectra).first().centroid == pytest.approx(2.0)
+    shape = signals.spectral_shape_features(clip, size=8).first()
+    assert shape.centroid == pytest.approx(2.0) and shape.flux is None
 
 
 def test_sliding_windows_of_one_tag(spark):

@@ -29,7 +29,7 @@ def rows(df):
                                  streams.live_sentiment_stream, streams.trending_hashtags_stream])
 def test_streams_do_not_depend_on_files(spark, sf0001, cut_up, monkeypatch, job):
     want = rows(job(spark, sf0001))
-    monkeypatch.setattr(streams._drain_posts, "__defaults__", (None, 300))
+    monkeypatch.setattr(streams._drain_posts, "__defaults__", (None, 300, 1))
     assert want and rows(job(spark, cut_up)) == want
 
 
@@ -64,9 +64,9 @@ def test_short_clip_has_no_low_energy_share(spark):
 
 def test_every_sample_rate_has_bands(spark):
     clips = spark.range(1100).select(F.col("id").cast("string").alias("clip_id"),
-                                     (F.col("id") + 8000).cast("int").alias("sample_rate"))
-    spectra = clips.select("clip_id", F.lit(0).alias("frame"), F.array_repeat(F.lit(1.0), 257).alias("mags"))
-    assert signals.band_features(spectra, clips).where("size(mfcc) = 13 and constant_q is not null").count() == 1100
+                                     (F.col("id") + 8000).cast("int").alias("sample_rate"),
+                                     F.concat(F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), 511)).alias("samples"))
+    assert signals.band_features(clips).where("size(mfcc) = 13 and constant_q is not null").count() == 1100
 
 
 def test_malformed_lines_fail_whatever_is_selected(spark):
