@@ -68,74 +68,42 @@ def itemset_counts(baskets: DataFrame, items: str = "items", min_count: int = 1)
                     render_itemset(F.col("items")).alias("label")))
 
 
+def keyword_hits(posts: DataFrame, keywords: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
+    """``(post_id, pos, keyword)`` for every keyword that a space-separated piece of the
+    text equals, ignoring case.
+
+    Only the pieces meet the keywords, so posts that are partitioned by their key stay so
+    while the word list is small enough to be broadcast, and grouping the hits costs no exchange.
+    """
+    words = keywords.select(F.col("word").alias("keyword"), F.lower("word").alias("_low")).distinct()
+    pieces = posts.select(key, F.posexplode(space_pieces(F.col(text))).alias("pos", "_piece"))
+    return pieces.join(words, F.lower("_piece") == F.col("_low")).select(key, "pos", "keyword")
+
+
 def keyword_matches(posts: DataFrame, keywords: DataFrame, key: str = "post_id",
                     text: str = "text") -> DataFrame:
     """``(post_id, tags)`` for posts with at least one tracked keyword.
 
-    A space-separated piece matches a keyword when both are equal ignoring
-    case.  Matches are emitted in text order, several keywords of one piece in
-    code point order, in the keyword's spelling without ``#``.  The keyword
-    list is a small fixed dimension and is broadcast.
+    Matches are joined by pipes in text order, several keywords of one piece in code
+    point order, in the keyword's spelling without ``#``.
     """
-    kw = F.broadcast(keywords.select(F.col("word").alias("_kw")).distinct()
-                     .withColumn("_low", F.lower("_kw")))
-    pieces = posts.select(key, F.posexplode(space_pieces(F.col(text))).alias("_pos", "_piece"))
-    hits = pieces.join(kw, F.lower(F.col("_piece")) == F.col("_low"))
-    ordered = F.array_sort(F.collect_list(F.struct("_pos", "_kw")))
-    return (hits.groupBy(key).agg(ordered.alias("_hits"))
-            .select(key, F.array_join(F.transform("_hits", lambda h: F.regexp_replace(h["_kw"], "#", "")),
-                                      "|").alias("tags")))
-
-
-# Keyword lists up to this size are matched in the row through a map literal.
-MAX_INLINE_KEYWORDS = 100_000
-
-
-def keyword_lookup(keywords: DataFrame):
-    """``{lower-case keyword: [spellings without '#', in code point order]}``,
-    or None when the list is too large to inline."""
-    rows = keywords.select("word").distinct().limit(MAX_INLINE_KEYWORDS + 1).collect()
-    if len(rows) > MAX_INLINE_KEYWORDS:
-        return None
-    lookup: dict[str, list[str]] = {}
-    for w in sorted(r.word for r in rows if r.word is not None):
-        lookup.setdefault(w.lower(), []).append(w.replace("#", ""))
-    return lookup
-
-
-def keyword_tag_column(text, lookup: dict) -> F.Column:
-    """Pipe-joined keyword tags of ``text`` ('' when none), from an inlined lookup."""
-    if not lookup:
-        return F.lit("")
-    keys = list(lookup)
-    table = F.map_from_arrays(F.lit(keys), F.lit([lookup[k] for k in keys]))
-    hits = F.flatten(F.transform(space_pieces(text), lambda p: F.coalesce(
-        F.try_element_at(table, F.lower(p)), F.array().cast("array<string>"))))
-    return F.coalesce(F.array_join(hits, "|"), F.lit(""))
+    ordered = F.array_sort(F.collect_list(F.struct("pos", "keyword")))
+    tags = F.array_join(F.transform(ordered, lambda h: F.replace(h["keyword"], F.lit("#"), F.lit(""))), "|")
+    return keyword_hits(posts, keywords, key, text).groupBy(key).agg(tags.alias("tags"))
 
 
 def keyword_tags(posts: DataFrame, keywords: DataFrame, key: str = "post_id",
                  text: str = "text") -> DataFrame:
-    """Every post with its pipe-joined keyword tags ('' when none).
-
-    A keyword list of bounded size is matched inside each row (one pass over
-    the posts, no join); a larger one goes through :func:`keyword_matches`.
-    """
-    lookup = keyword_lookup(keywords)
-    if lookup is not None:
-        return posts.select(key, text, keyword_tag_column(F.col(text), lookup).alias("tags"))
+    """Every post with its pipe-joined keyword tags ('' when none)."""
     matches = keyword_matches(posts, keywords, key, text)
     return (posts.select(key, text).join(matches, key, "left")
-            .select(key, text, F.coalesce(F.col("tags"), F.lit("")).alias("tags")))
+            .select(key, text, F.coalesce("tags", F.lit("")).alias("tags")))
 
 
-def keyword_mentions(posts: DataFrame, keywords: DataFrame, text: str = "text") -> DataFrame:
-    """Posts that mention a tracked keyword, with ``mentions``: these keywords in
-    lower case, each once.  The fixed keyword list is matched inside the row."""
-    words = [r[0] for r in keywords.select(F.lower("word")).distinct().collect()]
-    pieces = F.transform(space_pieces(F.col(text)), F.lower)
-    found = F.array_intersect(pieces, F.lit(words).cast("array<string>"))
-    return posts.withColumn("mentions", found).where(F.size("mentions") > 0)
+def keyword_mentions(posts: DataFrame, keywords: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:
+    """Posts that mention a tracked keyword, with ``mentions``: these keywords, each once."""
+    mentions = keyword_hits(posts, keywords, key, text).groupBy(key).agg(F.collect_set("keyword").alias("mentions"))
+    return posts.join(mentions, key)
 
 
 def hashtag_baskets(posts: DataFrame, key: str = "post_id", text: str = "text") -> DataFrame:

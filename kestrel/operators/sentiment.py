@@ -2,10 +2,9 @@
 
 Each sentence gets a class 0..4: 2 plus the summed lexicon weights of its
 words, rounded and clamped.  A document takes the class of its longest
-sentence.  Work is one explode of sentences, the lexicon applied in each
-sentence's row (it is a small fixed table), and an aggregation on the
-document key, so documents already partitioned by their key are not
-shuffled again.
+sentence.  Words meet the lexicon in a join and are summed by document and
+sentence, so documents already partitioned by their key are not shuffled
+again while the lexicon is small enough to be broadcast.
 """
 
 from __future__ import annotations
@@ -24,48 +23,26 @@ def lexicon_table(words: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.max("weight").alias("weight")))
 
 
-# Lexicons up to this size are applied in the row through a map literal.
-MAX_INLINE_LEXICON = 100_000
-
-
-def lexicon_lookup(lexicon: DataFrame):
-    """``{word: weight}`` of a lexicon table, or None when too large to inline."""
-    rows = lexicon.select("word", "weight").limit(MAX_INLINE_LEXICON + 1).collect()
-    if len(rows) > MAX_INLINE_LEXICON:
-        return None
-    return {r.word: float(r.weight) for r in rows if r.word is not None and r.weight is not None}
-
-
 def _classify(total):
     raw = F.round(F.lit(2.0) + F.coalesce(total, F.lit(0.0)))
     return F.least(F.lit(4), F.greatest(F.lit(0), raw.cast("int")))
 
 
+def _scored(docs: DataFrame, lexicon: DataFrame, key: str, text: str) -> DataFrame:
+    """Every sentence with its class; documents without sentences keep one row of NULLs."""
+    words = F.regexp_extract_all(F.lower("_s"), F.lit(TOKEN_PATTERN), 0)
+    each = (docs.select(key, F.posexplode_outer(sentences(F.col(text))).alias("pos", "_s"))
+            .select(key, (F.col("pos") + 1).cast("int").alias("pos"), F.length("_s").cast("int").alias("length"),
+                    F.explode_outer(words).alias("word")))
+    return (each.join(lexicon.select("word", "weight"), "word", "left").groupBy(key, "pos")
+            .agg(F.first("length").alias("length"), F.sum("weight").alias("_sum"))
+            .select(key, "pos", "length", F.when(F.col("pos").isNotNull(), _classify(F.col("_sum"))).alias("cls")))
+
+
 def sentence_sentiment(docs: DataFrame, lexicon: DataFrame, key: str = "post_id",
                        text: str = "text") -> DataFrame:
-    """``(key, pos, length, cls)`` for every non-empty sentence of every document.
-
-    A lexicon of bounded size is applied inside each sentence's row (only
-    sentences are exploded); a larger one is joined word by word.
-    """
-    sents = docs.select(key, F.posexplode(sentences(F.col(text))).alias("pos", "_s"))
-    sents = sents.select(key, (F.col("pos") + 1).cast("int").alias("pos"),
-                         F.length("_s").cast("int").alias("length"), "_s")
-    words = F.regexp_extract_all(F.lower(F.col("_s")), F.lit(TOKEN_PATTERN), 0)
-    lookup = lexicon_lookup(lexicon)
-    if lookup is not None:
-        if lookup:
-            table = F.map_from_arrays(F.lit(list(lookup)), F.lit(list(lookup.values())))
-            total = F.aggregate(words, F.lit(0.0), lambda acc, w: acc + F.coalesce(
-                F.try_element_at(table, w), F.lit(0.0)))
-        else:
-            total = F.lit(0.0)
-        return sents.select(key, "pos", "length", _classify(total).alias("cls"))
-    exploded = sents.select(key, "pos", "length", F.explode_outer(words).alias("_w"))
-    lex = lexicon.select(F.col("word").alias("_w"), F.col("weight").alias("_wt"))
-    per_sentence = exploded.join(lex, "_w", "left").groupBy(key, "pos").agg(
-        F.first("length").alias("length"), F.sum("_wt").alias("_sum"))
-    return per_sentence.select(key, "pos", "length", _classify(F.col("_sum")).alias("cls"))
+    """``(key, pos, length, cls)`` for every non-empty sentence of every document."""
+    return _scored(docs, lexicon, key, text).where("pos is not null")
 
 
 def document_class(sentence_scores: DataFrame, key: str = "post_id") -> DataFrame:
@@ -76,12 +53,15 @@ def document_class(sentence_scores: DataFrame, key: str = "post_id") -> DataFram
 
 def document_sentiment(docs: DataFrame, lexicon: DataFrame, key: str = "post_id",
                        text: str = "text", keep_text: bool = False) -> DataFrame:
-    """``(key, cls, label, rating)`` for every document; NULL class without sentences."""
-    classes = document_class(sentence_sentiment(docs, lexicon, key, text), key)
-    cols = [key, text] if keep_text else [key]
-    joined = docs.select(*cols).join(classes, key, "left")
-    return joined.select(*cols, "cls", sentiment_label(F.col("cls")).alias("label"),
-                         sentiment_rating(F.col("cls")).alias("rating"))
+    """``(key, cls, label, rating)`` for every document; NULL class without sentences.
+
+    ``key`` is unique in ``docs``.  ``keep_text`` joins the texts back.
+    """
+    classes = document_class(_scored(docs, lexicon, key, text), key)
+    if keep_text:
+        classes = docs.select(key, text).join(classes, key)
+    return classes.select("*", sentiment_label(F.col("cls")).alias("label"),
+                          sentiment_rating(F.col("cls")).alias("rating"))
 
 
 def polar_only(df: DataFrame, cls: str = "cls") -> DataFrame:

@@ -80,11 +80,7 @@ def keyword_tags(spark: SparkSession, root: str) -> DataFrame:
 def tracked_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts that mention at least one tracked keyword."""
     posts = posts_once(spark, root)
-    lookup = ops.keyword_lookup(keywords(spark, root))
-    if lookup is not None:
-        tagged = posts.where(ops.keyword_tag_column(F.col("text"), lookup) != "")
-        return tagged.select("post_id", "created_at", "user_name", "text")
-    hits = ops.keyword_matches(posts, keywords(spark, root)).select("post_id")
+    hits = ops.keyword_hits(posts, keywords(spark, root))
     return posts.join(hits, "post_id", "left_semi").select("post_id", "created_at", "user_name", "text")
 
 
@@ -106,16 +102,12 @@ def polar_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def keyword_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per tracked keyword and day, the posts that mention it and their sentiment."""
-    words = keywords(spark, root).select("word").distinct()
-    posts = ops.keyword_mentions(posts_once(spark, root), words)
+    posts = ops.keyword_mentions(posts_once(spark, root), keywords(spark, root))
     classes = senti.document_class(senti.sentence_sentiment(posts, lexicon(spark, root)))
     scored = posts.select("post_id", F.to_date("created_at").alias("day"), "mentions").join(classes, "post_id", "left")
-    daily = scored.select("day", F.explode("mentions").alias("mention"), "cls").groupBy("day", "mention").agg(
+    return scored.select("day", F.explode("mentions").alias("keyword"), "cls").groupBy("day", "keyword").agg(
         F.count("*").alias("n_posts"), F.count_if(F.col("cls") > 2).alias("n_positive"),
         F.count_if(F.col("cls") < 2).alias("n_negative"), F.avg(F.col("cls") + 1).alias("avg_rating"))
-    # Spellings that differ only in case share their posts.
-    return daily.join(words, F.lower("word") == F.col("mention")).select(
-        "day", F.col("word").alias("keyword"), "n_posts", "n_positive", "n_negative", "avg_rating")
 
 
 _POSTS_SQL = "posts_once AS (SELECT DISTINCT ON (post_id) * FROM posts)"

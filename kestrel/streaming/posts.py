@@ -117,17 +117,10 @@ def start_tag_counts(stream: DataFrame, out: str, checkpoint: str, available_now
 def tagging_handler(keywords: DataFrame, out: str):
     """Per micro-batch: keyword tags of the new posts, archived if any."""
     sink = versioned_sink(out)
-    lookup = post_ops.keyword_lookup(keywords)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if lookup is not None:
-            tagged = batch.select("post_id", "created_at", "text",
-                                  post_ops.keyword_tag_column(F.col("text"), lookup).alias("tags"))
-            tagged = tagged.where(F.col("tags") != "")
-        else:
-            hits = post_ops.keyword_matches(batch, keywords)
-            tagged = batch.join(hits, "post_id").select("post_id", "created_at", "text", "tags")
-        sink(tagged, batch_id)
+        hits = post_ops.keyword_matches(batch, keywords)
+        sink(batch.join(hits, "post_id").select("post_id", "created_at", "text", "tags"), batch_id)
     return handle
 
 

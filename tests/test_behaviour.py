@@ -15,6 +15,7 @@ from kestrel.operators import images as img_ops
 from kestrel.operators import posts as post_ops
 from kestrel.operators import similarity, splits
 from kestrel.plans import foods, images, streams
+from kestrel.plans import posts as post_jobs
 from kestrel.sources.jdbc import database_url, private_database_url, read_jdbc, write_jdbc
 from kestrel.sources.stages import SUCCESS_MARKER, materialize
 from kestrel.streaming import posts as sp
@@ -189,16 +190,16 @@ def test_approximate_neighbours_recall_and_exact_scores(spark):
     assert all(r == list(range(1, len(r) + 1)) for r in ranks)
 
 
-def test_join_fallbacks_equal_inline_lookups(spark, monkeypatch):
-    from kestrel.operators import sentiment as senti
-    from kestrel.plans import posts as post_jobs
+def test_word_lists_too_large_to_broadcast_give_the_same_rows(spark):
     root = os.path.join(data_root(), "sf0.001")
-    inline_sent = sorted(post_jobs.sentence_sentiment(spark, root).collect())
-    inline_tags = sorted(post_jobs.keyword_tags(spark, root).collect())
-    monkeypatch.setattr(senti, "MAX_INLINE_LEXICON", 0)
-    monkeypatch.setattr(post_ops, "MAX_INLINE_KEYWORDS", 0)
-    assert sorted(post_jobs.sentence_sentiment(spark, root).collect()) == inline_sent
-    assert sorted(post_jobs.keyword_tags(spark, root).collect()) == inline_tags
+    jobs = [post_jobs.sentence_sentiment, post_jobs.document_sentiment, post_jobs.keyword_tags, post_jobs.keyword_sentiment]
+    small = [sorted(map(str, job(spark, root).collect())) for job in jobs]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert [sorted(map(str, job(spark, root).collect())) for job in jobs] == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_gradient_descriptor_forms_agree(spark):
@@ -256,7 +257,6 @@ def test_itemset_counts_equal_fpgrowth(spark):
 
     from pyspark.ml.fpm import FPGrowth
 
-    from kestrel.plans import posts as post_jobs
     root = os.path.join(data_root(), "sf0.001")
     once = post_ops.distinct_posts(spark.read.parquet(f"{root}/posts.parquet"))
     baskets = post_ops.hashtag_baskets(once).select(F.array_distinct("items").alias("items"))
