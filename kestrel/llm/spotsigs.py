@@ -64,13 +64,24 @@ def fingerprint(found: frozenset[int]) -> str:
     return hashlib.blake2b(b"".join(s.to_bytes(8, "little") for s in sorted(found)), digest_size=16).hexdigest()
 
 
-def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All pairs of rows with a likeness of ``least`` (above 0) or more: ``id_a``, ``id_b``, ``likeness``.
+class NearDuplicates(NamedTuple):
+    """Classes of rows with equal signatures, and the links between classes.
+
+    ``members`` has one row for each row of the input, its id and ``fingerprint``, which
+    names the class.  ``links`` has ``a``, ``b`` (fingerprints, a < b) and ``likeness``.
+    A text that is repeated ten thousand times adds ten thousand members and no link.
+    """
+    members: DataFrame
+    links: DataFrame
+
+
+def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> NearDuplicates:
+    """All near duplicates of a table: texts with a likeness of ``least`` (above 0) or more.
 
     Equal sets of signatures are compared once.  Sets are partitioned by length, so
     that only those of similar length meet, and two sets are compared when they share
     one of their rarest signatures: sets that are alike enough cannot differ in all
-    of these.  Each pair is listed once, with the smaller id first.
+    of these.  NULL counts as an empty text; rows without id are members like any other.
     """
     spark = docs.sparkSession
     key = docs.schema[id_col].dataType
@@ -93,7 +104,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     path = work_dir(spark, "signed")
     (docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
      .mapInArrow(sign, f"key {key.simpleString()}, fingerprint string, found array<long>")
-     .withColumn("number", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(path))
+     .write.mode("errorifexists").parquet(path))
     rows = spark.read.parquet(path)
     sets = rows.groupBy("fingerprint").agg(F.first("found").alias("found"))
 
@@ -118,13 +129,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
             .select("a", "b", "found_a", "found_b")
             .mapInArrow(compare, "a string, b string, likeness double").where(F.col("likeness") >= least))
 
-    left = rows.select(F.col("fingerprint").alias("a"), F.col("key").alias("key_a"), F.col("number").alias("number_a"))
-    right = rows.select(F.col("fingerprint").alias("b"), F.col("key").alias("key_b"), F.col("number").alias("number_b"))
-    equal = left.join(right, F.col("a") == F.col("b")).where("number_a < number_b").withColumn("likeness", F.lit(1.0))
-    ids = F.sort_array(F.array("key_a", "key_b"))
-    return (near.join(left, "a").join(right, "b").select("key_a", "key_b", "likeness")
-            .union(equal.select("key_a", "key_b", "likeness"))
-            .select(ids[0].alias("id_a"), ids[1].alias("id_b"), "likeness"))
+    return NearDuplicates(rows.select(F.col("key").alias(id_col), "fingerprint"),
+                          near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "likeness"))
 
 
 class _Signed(NamedTuple):

@@ -57,8 +57,19 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
         own = [slow_signatures(t or "") for t in texts]
         for b in range(len(texts)):
             want |= {(a, b): pytest.approx(j) for a in range(b) if (j := jaccard(own[a], own[b])) >= least}
-        out = near_duplicates(docs, least).collect()
-        assert len(out) == len(want) > 20 and {(r.id_a, r.id_b): r.likeness for r in out} == want
+        members, links = near_duplicates(docs, least)
+        of = {r.doc_id: r.fingerprint for r in members.collect()}
+        found = links.collect()
+        near = {(r.a, r.b): r.likeness for r in found} | {(f, f): 1.0 for f in of.values()}
+        out = {(a, b): j for b in of for a in range(b) if (j := near.get(tuple(sorted((of[a], of[b])))))}
+        assert len(of) == len(texts) and len(found) == len({(r.a, r.b) for r in found})
+        assert len(want) > 20 and out == want
+
+
+def test_copies_are_members_of_one_class(spark):
+    copies = spark.range(10_000).selectExpr("id as doc_id", "'the old bridge of stone and wood' as text")
+    members, links = near_duplicates(copies)
+    assert members.count() == 10_000 and members.select("fingerprint").distinct().count() == 1 and links.isEmpty()
 
 
 def test_single_and_no_document(spark):
