@@ -63,47 +63,6 @@ def gradient_descriptors(images: DataFrame) -> DataFrame:
         "path", F.col("desc_id").cast("int"), "vec")
 
 
-def gradient_descriptors_expr(images: DataFrame, cell: int = 8, bins: int = 8) -> DataFrame:
-    """The same descriptors as :func:`gradient_descriptors`, for any cell size
-    and bin count, written only with Spark array expressions (no Python
-    worker).  About a hundred times slower than the UDF form at 32 x 32.
-    """
-    w, h, pix = F.col("width"), F.col("height"), F.col("pixels")
-
-    def at(y, x):
-        yc = F.least(F.greatest(y, F.lit(0)), h - 1)
-        xc = F.least(F.greatest(x, F.lit(0)), w - 1)
-        return _pixel(pix, w, yc, xc).cast("double")
-
-    def grad(i):
-        y, x = (i / w).cast("int"), i % w
-        dx = at(y, x + 1) - at(y, x - 1)
-        dy = at(y + 1, x) - at(y - 1, x)
-        ang = F.atan2(dy, dx)
-        ang = F.when(ang < 0, ang + math.pi).otherwise(ang)
-        b = F.least((ang / (math.pi / bins)).cast("int"), F.lit(bins - 1))
-        return F.struct(F.hypot(dx, dy).alias("m"), b.alias("b"))
-
-    staged = images.select("path", "width", "height",
-                           F.transform(F.sequence(F.lit(0), w * h - 1), grad).alias("_g"))
-    gx = (F.col("width") / cell).cast("int")
-    n = gx * (F.col("height") / cell).cast("int")
-
-    def cell_hist(c):
-        cy, cx = (c / gx).cast("int"), c % gx
-        idx = F.transform(F.sequence(F.lit(0), F.lit(cell * cell - 1)), lambda k: (
-            (cy * cell + (k / cell).cast("int")) * F.col("width") + cx * cell + k % cell + 1))
-        g = F.transform(idx, lambda i: F.element_at(F.col("_g"), i))
-        hist = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda b: F.aggregate(
-            g, F.lit(0.0), lambda acc, e: acc + F.when(e["b"] == b, e["m"]).otherwise(0.0)))
-        norm = F.sqrt(F.aggregate(hist, F.lit(0.0), lambda acc, v: acc + v * v))
-        return F.transform(hist, lambda v: F.when(norm > 0, v / norm).otherwise(0.0))
-
-    cells = F.transform(F.sequence(F.lit(0), n - 1), cell_hist)
-    return staged.select("path", F.posexplode(cells).alias("desc_id", "vec")).select(
-        "path", F.col("desc_id").cast("int"), "vec")
-
-
 def codebook_literal(centres: list[tuple[int, list[float]]]) -> Column:
     """Array literal of ``struct(id, c)`` centres, after a size check."""
     total = sum(len(c) for _, c in centres)

@@ -2,7 +2,9 @@
 
 import base64
 import glob
+import math
 import os
+import random
 import tempfile
 from types import SimpleNamespace
 
@@ -11,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kestrel.functions import numeric
 from kestrel.operators import images as img_ops
 from kestrel.operators import posts as post_ops
-from kestrel.operators import similarity, splits
+from kestrel.operators import joins, similarity, splits
 from kestrel.plans import foods, images, streams
 from kestrel.plans import posts as post_jobs
 from kestrel.sources.jdbc import database_url, private_database_url, read_jdbc, write_jdbc
@@ -202,14 +205,34 @@ def test_word_lists_too_large_to_broadcast_give_the_same_rows(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_gradient_descriptor_forms_agree(spark):
-    root = os.path.join(data_root(), "sf0.001")
-    imgs = images.images(spark, root)
-    fast = {(r.path, r.desc_id): r.vec for r in img_ops.gradient_descriptors(imgs).collect()}
-    expr = {(r.path, r.desc_id): r.vec for r in img_ops.gradient_descriptors_expr(imgs).collect()}
-    assert fast.keys() == expr.keys() and fast
-    for k in fast:
-        assert fast[k] == pytest.approx(expr[k], abs=1e-9)
+def test_gradient_descriptors_equal_a_walk_over_the_pixels(spark):
+    rng = random.Random(8)
+    shapes = [(16, 8), (8, 24), (19, 17)]
+    pictures = [[[rng.randrange(256) for _ in range(w)] for _ in range(h)] for h, w in shapes]
+    rows = [(str(i), w, h, [v for line in p for v in line]) for i, (p, (h, w)) in enumerate(zip(pictures, shapes))]
+    table = spark.createDataFrame(rows, "path string, width int, height int, pixels array<int>")
+    found = {(r.path, r.desc_id): r.vec for r in img_ops.gradient_descriptors(table).collect()}
+    want = {}
+    for name, (p, (h, w)) in enumerate(zip(pictures, shapes)):
+        for cell in range((h // 8) * (w // 8)):
+            top, left, bins = cell // (w // 8) * 8, cell % (w // 8) * 8, [0.0] * 8
+            for y in range(top, top + 8):
+                for x in range(left, left + 8):
+                    dx = p[y][min(x + 1, w - 1)] - p[y][max(x - 1, 0)]
+                    dy = p[min(y + 1, h - 1)][x] - p[max(y - 1, 0)][x]
+                    bins[min(int(math.atan2(dy, dx) % math.pi / (math.pi / 8)), 7)] += math.hypot(dx, dy)
+            want[str(name), cell] = pytest.approx([b / math.hypot(*bins) for b in bins])
+    assert found == want
+
+
+def test_small_column_helpers(spark):
+    one = spark.sql("SELECT timestamp'2026-03-05 23:59:00' AS at, 1234 AS id, 0.5D AS score")
+    assert one.select(numeric.day_key(F.col("at")), numeric.format_id(F.col("id")), numeric.format_id(F.lit(10000)),
+                      numeric.format_score(F.col("score"), 3)).first()[:] == ("2026-03-05", "01234", "10000", "0.500")
+    hours = spark.range(14).select("id", numeric.pm_hour(F.col("id")).alias("pm")).collect()
+    assert {r.id: r.pm for r in hours} == {h: h + 12 if 1 <= h <= 11 else None for h in range(14)}
+    mixed = spark.createDataFrame([(2, "a"), (1, "b"), (1, "a")], "n int, s string")
+    assert [tuple(r) for r in joins.order_by(mixed, [F.desc("n"), F.col("s")]).collect()] == [(2, "a"), (1, "a"), (1, "b")]
 
 
 @settings(max_examples=4, deadline=None)
