@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import struct
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ WAV_INFO = T.StructType([
     T.StructField("n_samples", T.LongType()),
 ])
 
+# Bytes or numbers whose results are handed on together, unless a single row has more.
+PIECE_VALUES = 1 << 20
+
 # A whole line of base64 text; \z, as $ would also allow a final newline.
 BASE64_LINE = r"^[A-Za-z0-9+/]*={0,2}\z"
 
@@ -76,6 +80,30 @@ def parse_wav(data: bytes | None):
     return rate, channels, body, size // (2 * channels)
 
 
+def pieces(columns: tuple[pd.Series, ...]) -> Iterator[tuple[pd.Series, ...]]:
+    """The rows of an Arrow batch a few at a time, cut by the lengths of the first column.
+
+    Decoded values take many times the room of the bytes they come from, so a whole
+    batch of them would fill a worker's memory.
+    """
+    lengths = np.cumsum([0 if x is None else len(x) for x in columns[0]])
+    edges = [0, *(np.flatnonzero(np.diff(lengths // PIECE_VALUES)) + 1), len(lengths)]
+    for low, high in zip(edges, edges[1:]):
+        yield tuple(c.iloc[low:high] for c in columns)
+
+
+def in_pieces(returns: T.DataType):
+    """Column function from one that takes and returns a series, called with a few rows at a time."""
+    def column_function(compute: Callable[[pd.Series], pd.Series]):
+        @F.pandas_udf(returns)
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                for piece in pieces((batch,)):
+                    yield compute(*piece)
+        return run
+    return column_function
+
+
 @F.pandas_udf(PGM_INFO)
 def pgm_info(content: pd.Series) -> pd.DataFrame:
     rows = []
@@ -86,7 +114,7 @@ def pgm_info(content: pd.Series) -> pd.DataFrame:
         {"width": "Int32", "height": "Int32"})
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
+@in_pieces(T.ArrayType(T.IntegerType()))
 def pgm_pixels(content: pd.Series) -> pd.Series:
     """Row-major pixel values 0..255 of a decodable PGM; NULL otherwise."""
     out = []
@@ -97,7 +125,7 @@ def pgm_pixels(content: pd.Series) -> pd.Series:
         else:
             w, h, start = parsed
             out.append(np.frombuffer(data, dtype=np.uint8, count=w * h, offset=start).astype(np.int32))
-    return pd.Series(out)
+    return pd.Series(out, dtype=object)
 
 
 @F.pandas_udf(WAV_INFO)
@@ -110,7 +138,7 @@ def wav_info(content: pd.Series) -> pd.DataFrame:
         {"sample_rate": "Int32", "channels": "Int32", "n_samples": "Int64"})
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
+@in_pieces(T.ArrayType(T.DoubleType()))
 def wav_mono(content: pd.Series) -> pd.Series:
     """Samples mixed down to mono, as signed 16-bit values over 32768."""
     out = []
@@ -122,7 +150,7 @@ def wav_mono(content: pd.Series) -> pd.Series:
         _, channels, start, n = parsed
         pcm = np.frombuffer(data, dtype="<i2", count=n * channels, offset=start)
         out.append(pcm.reshape(n, channels).astype(np.float64).mean(axis=1) / 32768.0)
-    return pd.Series(out)
+    return pd.Series(out, dtype=object)
 
 
 def lag_sums(samples: np.ndarray, order: int) -> np.ndarray:
@@ -154,11 +182,11 @@ def linear_predictor(order: int):
     return coefficients
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
+@in_pieces(T.ArrayType(T.DoubleType()))
 def spectrum_magnitudes(frames: pd.Series) -> pd.Series:
     """|DFT| of each frame at bins 0..N/2 (no window)."""
     return pd.Series([None if f is None else np.abs(np.fft.rfft(np.asarray(f, dtype=np.float64)))
-                      for f in frames])
+                      for f in frames], dtype=object)
 
 
 def gradient_histogram_cells(img: np.ndarray, cell: int, bins: int) -> list[list[float]]:
@@ -183,13 +211,12 @@ def gradient_histogram_cells(img: np.ndarray, cell: int, bins: int) -> list[list
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
-def gradient_histograms(pixels: pd.Series, width: pd.Series, height: pd.Series) -> pd.Series:
-    """Gradient-orientation histograms (8 x 8 cells, 8 bins) of each image."""
-    out = []
-    for pix, w, h in zip(pixels, width, height):
-        if pix is None:
-            out.append(None)
-            continue
-        img = np.asarray(pix, dtype=np.float64).reshape(int(h), int(w))
-        out.append(gradient_histogram_cells(img, 8, 8))
-    return pd.Series(out)
+def gradient_histograms(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    """Gradient-orientation histograms (8 x 8 cells, 8 bins) of each image, from its pixels, width and height."""
+    def of(pix: np.ndarray | None, w: int, h: int) -> list[list[float]] | None:
+        return None if pix is None else gradient_histogram_cells(
+            np.asarray(pix, dtype=np.float64).reshape(int(h), int(w)), 8, 8)
+
+    for batch in batches:
+        for piece in pieces(batch):
+            yield pd.Series([of(*image) for image in zip(*piece)], dtype=object)

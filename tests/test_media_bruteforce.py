@@ -2,6 +2,7 @@
 
 import io
 import os
+import struct
 import wave
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from kestrel.functions import media as decoding
 from kestrel.plans import audio, images
 from tests.conftest import data_root
 
@@ -174,3 +176,20 @@ def test_cross_validated_gaussian_bayes(spark):
             if best is None or s > best[0]:
                 best = (s, lab)
         assert got[row.clip_id] == (row.fold, best[1])
+
+
+def test_decoded_media_are_handed_on_in_pieces():
+    """Made-up files in one large batch: the values of few of them are in memory together."""
+    samples = np.arange(-5000, 5000, dtype="<i2")
+    fmt = struct.pack("<IHHIIHH", 16, 1, 1, 8000, 16000, 2, 16)
+    clip = b"RIFF" + struct.pack("<I", 36 + samples.nbytes) + b"WAVEfmt " + fmt + b"data" + struct.pack("<I", samples.nbytes) + samples.tobytes()
+    image = b"P5 64 64 255\n" + bytes(range(256)) * 16
+    frame, pixels = np.ones(512), np.arange(4096) % 256
+    size = pd.Series([64] * 2000)
+    for function, batch, rows in [
+            (decoding.wav_mono, pd.Series([clip] * 500), 500), (decoding.pgm_pixels, pd.Series([image, None] * 1000), 2000),
+            (decoding.spectrum_magnitudes, pd.Series([frame] * 9000), 9000),
+            (decoding.gradient_histograms, (pd.Series([pixels] * 2000), size, size), 2000)]:
+        found = list(function.func(iter([batch])))
+        assert sum(map(len, found)) == rows
+        assert len(found) > 3 and max(map(len, found)) < rows / 2
