@@ -4,9 +4,9 @@ Spans in an exact format (e-mail and IP addresses, card numbers with a valid
 check digit, international phone numbers) are always reported.  A wider
 generator proposes every number, and every part of a row of numbers, as a card and
 as a phone number; boosted trees rate the proposals by format and context, and the
-best of those above a threshold are added.  The trees learn from a bounded sample of
-the table: exact formats against numbers that cannot be of the kind, such as dates,
-prices and counts.  Look-alikes are neither, so they are not learned from.
+best of those above a threshold are added.  The trees learn from the whole table:
+exact formats against numbers that cannot be of the kind, such as dates, prices and
+counts.  Look-alikes are neither, so they are not learned from.
 Everything that runs over the texts is a column expression on one row.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.quality import once
-from kestrel.llm.rows import hash_share, unpacked
+from kestrel.llm.rows import unpacked
 
 # Exact formats, in the order in which spans with the same start are listed.  A
 # match starts at the beginning of a run of its characters or where the last one
@@ -62,8 +62,6 @@ CUES = {
 CONTEXT = 24
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
-# The trees are fitted on the proposals of about this many documents.
-SAMPLE_DOCS = 20_000
 TREES = 10
 DEPTH = 3
 # Share of the exact numbers of a kind that its threshold must keep.
@@ -224,25 +222,29 @@ def _rating(model: GBTClassificationModel, x: Column) -> Column:
     return sum(parts[1:], parts[0])
 
 
-def sampled(docs: DataFrame, id_col: str, text_col: str, sample_docs: int) -> DataFrame:
-    """About ``sample_docs`` rows as ``text`` and ``side``, 0 or 1, the same for all copies of a text."""
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.where(hash_share(F.struct(id_col, text_col), share)).select(text.alias("text"), F.pmod(F.xxhash64(text), F.lit(2)).alias("side"))
+def examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often (``n``) each example occurs in all texts: ``side``, ``kind``, ``label``, ``x``.
+
+    The features are small whole numbers, so examples repeat and their distinct values
+    stay few, however many texts there are.  ``side`` is 0 or 1, the same for all
+    copies of a text.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    found = docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9]")).select(
+        F.pmod(F.xxhash64("text"), F.lit(2)).alias("side"), once(exact_spans(text), lambda e: _examples(text, e)).alias("p"))
+    return (found.select("side", F.explode("p").alias("p")).select("side", "p.*").where("label is not null")
+            .groupBy("side", "kind", "label", "x").agg(F.count("*").alias("n")))
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> Model | None:
-    """Boosted trees for proposals, or None when the sample has no exact number to learn from.
+def fit(docs: DataFrame, text_col: str = "text") -> Model | None:
+    """Boosted trees for proposals, or None when the texts have no exact number to learn from.
 
-    Half of the sampled texts fit the trees; the other half sets the thresholds:
+    Half of the texts fit the trees; the other half sets the thresholds:
     the trees' own limit of 0, or lower where that is needed to keep ``KEPT`` of
     the exact numbers of a kind.
     """
-    text = F.col("text")
-    sample = (sampled(docs, id_col, text_col, sample_docs).where(text.rlike("[0-9]"))
-              .select("side", once(exact_spans(text), lambda e: _examples(text, e)).alias("p")))
-    rows = sample.select("side", F.explode("p").alias("p")).select("side", "p.*").where("label is not null").cache()
-    counts = {(r.side, r.kind, r.label): r["count"] for r in rows.groupBy("side", "kind", "label").count().collect()}
+    rows = examples(docs, text_col).cache()
+    counts = {(r.side, r.kind, r.label): r.n for r in rows.groupBy("side", "kind", "label").agg(F.sum("n").alias("n")).collect()}
     known = [k for k in PROPOSED if (0, k, 1.0) in counts and (0, k, 0.0) in counts]
     if not known:
         rows.unpersist()
@@ -251,10 +253,10 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_
     weight = F.coalesce(*[F.when((F.col("kind") == k) & (F.col("label") == label), 1000.0 / counts[0, k, label])
                           for k in known for label in (0.0, 1.0)])
     train = rows.where((F.col("side") == 0) & F.col("kind").isin(known)).select(
-        "label", array_to_vector("x").alias("features"), weight.alias("weight"))
+        "label", array_to_vector("x").alias("features"), (F.col("n") * weight).alias("weight"))
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(train)
     level = F.round(_rating(trees, F.col("x")), 2)
-    rated = rows.where("side = 1 and label = 1").groupBy("kind", level.alias("level")).count().collect()
+    rated = rows.where("side = 1 and label = 1").groupBy("kind", level.alias("level")).agg(F.sum("n").alias("n")).collect()
     rows.unpersist()
     thresholds = {}
     for kind in known:
@@ -262,7 +264,7 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_
         for r in sorted((r for r in rated if r.kind == kind), key=lambda r: -r.level):
             if kept < KEPT * counts[1, kind, 1.0]:
                 thresholds[kind] = min(0.0, r.level - 0.005)
-            kept += r["count"]
+            kept += r.n
     return Model(trees, thresholds)
 
 
@@ -322,7 +324,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     look-alikes.  NULL and empty texts have no spans; repeated rows get the same
     spans.  Result columns replace input columns of the same name.
     """
-    model = fit(docs, id_col, text_col)
+    model = fit(docs, text_col)
     text = F.coalesce(F.col("text"), F.lit(""))
     kept = docs if keep_text else docs.drop(text_col)
     packed = docs.select(F.struct(*kept.columns).alias("row"), F.col(text_col).alias("text"))

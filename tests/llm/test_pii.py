@@ -95,8 +95,17 @@ def test_numbers_side_by_side_are_told_apart(spark):
 
 def test_sample_stays_small_when_one_text_fills_the_table(spark):
     docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("call 12").alias("text"))
-    rows = pii.sampled(docs, "doc_id", "text", 1000).collect()
-    assert 800 < len(rows) < 1200 and len({r.side for r in rows}) == 1
+    rows = pii.examples(docs).collect()
+    assert sorted((r.kind, r.label, r.n) for r in rows) == [("card", 0.0, 8000), ("phone", 0.0, 8000)]
+    assert len({r.side for r in rows}) == 1
+
+
+def test_rare_numbers_of_a_large_table_are_learned_from(spark):
+    """Two made-up card numbers among 60,000 texts."""
+    cards = {1: "card 4539 1488 0343 6467", 2: "card 4485275742308327"}
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.coalesce(
+        *[F.when(F.col("id") == i, text) for i, text in cards.items()], F.concat(F.lit("room "), F.col("id") % 50)).alias("text"))
+    assert sum(r.n for r in pii.examples(docs).where("kind = 'card' and label = 1").collect()) == 2
 
 
 def test_table_without_numbers(spark):
