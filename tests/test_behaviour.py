@@ -178,6 +178,31 @@ def test_closed_windows_are_published_once(spark):
     assert early.select("window_start", "rank").distinct().count() == early.count()
 
 
+def test_open_windows_are_completed_by_later_batches(spark):
+    """Made-up posts of one minute whose windows close over several runs; the state holds a
+    count per bucket and tag, not one per window and tag."""
+    import datetime as dt
+    feed, base = scratch(), scratch()
+    t0 = dt.datetime(2026, 3, 1, 0, 1, 1)
+    texts = [" ".join(f"#t{i}" for i in range(40)), "#t0", "#t0 #t0", "#end"]
+    for i, (text, second) in enumerate(zip(texts, (0, 20, 50, 3600))):
+        at = t0 + dt.timedelta(seconds=second)
+        spark.createDataFrame([(i, at, at, "u", None, text)], sp.POST_SCHEMA).write.parquet(f"{feed}/{i}")
+        query = sp.start_closed_counts(sp.read_post_stream(spark, feed + "/*"), sinks.versioned_sink(f"{base}/pub"),
+                                       f"{base}/ck", delay="10 seconds")
+        assert all(s.numRowsTotal < 120 for p in query.recentProgress for s in p.stateOperators)
+    rows = sinks.read_versioned(spark, f"{base}/pub", "window_start timestamp, window_end timestamp, tag string, n bigint").collect()
+    found = {(r.window_start, r.tag): r.n for r in rows}
+    assert len(found) == len(rows)
+    want = {}
+    for text, second in zip(texts[:3], (0, 20, 50)):
+        for k in range(30):
+            start = t0 + dt.timedelta(seconds=second - 1 - 2 * k)
+            for tag in text.split():
+                want[start, tag] = want.get((start, tag), 0) + 1
+    assert found == want
+
+
 def test_approximate_neighbours_recall_and_exact_scores(spark):
     root = os.path.join(data_root(), "sf0.01")
     exact = foods.ranked_neighbors(spark, root).select("item_id", "neighbor_id", "score").toPandas()
