@@ -19,6 +19,8 @@ AXES = ["rate_x", "rate_y", "rate_z"]
 STATE = ["x", "y", "z"]
 # What a pulse sensor reports when it has no contact.
 JUNK_RATES = (0, 255)
+# Readings of a bucket that one task pairs with all others of the bucket, on average.
+PAIRED_ROWS = 256
 
 
 def reading_states(readings: DataFrame, axes=AXES, state=STATE, id_col: str = "id",
@@ -77,16 +79,22 @@ def disagreeing_pairs(states: DataFrame, id_col: str = "id", bucket=BUCKET,
     """Every ordered pair of readings of a bucket whose states differ.
 
     An equi-join on the bucket with a residual inequality on the state; the
-    output itself is quadratic per bucket, which the caller asked for.
+    output itself is quadratic per bucket, which the caller asked for.  Large
+    buckets are cut into parts that each meet the whole bucket, so that their
+    pairs are spread over many tasks.
     """
-    a = states.select(F.col(id_col).alias("id_a"), *bucket,
-                      *[F.col(s).alias(f"{s}_a") for s in state])
-    b = states.select(F.col(id_col).alias("id_b"), *bucket,
-                      *[F.col(s).alias(f"{s}_b") for s in state])
+    size = F.count(F.lit(1)).over(Window.partitionBy(*bucket))
+    sized = states.withColumn("_parts", F.ceil(size / PAIRED_ROWS))
+    a = sized.select(F.col(id_col).alias("id_a"), *bucket, *[F.col(s).alias(f"{s}_a") for s in state],
+                     F.pmod(F.xxhash64(id_col), F.col("_parts")).alias("_part"))
+    b = sized.select(F.col(id_col).alias("id_b"), *bucket, *[F.col(s).alias(f"{s}_b") for s in state],
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"))
     differs = F.lit(False)
     for s in state:
         differs = differs | (F.col(f"{s}_a") != F.col(f"{s}_b"))
-    return (a.join(b, bucket).where((F.col("id_a") != F.col("id_b")) & differs)
+    # Counting left each bucket in one task, and the join alone would not part it again.
+    parts = [*bucket, "_part"]
+    return (a.repartition(*parts).join(b.repartition(*parts), parts).where((F.col("id_a") != F.col("id_b")) & differs)
             .select("id_a", "id_b", *bucket, *[f"{s}_a" for s in state],
                     *[f"{s}_b" for s in state]))
 

@@ -178,6 +178,24 @@ def test_closed_windows_are_published_once(spark):
     assert early.select("window_start", "rank").distinct().count() == early.count()
 
 
+def test_pairs_of_a_crowded_minute_are_spread_over_tasks(spark):
+    from kestrel.operators import sensors as ops
+    rows = spark.range(1500).selectExpr("id", "1L AS device_id", "'2026-03-01' AS read_date", "1 AS read_hour",
+                                        "2 AS read_min", "id % 3 AS x", "0L AS y", "0L AS z")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = ops.disagreeing_pairs(rows).groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("n"), F.count_if(F.col("x_a") == F.col("x_b")).alias("wrong")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r.n for r in found) == 1500 * 1000 and not any(r.wrong for r in found)
+    assert max(r.n for r in found) < 1500 * 1000
+
+
 def test_open_windows_are_completed_by_later_batches(spark):
     """Made-up posts of one minute whose windows close over several runs; the state holds a
     count per bucket and tag, not one per window and tag."""
