@@ -76,7 +76,9 @@ def expand_windows(buckets: DataFrame, window: str = "60 seconds", slide: str =
     copies = buckets.select("tag", "n", at.alias("_at"), F.explode(F.array(own, own - w)).alias("_span"))
     first = F.greatest(F.col("_span"), F.col("_at") - w + sl)
     last = F.least(F.col("_span") + w - sl, F.col("_at"))
-    starts = copies.where(first <= last).repartition("_span", *([] if together else ["tag"])).select(
+    # A given number of tasks, as the rows of each grow many times behind the shuffle.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = copies.where(first <= last).repartition(tasks, "_span", *([] if together else ["tag"])).select(
         "_span", "tag", "n", F.explode(F.sequence(first, last, F.lit(sl))).alias("_start"))
     return (starts.groupBy("_span", "tag", "_start").agg(F.sum("n").cast("long").alias("n"))
             .select(F.timestamp_micros("_start").alias("window_start"),
