@@ -61,3 +61,20 @@ def test_superseded_folders_can_go(spark):
         fs.delete(hpath, True)
     archive(spark, path, range(6))
     assert stored(spark, path) == [(i, i // 10) for i in range(60)]
+
+
+def test_state_has_few_partitions_and_the_handler_the_usual_ones(spark, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    seen = []
+    spark.range(100).write.parquet(f"{tmp_path}/in/a")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        stream = spark.readStream.schema("id long").parquet(f"{tmp_path}/in/*").groupBy("id").count()
+        query = sinks.run_stream(stream, f"{tmp_path}/checkpoint", lambda batch, _: seen.append(
+            (batch.count(), batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))), output_mode="update")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert seen == [(100, "500")]
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numShufflePartitions == 2 * spark.sparkContext.defaultParallelism
