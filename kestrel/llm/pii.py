@@ -64,6 +64,9 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 
 TREES = 10
 DEPTH = 3
+# Up to the square of this many examples, the trees choose their limits among the values
+# of all of them; features have far fewer values.
+BINS = 1 << 15
 # Share of the exact numbers of a kind that its threshold must keep.
 KEPT = 0.95
 
@@ -223,46 +226,44 @@ def _rating(model: GBTClassificationModel, x: Column) -> Column:
 
 
 def examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often (``n``) each example occurs in all texts: ``side``, ``kind``, ``label``, ``x``.
+    """How often (``n``) each example occurs in all texts: ``kind``, ``label``, ``x``.
 
     The features are small whole numbers, so examples repeat and their distinct values
-    stay few, however many texts there are.  ``side`` is 0 or 1, the same for all
-    copies of a text.
+    stay few, however many texts there are.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.select(F.col(text_col).alias("text")).where(text.rlike("[0-9]")).select(
-        F.pmod(F.xxhash64("text"), F.lit(2)).alias("side"), once(exact_spans(text), lambda e: _examples(text, e)).alias("p"))
-    return (found.select("side", F.explode("p").alias("p")).select("side", "p.*").where("label is not null")
-            .groupBy("side", "kind", "label", "x").agg(F.count("*").alias("n")))
+        once(exact_spans(text), lambda e: _examples(text, e)).alias("p"))
+    return (found.select(F.explode("p").alias("p")).select("p.*").where("label is not null")
+            .groupBy("kind", "label", "x").agg(F.count("*").alias("n")))
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> Model | None:
     """Boosted trees for proposals, or None when the texts have no exact number to learn from.
 
-    Half of the texts fit the trees; the other half sets the thresholds:
-    the trees' own limit of 0, or lower where that is needed to keep ``KEPT`` of
-    the exact numbers of a kind.
+    All texts fit the trees and set the thresholds: the trees' own limit of 0, or lower
+    where that is needed to keep ``KEPT`` of the exact numbers of a kind.
     """
     rows = examples(docs, text_col).cache()
-    counts = {(r.side, r.kind, r.label): r.n for r in rows.groupBy("side", "kind", "label").agg(F.sum("n").alias("n")).collect()}
-    known = [k for k in PROPOSED if (0, k, 1.0) in counts and (0, k, 0.0) in counts]
+    counts = {(r.kind, r.label): r.n for r in rows.groupBy("kind", "label").agg(F.sum("n").alias("n")).collect()}
+    known = [k for k in PROPOSED if (k, 1.0) in counts and (k, 0.0) in counts]
     if not known:
         rows.unpersist()
         return None
     # Both labels of a kind weigh the same, however rare its exact numbers are.
-    weight = F.coalesce(*[F.when((F.col("kind") == k) & (F.col("label") == label), 1000.0 / counts[0, k, label])
+    weight = F.coalesce(*[F.when((F.col("kind") == k) & (F.col("label") == label), 1000.0 / counts[k, label])
                           for k in known for label in (0.0, 1.0)])
-    train = rows.where((F.col("side") == 0) & F.col("kind").isin(known)).select(
+    train = rows.where(F.col("kind").isin(known)).select(
         "label", array_to_vector("x").alias("features"), (F.col("n") * weight).alias("weight"))
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, weightCol="weight").fit(train)
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=BINS, seed=1, weightCol="weight").fit(train)
     level = F.round(_rating(trees, F.col("x")), 2)
-    rated = rows.where("side = 1 and label = 1").groupBy("kind", level.alias("level")).agg(F.sum("n").alias("n")).collect()
+    rated = rows.where("label = 1").groupBy("kind", level.alias("level")).agg(F.sum("n").alias("n")).collect()
     rows.unpersist()
     thresholds = {}
     for kind in known:
         kept, thresholds[kind] = 0, 0.0
         for r in sorted((r for r in rated if r.kind == kind), key=lambda r: -r.level):
-            if kept < KEPT * counts[1, kind, 1.0]:
+            if kept < KEPT * counts[kind, 1.0]:
                 thresholds[kind] = min(0.0, r.level - 0.005)
             kept += r.n
     return Model(trees, thresholds)

@@ -97,7 +97,14 @@ def test_sample_stays_small_when_one_text_fills_the_table(spark):
     docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("call 12").alias("text"))
     rows = pii.examples(docs).collect()
     assert sorted((r.kind, r.label, r.n) for r in rows) == [("card", 0.0, 8000), ("phone", 0.0, 8000)]
-    assert len({r.side for r in rows}) == 1
+    assert len(rows) == 2
+
+
+def test_a_single_text_fits_the_trees_and_sets_the_threshold(spark):
+    """One text holds the only card number, which is made up; whatever text that is, it is learned from."""
+    for i in range(4):
+        docs = spark.createDataFrame([(1, f"card 4539 1488 0343 6467 in room {i}"), (2, "pages 1999 and 12")], "doc_id int, text string")
+        assert pii.fit(docs).thresholds.keys() == {"card"}
 
 
 def test_rare_numbers_of_a_large_table_are_learned_from(spark):
