@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,19 @@ AUDIO_PREFIX = "/media/audio/"
 def read_media_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``: path (below ``root``, with a leading slash), length, content.
 
-    Spark's file tables leave out empty files, which a folder listing adds.
+    Spark's file tables leave out empty files, which its own listing names.
     """
     fs, folder = filesystem(spark, root)
-    listing, empty = fs.listFiles(folder, True), []
-    while listing.hasNext():
-        file = listing.next()
-        if file.getLen() == 0:
-            empty.append((file.getPath().toString(), 0, bytearray()))
-    above = len(fs.makeQualified(folder).toString().rstrip("/"))
-    full = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return (full.select("path", "length", "content")
-            .union(spark.createDataFrame(empty, "path string, length long, content binary"))
-            .withColumn("path", F.substring("path", above + 1, 1 << 30)))
+    above = fs.makeQualified(folder)
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).withColumn(
+        "path", F.substring("path", len(above.toString().rstrip("/")) + 1, 1 << 30))
+    # Names come as one text of encoded addresses: a call for each file would take longer than reading it.
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", stored._jdf.inputFiles()).split()
+    start = len(above.toUri().getPath().rstrip("/"))
+    listed = spark.createDataFrame([(unquote(urlsplit(name).path)[start:],) for name in names], "path string")
+    return listed.join(stored, "path", "left").select(
+        "path", F.coalesce("length", F.lit(0).cast("long")).alias("length"),
+        F.coalesce("content", F.lit(b"")).alias("content"))
 
 
 def labeled_media_scan(files: DataFrame, image_prefix: str = IMAGE_PREFIX,

@@ -12,6 +12,7 @@ from kestrel.plans import images, media_posts, sensors, streams, text
 from kestrel.session import read_table, work_dir
 from kestrel.sources.corpus import labeled_text_scan, read_text_files
 from kestrel.sources.folders import labeled_folder
+from kestrel.sources.media import read_media_files
 from tests.conftest import data_root
 
 
@@ -90,3 +91,22 @@ def test_files_are_labelled_by_their_folders(spark, tmp_path):
         "/media/images/train/boat/i.pgm": ("image", "train", "boat", 11), "/media/audio/drum/c.wav": ("audio", None, "drum", 0)}
     texts = labeled_text_scan(read_text_files(spark, f"{tmp_path}")).where("label = 'billing'").collect()
     assert [r.text for r in texts] == ["a\r\nb"]
+
+
+def test_listing_takes_as_many_calls_for_many_files_as_for_few(spark, tmp_path, monkeypatch):
+    names = ["a b", "50%", "x+y#1?", "é"] + [str(i) for i in range(200)]
+    for folder, own in (("few", names[:4]), ("many", names)):
+        (tmp_path / folder).mkdir()
+        for i, name in enumerate(own):
+            (tmp_path / folder / name).write_bytes(b"x" * (i % 2))
+    client = type(spark.sparkContext._gateway._gateway_client)
+    send, calls = client.send_command, []
+    monkeypatch.setattr(client, "send_command", lambda self, *a, **k: calls.append(1) or send(self, *a, **k))
+    counts = []
+    for folder in ("few", "many"):
+        before = len(calls)
+        files = read_media_files(spark, str(tmp_path / folder))
+        counts.append(len(calls) - before)
+    assert counts[1] < counts[0] + 100
+    assert {(r.path, r.length, bytes(r.content)) for r in files.collect()} == {
+        (f"/{name}", i % 2, b"x" * (i % 2)) for i, name in enumerate(names)}
