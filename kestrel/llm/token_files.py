@@ -8,6 +8,8 @@ Ids are dictionary-encoded; the ascending columns are delta-encoded.
 
 from __future__ import annotations
 
+import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kestrel.llm.rows import small_batches
 
@@ -31,9 +34,11 @@ ENCODING = {
     "parquet.page.size": str(PAGE_BYTES),
     **{f"parquet.enable.dictionary#{c}": "false" for c in ("key", "part", "place", "n_tokens")},
 }
-# Words whose ids a Python worker remembers before it starts afresh, and words in one call of the library.
+# Words whose ids a Python worker remembers before it starts afresh, and words whose ids are lists at one time.
 CACHE_WORDS = 800_000
-CALL_WORDS = 2_000
+STEP_WORDS = 20_000
+# Small letters from a to z and from ß to ÿ, then marks: the tokenizer only parts the two.
+PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])*)([!-/:-@\[-`{-~]*)").fullmatch
 
 
 class _Places(dict):
@@ -48,29 +53,44 @@ class WordIds:
     """Ids of distinct words, end to end in one array.
 
     This kind of tokenizer never joins characters across white space, so each
-    word is encoded once, many of them in one text.
+    word is encoded once.  Plain words go straight to the library's model, as
+    its other steps take several times as long and would not change them.
     """
 
     def __init__(self, library: Tokenizer, end_id: int):
-        self.library, self.end_id = library, end_id
+        self.library, self.model, self.end_id = library, library.model, end_id
+        # The model reads bytes as letters; those of ASCII stand for themselves.
+        split = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        lead, *_ = split("à")[0][0]
+        self.letters = "".join([*map(chr, range(0x80)), *(split(chr(b + 0x40))[0][0][1] for b in range(0x80, 0xc0)),
+                                *(lead if b == 0xc3 else "\ufffe" for b in range(0xc0, 0x100))])
         self.clear()
 
     def clear(self) -> None:
         # The end of a document stands at the first place, like a word.
         self.places = _Places({None: 0})
+        self.marks = {b"": []}
         self.ids, self.starts, self.counts = np.array([self.end_id], np.int32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
+    def _piece(self, piece: bytes) -> list[int]:
+        return [token.id for token in self.model.tokenize(charmap_decode(piece, "strict", self.letters)[0])]
+
+    def _word(self, word: bytes) -> list[int]:
+        plain = PLAIN_WORD(word)
+        if not plain:
+            return self.library.encode(word.decode(), add_special_tokens=False).ids
+        letters, marks = plain.groups()
+        if marks not in self.marks:
+            self.marks[marks] = self._piece(marks)
+        return self._piece(letters) + self.marks[marks] if letters else self.marks[marks]
+
     def _learn(self) -> None:
         """Encode the words that have a place but no ids yet."""
-        new = [w.decode() for w in islice(self.places, len(self.counts), None)]
+        new = islice(self.places, len(self.counts), None)
         ids, counts = [self.ids], [self.counts]
-        for at in range(0, len(new), CALL_WORDS):
-            words = new[at:at + CALL_WORDS]
-            found = self.library.encode(" ".join(words), add_special_tokens=False)
-            heads = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
-            places = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found.ids))[::2]
-            counts.append(np.bincount(np.searchsorted(heads, places, "right") - 1, minlength=len(words)))
-            ids.append(np.array(found.ids, np.int32))
+        while found := [self._word(w) for w in islice(new, STEP_WORDS)]:
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, counts[-1].sum()))
         self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
         self.starts = np.cumsum(self.counts) - self.counts
 

@@ -31,6 +31,29 @@ def test_ids_and_starts(spark):
     assert out == want
 
 
+def test_plain_words_need_only_the_model():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    library.encode_special_tokens = True
+
+    class Watched:
+        model, asked = library.model, []
+
+        def encode(self, text, **options):
+            self.asked.append(text)
+            return library.encode(text, **options)
+
+    letters = [chr(c) for c in range(0xc0, 0x180)]
+    marks = [chr(c) for c in range(0x21, 0x7f) if not chr(c).isalnum()]
+    plain = ["the", "straße", "été.", "naïve?!", "dogs'", "...", "ÿ", *(f"word{m}" for m in marks)]
+    odd = ["don't", "(a)", "x2", "'s'", "Été", "a÷b", "e\u0301t", "漢字", "<|endoftext|>", "\x00"]
+    words = [*plain, *odd, *letters, *(f"a{c}e{m}" for c, m in zip(letters, marks * 6))]
+    ids, counts = token_files.WordIds(Watched(), 2).encode([w.encode() for w in words])
+    want = [library.encode(w, add_special_tokens=False).ids + [2] for w in words]
+    assert counts.tolist() == list(map(len, want))
+    assert ids.tolist() == sum(want, [])
+    assert not set(plain) & set(Watched.asked) and set(odd) <= set(Watched.asked)
+
+
 def test_empty_table(spark):
     folder = work_dir(spark, "test-tokens")
     token_files.write_tokens(spark.createDataFrame([], SCHEMA), folder,
