@@ -3,6 +3,10 @@
 These are the only per-row Python helpers: Arrow-batched pandas UDFs that
 turn file bytes into numbers with NumPy.  Everything downstream (patches,
 frames, features, models) is Spark expressions, joins and aggregations.
+
+Each use of such a function in a stage has a Python process of its own in every
+task, and a filter over its result would use it a second time.  Functions marked as
+not deterministic are used once.
 """
 
 from __future__ import annotations
@@ -138,19 +142,23 @@ def wav_info(content: pd.Series) -> pd.DataFrame:
         {"sample_rate": "Int32", "channels": "Int32", "n_samples": "Int64"})
 
 
+def mono(data: bytes | None) -> np.ndarray | None:
+    """Samples of a WAV file mixed down to mono, as signed 16-bit values over 32768."""
+    parsed = parse_wav(data)
+    if parsed is None:
+        return None
+    _, channels, start, n = parsed
+    pcm = np.frombuffer(data, dtype="<i2", count=n * channels, offset=start)
+    return pcm.reshape(n, channels).astype(np.float64).mean(axis=1) / 32768.0
+
+
 @in_pieces(T.ArrayType(T.DoubleType()))
 def wav_mono(content: pd.Series) -> pd.Series:
-    """Samples mixed down to mono, as signed 16-bit values over 32768."""
-    out = []
-    for data in content:
-        parsed = parse_wav(data)
-        if parsed is None:
-            out.append(None)
-            continue
-        _, channels, start, n = parsed
-        pcm = np.frombuffer(data, dtype="<i2", count=n * channels, offset=start)
-        out.append(pcm.reshape(n, channels).astype(np.float64).mean(axis=1) / 32768.0)
-    return pd.Series(out, dtype=object)
+    """Mono samples of a decodable WAV file; NULL otherwise."""
+    return pd.Series([mono(data) for data in content], dtype=object)
+
+
+wav_mono = wav_mono.asNondeterministic()
 
 
 def lag_sums(samples: np.ndarray, order: int) -> np.ndarray:

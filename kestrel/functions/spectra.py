@@ -1,4 +1,4 @@
-"""Features of a clip's spectrum: frames are cut and transformed once for all of them.
+"""Features of a clip's samples and spectrum: frames are cut and transformed once for all of them.
 
 The functions take the samples of whole clips in Arrow batches and return averages
 over the frames, so no spectrum is stored, shuffled or joined.
@@ -7,16 +7,20 @@ over the frames, so no spectrum is stored, shuffled or joined.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from kestrel.functions.media import mono
+
 # Workers need only NumPy and pandas, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHAPE = ["centroid", "rolloff", "flux", "variability", "peaks"]
+LOUDNESS = ["rms", "zero_crossings", "lpc1", "low_energy"]
 
 
 def magnitudes(samples: np.ndarray | None, size: int) -> np.ndarray:
@@ -45,13 +49,38 @@ def shape_means(mags: np.ndarray, rolloff_share: float, peak_floor: float) -> li
     return [v.mean() if len(v) else np.nan for v in values]
 
 
-def spectral_shape(size: int, rolloff_share: float, peak_floor: float):
-    """Column function: ``SHAPE`` of a list of samples."""
-    @F.pandas_udf(", ".join(f"{name} double" for name in SHAPE))
-    def shape(samples: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shape_means(magnitudes(s, size), rolloff_share, peak_floor) for s in samples],
-                            columns=SHAPE, dtype=np.float64)
-    return shape
+def added(values: np.ndarray) -> np.ndarray:
+    """Sum along the last axis, added from first to last: equal rows have equal sums."""
+    return np.cumsum(values, axis=-1)[..., -1] if values.shape[-1] else np.zeros(values.shape[:-1])
+
+
+def loudness(x: np.ndarray, size: int) -> list[float]:
+    """The values named in ``LOUDNESS``; NaN for one that the samples do not have."""
+    r0, r1 = added(x * x), added(x[1:] * x[:-1])
+    frames = x[:len(x) // size * size].reshape(-1, size)
+    rms = np.sqrt(added(frames * frames) / size)
+    below = x < 0
+    return [np.sqrt(r0 / len(x)) if len(x) else np.nan, (below[1:] != below[:-1]).sum(),
+            r1 / r0 if r0 != 0 else np.nan, (rms < added(rms) / len(rms)).mean() if len(rms) else np.nan]
+
+
+def sample_values(names: list[str], compute: Callable[[np.ndarray], list[float]]):
+    """Column function: ``n_samples`` and the values ``names`` that ``compute`` finds.
+
+    It takes a list of samples, or the bytes of a WAV file, which need a quarter of the
+    room and no second Python process to decode them.  All is NULL without samples.
+    """
+    columns = ["n_samples", *names]
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in columns))
+    def values(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for given in batch:
+                x = mono(given) if isinstance(given, bytes) else given
+                rows.append([np.nan] * len(columns) if x is None else [len(x), *compute(np.asarray(x, np.float64))])
+            yield pd.DataFrame(rows, columns=columns, dtype=np.float64)
+    return values.asNondeterministic()
 
 
 def mel_bank(freqs: np.ndarray, top: float, bands: int) -> np.ndarray:

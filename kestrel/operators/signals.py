@@ -2,8 +2,8 @@
 
 A clip is decoded once into a mono sample array.  Frames are cut from that
 array in the row, and each frame's spectrum is one FFT (a pandas UDF).
-Spectral shape and band energies are averaged in the clip's row, where its frames
-are transformed once; moments are grouped averages over a table of spectra.
+Loudness, spectral shape and band energies are averaged in the clip's row, where its
+frames are transformed once; moments are grouped averages over a table of spectra.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.media import linear_predictor, spectrum_magnitudes, wav_mono
-from kestrel.functions.spectra import SHAPE, spectral_bands, spectral_shape
+from kestrel.functions.spectra import LOUDNESS, SHAPE, loudness, magnitudes, sample_values, shape_means, spectral_bands
 
 FRAME = 512
 
@@ -24,9 +24,15 @@ def _sum(arr: Column) -> Column:
 def decoded_clips(scan: DataFrame) -> DataFrame:
     """``(clip_id, label, sample_rate, samples)`` of decodable audio files,
     from a media scan that kept their ``content``."""
-    return scan.where((F.col("kind") == "audio") & F.col("decodable")).select(
+    return scan.where(F.col("kind") == "audio").select(
         F.col("path").alias("clip_id"), "label", "sample_rate",
-        wav_mono(F.col("content")).alias("samples"))
+        wav_mono(F.col("content")).alias("samples")).where(F.col("samples").isNotNull())
+
+
+def stored_clips(scan: DataFrame) -> DataFrame:
+    """``(clip_id, label, samples)`` of all audio files, from a media scan that kept their
+    ``content``; the samples are the file's bytes, for ``signal_features`` to decode."""
+    return scan.where(F.col("kind") == "audio").select(F.col("path").alias("clip_id"), "label", F.col("content").alias("samples"))
 
 
 def clip_samples(clips: DataFrame) -> DataFrame:
@@ -61,28 +67,29 @@ def clip_spectrum(spectra: DataFrame) -> DataFrame:
         "clip_id", "frame", F.col("bin").cast("int"), "mag", (F.col("mag") * F.col("mag")).alias("power"))
 
 
+def signal_features(clips: DataFrame, names: list[str], size: int = FRAME, rolloff_share: float = 0.85,
+                    peak_floor: float = 0.1, shortest: int = 0) -> DataFrame:
+    """``clips`` with the features ``names`` of ``LOUDNESS`` and ``SHAPE``, all from one pass over the samples.
+
+    Clips with fewer samples than ``shortest`` are dropped.
+    """
+    def compute(x):
+        found = dict(zip(LOUDNESS, loudness(x, size))) if set(names) & set(LOUDNESS) else {}
+        if set(names) & set(SHAPE):
+            found |= zip(SHAPE, shape_means(magnitudes(x, size), rolloff_share, peak_floor))
+        return [found[name] for name in names]
+
+    found = clips.withColumn("_found", sample_values(names, compute)(F.col("samples")))
+    if shortest:
+        found = found.where(F.col("_found.n_samples") >= shortest)
+    kinds = {"zero_crossings": "long"}
+    return found.select(*clips.columns, *[F.col(f"_found.{n}").cast(kinds.get(n, "double")).alias(n) for n in names])
+
+
 def time_domain_features(clips: DataFrame, size: int = FRAME) -> DataFrame:
     """Per clip: rms, zero crossings, lpc1 = r1 / r0 and the low-energy share, beside
     the other columns of ``clips``; the samples are left out."""
-    x = F.col("samples")
-    n = F.size(x)
-    sq = _sum(F.transform(x, lambda v: v * v))
-    head, tail = F.slice(x, 1, F.greatest(n - 1, F.lit(0))), F.slice(x, 2, F.greatest(n - 1, F.lit(0)))
-    crossings = F.size(F.filter(F.zip_with(head, tail, lambda a, b: (a < 0) != (b < 0)), lambda c: c))
-    r1 = _sum(F.zip_with(tail, head, lambda a, b: a * b))
-    frame_rms = F.transform(frame_arrays(x, size),
-                            lambda f: F.sqrt(_sum(F.transform(f, lambda v: v * v)) / size))
-    others = [c for c in clips.columns if c != "samples"]
-    staged = clips.select(*others, n.alias("_n"), sq.alias("_r0"), r1.alias("_r1"),
-                          crossings.alias("_zc"), frame_rms.alias("_fr"))
-    staged = staged.withColumn("_mean_rms", _sum(F.col("_fr")) / F.size("_fr"))
-    low = F.when(F.size("_fr") > 0, F.size(F.filter("_fr", lambda r: r < F.col("_mean_rms"))) / F.size("_fr"))
-    return staged.select(
-        *others,
-        F.when(F.col("_n") > 0, F.sqrt(F.col("_r0") / F.col("_n"))).alias("rms"),
-        F.col("_zc").cast("long").alias("zero_crossings"),
-        F.when(F.col("_r0") != 0, F.col("_r1") / F.col("_r0")).alias("lpc1"),
-        low.alias("low_energy"))
+    return signal_features(clips, LOUDNESS, size).drop("samples")
 
 
 def linear_prediction(clips: DataFrame, order: int = 10) -> DataFrame:
@@ -102,9 +109,7 @@ def spectral_shape_features(clips: DataFrame, size: int = FRAME, rolloff_share:
 
     Clips without a full frame are dropped.  A value that no frame has is NULL.
     """
-    shape = spectral_shape(size, rolloff_share, peak_floor)(F.col("samples"))
-    return (clips.where(F.size("samples") >= size).withColumn("_shape", shape)
-            .select(*clips.columns, *[F.col(f"_shape.{name}") for name in SHAPE]))
+    return signal_features(clips, SHAPE, size, rolloff_share, peak_floor, shortest=size)
 
 
 def spectral_moments_compactness(spectra: DataFrame) -> DataFrame:

@@ -17,13 +17,16 @@ from kestrel.session import read_table, work_dir
 from kestrel.sources.media import labeled_media_scan
 
 
+def audio_files(spark: SparkSession, root: str) -> DataFrame:
+    return labeled_media_scan(read_table(spark, root, "media_files"), kinds=("audio",), keep_content=True)
+
+
 def clips(spark: SparkSession, root: str) -> DataFrame:
-    files = read_table(spark, root, "media_files")
-    return ops.decoded_clips(labeled_media_scan(files, kinds=("audio",), keep_content=True))
+    return ops.decoded_clips(audio_files(spark, root))
 
 
 def _spectra(spark: SparkSession, root: str) -> DataFrame:
-    return ops.frame_spectra(ops.clip_frames(clips(spark, root).checkpoint()))
+    return ops.frame_spectra(ops.clip_frames(clips(spark, root).select("clip_id", "samples").checkpoint()))
 
 
 def clip_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -43,19 +46,21 @@ def clip_spectrum(spark: SparkSession, root: str) -> DataFrame:
 
 def time_domain_features(spark: SparkSession, root: str) -> DataFrame:
     """Per clip: rms, low-energy share, zero crossings and lpc1."""
-    return ops.time_domain_features(clips(spark, root)).select(
+    found = ops.time_domain_features(ops.stored_clips(audio_files(spark, root)))
+    # Only files that cannot be decoded have no number of crossings.
+    return found.where(F.col("zero_crossings").isNotNull()).select(
         "clip_id", "label", "rms", "zero_crossings", "lpc1", "low_energy")
 
 
 def spectral_shape_features(spark: SparkSession, root: str) -> DataFrame:
     """Per clip: frame averages of centroid, rolloff, flux and variability."""
-    return ops.spectral_shape_features(clips(spark, root)).select(
+    return ops.spectral_shape_features(ops.stored_clips(audio_files(spark, root))).select(
         "clip_id", "centroid", "rolloff", "flux", "variability")
 
 
 def spectral_peaks(spark: SparkSession, root: str) -> DataFrame:
     """Per clip: mean number of peaks in a frame's spectrum."""
-    return ops.spectral_shape_features(clips(spark, root)).select("clip_id", "peaks")
+    return ops.spectral_shape_features(ops.stored_clips(audio_files(spark, root))).select("clip_id", "peaks")
 
 
 def spectral_moments_compactness(spark: SparkSession, root: str) -> DataFrame:
@@ -81,14 +86,13 @@ FEATURE_ORDER = ["zero_crossings", "flux", "rolloff", "low_energy", "peaks"]
 
 def features_of(c: DataFrame) -> DataFrame:
     """``(clip_id, label, features)`` for clips with at least two frames."""
-    shaped = ops.spectral_shape_features(c.where(F.size("samples") >= 2 * ops.FRAME))
     feats = F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(0.0)) for n in FEATURE_ORDER])
-    return ops.time_domain_features(shaped).select("clip_id", "label", feats.alias("features"))
+    return ops.signal_features(c, FEATURE_ORDER, shortest=2 * ops.FRAME).select("clip_id", "label", feats.alias("features"))
 
 
 def clip_features(spark: SparkSession, root: str) -> DataFrame:
     """One feature vector per labelled clip with at least two frames."""
-    return features_of(clips(spark, root))
+    return features_of(ops.stored_clips(audio_files(spark, root)))
 
 
 def gaussian_nb(spark: SparkSession, root: str) -> DataFrame:
