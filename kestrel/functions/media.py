@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,11 +29,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PGM_HEADER = re.compile(rb"^P5\s+(\d+)\s+(\d+)\s+(\d+)\s")
 
-PGM_INFO = T.StructType([
-    T.StructField("decodable", T.BooleanType()),
-    T.StructField("width", T.IntegerType()),
-    T.StructField("height", T.IntegerType()),
-])
 WAV_INFO = T.StructType([
     T.StructField("decodable", T.BooleanType()),
     T.StructField("sample_rate", T.IntegerType()),
@@ -108,14 +104,15 @@ def in_pieces(returns: T.DataType):
     return column_function
 
 
-@F.pandas_udf(PGM_INFO)
-def pgm_info(content: pd.Series) -> pd.DataFrame:
-    rows = []
-    for data in content:
-        parsed = parse_pgm(data)
-        rows.append((True, parsed[0], parsed[1]) if parsed else (False, None, None))
-    return pd.DataFrame(rows, columns=["decodable", "width", "height"]).astype(
-        {"width": "Int32", "height": "Int32"})
+def pgm_info(content: Column | str) -> Column:
+    """``struct(decodable, width, height)`` of the bytes of a file, read from its header without Python."""
+    text = F.decode(content, "ISO-8859-1")  # one character for each byte
+    header, width, height, brightest = [F.regexp_extract(text, PGM_HEADER.pattern.decode(), i) for i in range(4)]
+    width, height = width.try_cast("int"), height.try_cast("int")
+    fits = F.length(content) - F.length(header) == width.cast("long") * height
+    decodable = F.coalesce((brightest.try_cast("int") == 255) & fits, F.lit(False))
+    return F.struct(decodable.alias("decodable"), F.when(decodable, width).alias("width"),
+                    F.when(decodable, height).alias("height"))
 
 
 @in_pieces(T.ArrayType(T.IntegerType()))
