@@ -169,8 +169,13 @@ def tagging_handler(keywords: DataFrame, out: str):
 
 def start_keyword_tagging(stream: DataFrame, keywords: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True):
-    return run_stream(dedup_posts(stream), checkpoint, tagging_handler(keywords, out),
-                      available_now=available_now)
+    """Archive each new post that has a tracked keyword, with its tags.
+
+    Only archived columns enter the stream: a batch handler could use any column, so
+    Spark itself leaves none out of the deduplication and the joins.
+    """
+    posts = dedup_posts(stream.select("post_id", "created_at", "text"))
+    return run_stream(posts, checkpoint, tagging_handler(keywords, out), available_now=available_now)
 
 
 def sentiment_handler(lexicon: DataFrame, publish):

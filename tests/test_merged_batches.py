@@ -1,6 +1,9 @@
 """Merging of stored micro-batches: readers see every row once at any time."""
 
+from datetime import datetime, timedelta
+
 from kestrel.session import work_dir
+from kestrel.streaming import posts as sp
 from kestrel.streaming import sinks
 
 SCHEMA = "id bigint"
@@ -78,3 +81,22 @@ def test_state_has_few_partitions_and_the_handler_the_usual_ones(spark, tmp_path
     assert seen == [(100, "500")]
     state = query.recentProgress[0].stateOperators[0]
     assert state.numShufflePartitions == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_tagging_stream_carries_only_archived_columns(spark, tmp_path):
+    at = datetime(2020, 1, 1)
+    later = at + timedelta(seconds=1)
+    # Posts made up for this test: a repeated delivery, an id used twice, and rows without id, time or text.
+    slices = [[(1, at, "a #x"), (1, at, "a #x"), (2, at, "#X y"), (2, later, "none"), (None, at, "#x"), (3, at, None)],
+              [(1, at, "a #x"), (4, None, "y #x #x"), (5, at, "")]]
+    keywords = spark.createDataFrame([("#x",), ("y",)], "word string")
+    for i, rows in enumerate(slices):
+        spark.createDataFrame([(k, t, t, "u", "en", text) for k, t, text in rows], sp.POST_SCHEMA).coalesce(1) \
+            .write.parquet(f"{tmp_path}/in/{i}")
+    stream = sp.read_post_stream(spark, f"{tmp_path}/in/*", max_files_per_trigger=1)
+    query = sp.start_keyword_tagging(stream, keywords, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    stored = sinks.read_versioned(spark, f"{tmp_path}/out", "post_id long, created_at timestamp, text string, tags string")
+    assert sorted((r.post_id, r.created_at or at, r.text, r.tags) for r in stored.collect()) == [
+        (1, at, "a #x", "x"), (2, at, "#X y", "x|y"), (2, later, "none", "x|y"), (4, at, "y #x #x", "y|x|x")]
+    plan = query._jsq.explainInternal(False)
+    assert "text" in plan and "user_name" not in plan and "received_at" not in plan
