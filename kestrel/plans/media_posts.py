ratings_from_captions: parse and rate captions once

Symptom: The query wrote 122 MB of shuffle and read 160 MB for 10,000 stored responses.
Evidence: Responses were parsed four times: the ratings were computed for numbering the users and again for the result, and each time the captions were joined to their own classes. Image links went along in every shuffle of posts.
Fix: Store the ratings of each user and tag before numbering the users, keep the user in the sentence key instead of joining, and leave links out where only captions are needed.
Effect: at 1 GB of input CPU 576 -> 374 s, shuffle 1.26 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 143 -> 141 MB; at 6 GB of input CPU 1748 -> 782 s, shuffle 7.73 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.67 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 380 -> 352 MB; with hot keys, at 1 GB of input CPU 608 -> 362 s, shuffle 1.26 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 143 -> 141 MB.

@@ -44,12 +44,12 @@ def tag_index(spark: SparkSession, root: str) -> DataFrame:
     return ops.category_index(responses(spark, root), "tag", "tag_id")
 
 
-def caption_rows(spark: SparkSession, root: str) -> DataFrame:
+def caption_rows(spark: SparkSession, root: str, values: tuple[str, ...] = ("username", "caption", "link")) -> DataFrame:
     """Distinct (media_id, tag) of posts with a valid link, smallest response first."""
     valid = ops.with_valid_url(ops.flatten_posts(responses(spark, root)))
-    first = ops.first_per_key(valid, ["media_id", "tag"], "response_id")
-    return first.join(tag_index(spark, root), "tag").select(
-        "username", "caption", "tag", "tag_id", "link", "media_id")
+    # Columns that are not wanted would be shuffled all the same, as part of the row picked for a key.
+    first = ops.first_per_key(valid.select("media_id", "tag", "response_id", *values), ["media_id", "tag"], "response_id")
+    return first.join(tag_index(spark, root), "tag").select("media_id", "tag", "tag_id", *values)
 
 
 def export_captions(rows: DataFrame, path: str) -> None:
@@ -74,14 +74,19 @@ def caption_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def caption_ratings(posts: DataFrame, lexicon: DataFrame, tags: DataFrame) -> DataFrame:
-    """Average caption sentiment rating (class + 1) per user and tag."""
-    captioned = (posts.where(F.col("caption").isNotNull())
-                 .withColumn("_key", F.struct("media_id", "tag")))
+    """Average caption sentiment rating (class + 1) per user and tag.
+
+    ``posts`` has one row per media_id and tag.
+    """
+    # With the user in the key, the classes need not be joined back to the posts.
+    captioned = posts.where(F.col("caption").isNotNull()).select(
+        F.struct("media_id", "tag", "username").alias("_key"), "caption")
     sents = sentiment.sentence_sentiment(captioned, lexicon, key="_key", text="caption")
     cls = sentiment.document_class(sents, key="_key")
-    rated = captioned.join(cls, "_key").select("username", "tag", (F.col("cls") + 1).alias("_r"))
+    rated = cls.select("_key.username", "_key.tag", (F.col("cls") + 1).alias("_r"))
+    # Read twice below, so computed once and stored in the checkpoint folder.
     per_pair = rated.groupBy("username", "tag").agg(
-        F.avg(F.col("_r").cast("double")).alias("rating"), F.count(F.lit(1)).alias("n"))
+        F.avg(F.col("_r").cast("double")).alias("rating"), F.count(F.lit(1)).alias("n")).checkpoint()
     users = ops.category_index(per_pair, "username", "user_id")
     return (per_pair.join(users, "username").join(tags, "tag")
             .select("username", "user_id", "tag", "tag_id", "rating", "n"))
@@ -90,7 +95,7 @@ def caption_ratings(posts: DataFrame, lexicon: DataFrame, tags: DataFrame) -> Da
 def ratings_from_captions(spark: SparkSession, root: str) -> DataFrame:
     """Each user's 1..5 rating of each tag, from caption sentiment."""
     lex = sentiment.lexicon_table(read_table(spark, root, "word_lists"))
-    return caption_ratings(caption_rows(spark, root), lex, tag_index(spark, root))
+    return caption_ratings(caption_rows(spark, root, ("username", "caption")), lex, tag_index(spark, root))
 
 
 def caption_recommendations(spark: SparkSession, root: str, model_path: str | None = None,
